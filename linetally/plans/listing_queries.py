@@ -81,3 +81,39 @@ def upsert_inventory(spark: SparkSession, snapshots: DataFrame, table: str, stag
     merged.write.mode("errorifexists").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
+
+
+# Reference SQL (DuckDB dialect) for the queries above.
+
+# The newest snapshot, one row per path (largest file_id), with a hidden flag.
+LATEST_SNAPSHOT_CTE = r"""
+snap AS (
+    SELECT path, arg_max(name, file_id) AS name, arg_max(length, file_id) AS length,
+           arg_max(block_size, file_id) AS block_size
+    FROM file_listing WHERE listed_at = (SELECT max(listed_at) FROM file_listing) GROUP BY path
+),
+snapv AS (
+    SELECT *, regexp_matches(regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?', ''), '(^|/)[_.]') AS hidden,
+           regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory
+    FROM snap
+)"""
+
+CURRENT_INVENTORY_SQL = f"WITH {LATEST_SNAPSHOT_CTE} SELECT path, name, length FROM snapv WHERE NOT hidden AND length > 0"
+
+DIRECTORY_USAGE_SQL = f"""WITH {LATEST_SNAPSHOT_CTE}
+SELECT directory, count(*) AS n_files, CAST(sum(length) AS BIGINT) AS total_bytes FROM snapv GROUP BY directory"""
+
+SMALL_FILES_SQL = f"""WITH {LATEST_SNAPSHOT_CTE}
+SELECT directory, count(*) AS n_small, CAST(sum(length) AS BIGINT) AS small_bytes
+FROM snapv WHERE length > 0 AND length < block_size GROUP BY directory"""
+
+LARGEST_FILES_SQL = f"""WITH {LATEST_SNAPSHOT_CTE}
+SELECT CAST(row_number() OVER (ORDER BY length DESC, path) AS INTEGER) AS rank, path, length
+FROM snapv WHERE NOT hidden ORDER BY length DESC, path LIMIT 5"""
+
+SNAPSHOT_MERGE_SQL = """SELECT path,
+       arg_max(length, (listed_at, file_id)) AS length,
+       arg_max(modified_at, (listed_at, file_id)) AS modified_at,
+       min(listed_at) AS first_listed_at, max(listed_at) AS last_listed_at,
+       max(listed_at) < (SELECT max(listed_at) FROM file_listing) AS deleted
+FROM file_listing GROUP BY path"""

@@ -44,3 +44,20 @@ def export_part_names(spark: SparkSession, data_dir: str, out: str | None = None
     brand = F.regexp_extract("path", r"/p_brand=([^/]*)/[^/]*$", 1)
     brand = F.url_decode(F.regexp_replace(brand, r"\+", "%2B"))
     return back.select(F.when(brand == DEFAULT_PARTITION, F.lit(None)).otherwise(brand).alias("p_brand"), "line")
+
+
+# Reference SQL (DuckDB dialect) for the queries above.
+
+DOCUMENT_LINES_CTE = """
+doc_lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents WHERE text IS NOT NULL),
+bench_lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM benchmark WHERE text IS NOT NULL),
+dtoks AS (SELECT unnest(string_split(rtrim(line, ' '), ' ')) AS word FROM doc_lines
+          WHERE line = '' OR rtrim(line, ' ') <> '')"""
+
+DOCUMENTS_WORD_COUNT_SQL = f"WITH {DOCUMENT_LINES_CTE} SELECT word, count(*) AS cnt FROM dtoks GROUP BY word"
+
+DOCUMENTS_BENCHMARK_UNION_SQL = f"WITH {DOCUMENT_LINES_CTE} SELECT line FROM doc_lines UNION SELECT line FROM bench_lines"
+
+CHARS_BY_SOURCE_SQL = "SELECT source, CAST(sum(n_chars) AS BIGINT) AS total FROM documents GROUP BY source"
+
+PART_NAMES_SQL = """SELECT p_brand, unnest(string_split(p_name, chr(10))) AS line FROM part WHERE p_name IS NOT NULL"""

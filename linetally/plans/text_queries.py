@@ -202,3 +202,69 @@ def export_lines_by_ingest_day(spark: SparkSession, data_dir: str, out: str | No
     export_text(recs, out, "line", partition_by=["day"])
     back = read_back(spark, out)
     return back.select(F.regexp_extract("path", r"/day=([^/]*)/[^/]*$", 1).alias("day"), "line")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what each query above returns.  The tests compare the Spark results with them.
+
+# Each text record once, then one row per token with its 1-based position.
+TEXT_TOKENS_CTE = """
+recs AS (SELECT DISTINCT ON (line_id) line_id, path, line, modified_at, ingested_at FROM text_lines),
+toks AS (
+    SELECT line_id, path, modified_at,
+           unnest(string_split(rtrim(line, ' '), ' ')) AS word,
+           generate_subscripts(string_split(rtrim(line, ' '), ' '), 1) AS pos
+    FROM recs
+    WHERE line IS NOT NULL AND (line = '' OR rtrim(line, ' ') <> '')
+),
+wc AS (SELECT word, count(*) AS cnt FROM toks GROUP BY word)"""
+
+WORD_COUNT_SQL = f"WITH {TEXT_TOKENS_CTE} SELECT word, cnt FROM wc"
+
+TOKENS_SQL = f"WITH {TEXT_TOKENS_CTE} SELECT line_id, CAST(pos AS INTEGER) AS pos, word FROM toks"
+
+WORDS_IN_BYTE_ORDER_SQL = f"WITH {TEXT_TOKENS_CTE} SELECT word, cnt, row_number() OVER (ORDER BY word) AS pos FROM wc"
+
+WORD_COUNT_BY_FILE_SQL = f"WITH {TEXT_TOKENS_CTE} SELECT path, word, count(*) AS cnt FROM toks GROUP BY path, word"
+
+WORD_COUNT_BY_DAY_SQL = f"""WITH {TEXT_TOKENS_CTE}
+SELECT CAST(timezone('UTC', modified_at) AS DATE) AS day, word, count(*) AS cnt FROM toks GROUP BY 1, 2"""
+
+TOP_WORDS_SQL = f"""WITH {TEXT_TOKENS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
+FROM wc ORDER BY cnt DESC, word LIMIT 5"""
+
+WORD_FILE_FREQUENCY_SQL = f"""WITH {TEXT_TOKENS_CTE}
+SELECT word, count(DISTINCT path) AS n_files, count(*) AS cnt FROM toks GROUP BY word"""
+
+FILE_LINE_PROFILE_SQL = f"""WITH {TEXT_TOKENS_CTE},
+l AS (SELECT path, count(*) AS n_lines, count(*) FILTER (WHERE line IS NULL) AS n_null,
+             CAST(coalesce(max(length(line)), 0) AS BIGINT) AS max_line_chars
+      FROM recs GROUP BY path),
+t AS (SELECT path, count(*) AS n_tokens, count(*) FILTER (WHERE word = '') AS n_empty_tokens,
+             count(DISTINCT word) AS n_words
+      FROM toks GROUP BY path)
+SELECT l.path, n_lines, n_null, coalesce(n_tokens, 0) AS n_tokens, coalesce(n_empty_tokens, 0) AS n_empty_tokens,
+       coalesce(n_words, 0) AS n_words, max_line_chars
+FROM l LEFT JOIN t ON l.path = t.path"""
+
+DUPLICATE_LINES_SQL = f"""WITH {TEXT_TOKENS_CTE}
+SELECT line, count(*) AS n_lines, count(DISTINCT path) AS n_files
+FROM recs WHERE line IS NOT NULL GROUP BY line HAVING count(*) >= 2"""
+
+DISTINCT_LINES_SQL = "SELECT DISTINCT line FROM text_lines WHERE line IS NOT NULL"
+
+LINE_TABLES_UNION_SQL = """SELECT line FROM text_lines WHERE line IS NOT NULL
+UNION SELECT line FROM number_lines WHERE line IS NOT NULL
+UNION SELECT line FROM count_lines WHERE line IS NOT NULL"""
+
+SPLIT_PROFILE_SQL = """SELECT path, CAST(floor(byte_offset / 134217728) * 134217728 AS BIGINT) AS split_start,
+       count(DISTINCT line_id) AS n_lines
+FROM text_lines GROUP BY 1, 2"""
+
+DEDUPED_TEXT_LINES_SQL = "SELECT DISTINCT line_id, path, line_no, byte_offset, line, modified_at, ingested_at FROM text_lines"
+
+WORD_COUNT_LINES_SQL = f"WITH {TEXT_TOKENS_CTE} SELECT word || chr(9) || CAST(cnt AS VARCHAR) AS line FROM wc"
+
+LINES_BY_INGEST_DAY_SQL = f"""WITH {TEXT_TOKENS_CTE}
+SELECT strftime(timezone('UTC', ingested_at), '%Y-%m-%d') AS day, line FROM recs WHERE line IS NOT NULL"""

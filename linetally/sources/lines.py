@@ -59,15 +59,21 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> Data
 
 
 def read_lf_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read written text back split at LF only (a CR stays inside its line).
+    """Read written text back byte for byte, split at LF only, as ``(path, line)``.
 
-    Used to check what a text sink wrote, byte for byte.
+    The line scan would also end lines at CR and drop a byte-order mark at
+    the start of a file, so a check of what a sink wrote reads each file's
+    bytes instead.  Every written line ends with LF, so the piece after the
+    last LF is not a line.  Each file is one row, so this is meant for sink
+    outputs, whose files are bounded by the writing task's partition.
     """
-    df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(_as_list(paths))
-    return df.select(
-        decode_file_uri(F.col("_metadata.file_path")).alias("path"),
-        F.col("value").alias("line"),
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(_as_list(paths))
+    pieces = files.select(
+        decode_file_uri(F.col("path")).alias("path"),
+        F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1).alias("_pieces"),
     )
+    exploded = pieces.select("path", F.size("_pieces").alias("_n"), F.posexplode("_pieces").alias("_i", "line"))
+    return exploded.filter(F.col("_i") < F.col("_n") - 1).select("path", "line")
 
 
 def ingest_text(spark: SparkSession, src: str | Sequence[str], dst: str, mode: str = "overwrite") -> DataFrame:
