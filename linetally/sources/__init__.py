@@ -11,7 +11,13 @@ from linetally.sources.inventory import (
     split_profile_of_lines,
     visible_files,
 )
-from linetally.sources.lines import ingest_text, read_lf_lines, read_lines, read_numbered_lines
+from linetally.sources.lines import (
+    ingest_text,
+    read_lf_lines,
+    read_lines,
+    read_numbered_lines,
+    read_output_numbered,
+)
 from linetally.sources.sinks import export_text, key_value_lines, read_back, write_key_values, write_lines
 from linetally.sources.storage import path_exists, refuse_existing, shared_root, shared_work_dir
 from linetally.sources.tables import count_records, number_records, read_table, text_records
@@ -32,6 +38,7 @@ __all__ = [
     "read_lf_lines",
     "read_lines",
     "read_numbered_lines",
+    "read_output_numbered",
     "read_table",
     "refuse_existing",
     "shared_root",

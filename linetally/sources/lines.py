@@ -76,6 +76,25 @@ def read_lf_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return exploded.filter(F.col("_i") < F.col("_n") - 1).select("path", "line")
 
 
+def read_output_numbered(spark: SparkSession, path: str) -> DataFrame:
+    """``(pos, line)``: a job's output lines numbered through its part files taken in name order.
+
+    Lines are split at LF only, as ``read_lf_lines`` does.  Each file's first
+    position comes from a table with one row per file, so no task holds more
+    than one file.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    pieces = files.select(
+        F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("_file"),
+        F.split(F.decode(F.col("content"), "UTF-8"), "\\n", -1).alias("_pieces"),
+    ).select("_file", "_pieces", (F.size("_pieces") - 1).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    lines = pieces.select("_file", "_n", F.posexplode("_pieces").alias("_i", "line")).filter(F.col("_i") < F.col("_n"))
+    joined = lines.join(offsets, "_file")
+    return joined.select((F.col("_offset") + F.col("_i") + 1).cast("bigint").alias("pos"), "line")
+
+
 def ingest_text(spark: SparkSession, src: str | Sequence[str], dst: str, mode: str = "overwrite") -> DataFrame:
     """Load the text files under ``src`` into a Parquet table at ``dst``.
 
