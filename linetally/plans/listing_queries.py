@@ -47,6 +47,18 @@ def inventory_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_snapshots(_listing(spark, data_dir))
 
 
+def inventory_upsert_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Fold every listing snapshot into a persistent inventory table keyed by path, and return it.
+
+    Returns ``(path, length, modified_at, first_listed_at, last_listed_at, deleted)``.
+    """
+    from linetally.sources.storage import shared_work_dir
+
+    table = table or shared_work_dir(spark, "inventory")
+    merged = upsert_inventory(spark, _listing(spark, data_dir), table, shared_work_dir(spark, "inventory_stage"))
+    return merged.select("path", "length", "modified_at", "first_listed_at", "last_listed_at", "deleted")
+
+
 def upsert_inventory(spark: SparkSession, snapshots: DataFrame, table: str, staging: str) -> DataFrame:
     """Fold listing snapshots into the persistent inventory table at ``table``.
 
