@@ -19,11 +19,18 @@ from linetally.operators.tokens import tokenize
 def once_per(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Keep one row per ``key``, for tables whose repeated keys are whole-row copies.
 
-    Spark rewrites this as an aggregate with a partial step, so even a key
-    repeated millions of times is collapsed map-side.
+    Because copies agree on every column, a ``distinct`` over the row (which
+    must include ``key``) keeps exactly one row per key.  It plans as a hash
+    aggregate with a map-side partial step, so a key repeated millions of times
+    is collapsed before the shuffle.  ``dropDuplicates(key)`` would keep an
+    arbitrary ``first`` value per column, which for strings plans as a sort
+    aggregate that sorts every row on both sides of the shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"once_per needs its key columns in the row: {missing}")
+    return df.distinct()
 
 
 def word_count(df: DataFrame, col: str = "line", by: Sequence[str] = (), out: str = "cnt") -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.sources.storage import shared_root
+
 
 def sort_by_key(df: DataFrame, key: str, single_file: bool = False) -> DataFrame:
     """Sort ``df`` by ``key`` for writing.
@@ -31,8 +33,13 @@ def with_sorted_position(df: DataFrame, key: str, pos: str = "pos") -> DataFrame
     the rows are range-partitioned by ``key``; each range is numbered on its
     own, and a per-range offset (one row per range, so its size is bounded by
     the partition count) is added.  ``key`` must be unique and non-NULL.
+
+    The range-partitioned rows are checkpointed to the shared checkpoint
+    folder first (an eager job), so the numbering and the range sizes are
+    computed from the very same range assignment even if a task is retried.
     """
-    ranged = df.repartitionByRange(key).withColumn("_range", F.spark_partition_id())
+    shared_root(df.sparkSession)
+    ranged = df.repartitionByRange(key).withColumn("_range", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_range",

@@ -17,6 +17,7 @@ from linetally.operators import (
     approx_distinct,
     distinct_lines,
     heavy_hitters,
+    once_per,
     tokenize,
     top_rows,
     union_distinct,
@@ -172,7 +173,7 @@ def dedupe_redelivered_lines(spark: SparkSession, data_dir: str, out: str | None
     """
     out = out or shared_work_dir(spark, "text_lines_clean")
     table = read_table(spark, data_dir, "text_lines")
-    table.dropDuplicates(["line_id"]).write.mode("errorifexists").parquet(out)
+    once_per(table, "line_id").write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
