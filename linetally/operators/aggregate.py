@@ -16,21 +16,60 @@ from pyspark.sql import functions as F
 from linetally.operators.tokens import tokenize
 
 
-def once_per(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+# Inputs estimated above this many bytes drop copies with the repeated-key
+# plan below instead of one distinct over every row.
+LARGE_INPUT_BYTES = 8 << 30
+
+# Most repeated keys that may be broadcast to every executor.  Beyond it the
+# copies are dropped by the plain distinct shuffle.
+MAX_BROADCAST_KEYS = 4_000_000
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (after column pruning), in bytes."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
+def once_per(
+    df: DataFrame,
+    key: str | Sequence[str],
+    large_input_bytes: int = LARGE_INPUT_BYTES,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
     """Keep one row per ``key``, for tables whose repeated keys are whole-row copies.
 
     Because copies agree on every column, a ``distinct`` over the row (which
     must include ``key``) keeps exactly one row per key.  It plans as a hash
     aggregate with a map-side partial step, so a key repeated millions of times
-    is collapsed before the shuffle.  ``dropDuplicates(key)`` would keep an
-    arbitrary ``first`` value per column, which for strings plans as a sort
-    aggregate that sorts every row on both sides of the shuffle.
+    is collapsed before the shuffle.  (``dropDuplicates(key)`` would keep a
+    ``first`` value per column, which for strings plans as a sort aggregate.)
+
+    That distinct still shuffles every row, although only a few rows are
+    copies.  For inputs estimated above ``large_input_bytes`` the repeated
+    keys are found first, shuffling only the key column (with partial counts),
+    and checkpointed to the shared folder.  If there are at most
+    ``max_broadcast_keys`` of them they are broadcast: rows with a unique key
+    pass through without any shuffle, and only rows with a repeated key are
+    deduplicated.  Otherwise the plain distinct is used.
     """
     keys = [key] if isinstance(key, str) else list(key)
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise ValueError(f"once_per needs its key columns in the row: {missing}")
-    return df.distinct()
+    if estimated_bytes(df) <= large_input_bytes:
+        return df.distinct()
+    from linetally.sources.storage import shared_root
+
+    shared_root(df.sparkSession)
+    repeated = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1).select(*keys)
+    ).checkpoint()
+    if repeated.count() > max_broadcast_keys:
+        return df.distinct()
+    single = df.join(F.broadcast(repeated), keys, "left_anti")
+    copies = df.join(F.broadcast(repeated), keys, "left_semi").distinct()
+    return single.unionByName(copies)
 
 
 def word_count(df: DataFrame, col: str = "line", by: Sequence[str] = (), out: str = "cnt") -> DataFrame:

@@ -86,26 +86,39 @@ def word_file_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: lines, NULL lines, tokens, empty tokens, distinct words and longest line (code points)."""
+    """Per file: lines, NULL lines, tokens, empty tokens, distinct words and longest line (code points).
+
+    One pass over the deduplicated lines: each line yields one line record
+    (word NULL) followed by one record per token.  Counting per (file, word)
+    and then per file gives every figure, the distinct words included,
+    without a second read of the lines.
+    """
     recs = text_records(spark, data_dir, "path", "line")
-    lines = recs.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("line").isNull()).alias("n_null"),
-        F.coalesce(F.max(F.length("line")), F.lit(0)).cast("bigint").alias("max_line_chars"),
+    line_rec = F.struct(
+        F.lit(None).cast("string").alias("word"),
+        F.lit(1).alias("is_line"),
+        F.col("line").isNull().cast("int").alias("is_null"),
+        F.length("line").alias("chars"),
+    )
+    token_recs = F.transform(
+        F.coalesce(tokens(F.col("line")), F.array().cast("array<string>")),
+        lambda w: F.struct(w.alias("word"), F.lit(0).alias("is_line"), F.lit(0).alias("is_null"),
+                           F.lit(None).cast("int").alias("chars")),
     )
-    per_word = word_count(recs, by=["path"])
-    words = per_word.groupBy("path").agg(
-        F.sum("cnt").alias("n_tokens"),
-        F.sum(F.when(F.col("word") == "", F.col("cnt")).otherwise(0)).alias("n_empty_tokens"),
-        F.count(F.lit(1)).alias("n_words"),
+    items = recs.select("path", F.explode(F.concat(F.array(line_rec), token_recs)).alias("r")).select("path", "r.*")
+    per_word = items.groupBy("path", "word").agg(
+        F.sum("is_line").alias("lines"),
+        F.sum("is_null").alias("nulls"),
+        F.max("chars").alias("chars"),
+        F.sum(1 - F.col("is_line")).alias("toks"),
     )
-    joined = lines.join(words, "path", "left")
-    return joined.select(
-        "path",
-        "n_lines",
-        "n_null",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_tokens", "n_empty_tokens", "n_words")],
-        "max_line_chars",
+    return per_word.groupBy("path").agg(
+        F.sum("lines").cast("bigint").alias("n_lines"),
+        F.sum("nulls").cast("bigint").alias("n_null"),
+        F.sum("toks").cast("bigint").alias("n_tokens"),
+        F.coalesce(F.sum(F.when(F.col("word") == "", F.col("toks"))), F.lit(0)).cast("bigint").alias("n_empty_tokens"),
+        F.count("word").alias("n_words"),
+        F.coalesce(F.max("chars"), F.lit(0)).cast("bigint").alias("max_line_chars"),
     )
 
 

@@ -1,6 +1,5 @@
 """Operators on small hand-built rows, including the edge cases the tables rarely hold."""
 
-import gzip
 import os
 from collections import Counter
 
@@ -170,8 +169,23 @@ def test_counts_sum_to_token_total(spark, data_root):
     counts = text_queries.text_word_count(spark, data_dir)
     n_tokens = text_queries.tokenize_lines(spark, data_dir).count()
     assert counts.agg(F.sum("cnt")).first()[0] == n_tokens
-    halves = Counter()
-    for part in text_queries.text_word_count(spark, data_dir).randomSplit([0.5, 0.5], seed=3):
-        for r in part.collect():
-            halves[r.word] += r.cnt
-    assert halves == Counter({r.word: r.cnt for r in counts.collect()})
+    from linetally.sources import text_records
+
+    first, second = text_records(spark, data_dir, "line").randomSplit([0.5, 0.5], seed=3)
+    both = word_count(first).unionByName(word_count(second))
+    merged = {r.word: r.total for r in sum_by_key(both, "word", "cnt").collect()}
+    assert merged == {r.word: r.cnt for r in counts.collect()}
+
+
+@pytest.mark.parametrize("max_keys", [0, 10_000_000])
+def test_once_per_large_input_plan_keeps_one_row_per_key(spark, data_root, max_keys):
+    from linetally.operators import once_per
+
+    table = spark.read.parquet(os.path.join(data_root, "odd", "text_lines.parquet")).select("line_id", "path", "line")
+    expected = Counter(tuple(r) for r in table.distinct().collect())
+    got_df = once_per(table, "line_id", large_input_bytes=0, max_broadcast_keys=max_keys)
+    got = Counter(tuple(r) for r in got_df.collect())
+    assert got == expected
+    assert max(got_df.groupBy("line_id").count().collect(), key=lambda r: r["count"])["count"] == 1
+    plan = got_df._jdf.queryExecution().sparkPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == (max_keys > 0)
