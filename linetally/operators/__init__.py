@@ -1,6 +1,14 @@
 """DataFrame-in, DataFrame-out operators; compose them with ``DataFrame.transform``."""
 
-from linetally.operators.aggregate import distinct_lines, once_per, sum_by_key, union_distinct, word_count
+from linetally.operators.aggregate import (
+    distinct_lines,
+    estimated_bytes,
+    once_per,
+    spread_small,
+    sum_by_key,
+    union_distinct,
+    word_count,
+)
 from linetally.operators.ordering import sort_by_key, with_sorted_position
 from linetally.operators.sketches import approx_distinct, approx_distinct_by, heavy_hitters
 from linetally.operators.tokens import explode_lines, parse_ints, split_valid_ints, tokenize
@@ -15,12 +23,14 @@ __all__ = [
     "approx_distinct",
     "approx_distinct_by",
     "distinct_lines",
+    "estimated_bytes",
     "explode_lines",
     "heavy_hitters",
     "once_per",
     "parse_ints",
     "partition_top_candidates",
     "sort_by_key",
+    "spread_small",
     "split_valid_ints",
     "sum_by_key",
     "tokenize",

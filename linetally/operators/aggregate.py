@@ -72,6 +72,25 @@ def once_per(
     return single.unionByName(copies)
 
 
+# Inputs estimated at most this size may be spread over every core before
+# CPU-heavy work, because moving them costs less than working on one core.
+SMALL_INPUT_BYTES = 1 << 30
+
+
+def spread_small(df: DataFrame, key: str, max_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+    """Hash-partition a small input by ``key`` over the default parallelism.
+
+    A small table stored as a single Parquet row group is scanned by one task,
+    which would then tokenise every line alone.  When Catalyst estimates the
+    input at most ``max_bytes``, it is spread over all cores first; a larger
+    input already arrives in many splits and is returned unchanged, so no
+    extra shuffle is added at scale.
+    """
+    if estimated_bytes(df) > max_bytes:
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def word_count(df: DataFrame, col: str = "line", by: Sequence[str] = (), out: str = "cnt") -> DataFrame:
     """Occurrences of each token of ``col``, optionally per ``by`` columns."""
     words = tokenize(df, col, keep=by)

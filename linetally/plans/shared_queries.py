@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators import explode_lines, sum_by_key, union_distinct, word_count
+from linetally.operators import explode_lines, spread_small, sum_by_key, union_distinct, word_count
 from linetally.sources import export_text, read_back, read_table
 from linetally.sources.storage import shared_work_dir
 
@@ -15,13 +15,13 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, cnt)`` over every line of every document text."""
-    docs = read_table(spark, data_dir, "documents").select("text")
+    docs = spread_small(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
     return word_count(explode_lines(docs, "text"))
 
 
 def documents_benchmark_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line)``: distinct lines across the document and benchmark texts."""
-    docs = explode_lines(read_table(spark, data_dir, "documents"), "text")
+    docs = explode_lines(spread_small(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id"), "text")
     bench = explode_lines(read_table(spark, data_dir, "benchmark"), "text")
     return union_distinct(docs, bench)
 
