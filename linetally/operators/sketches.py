@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 # about 0.4%, so an estimate lands within 5% with overwhelming probability.
 HLL_LG_K = 16
 
+# Precision for one sketch per group (per file, say): 2^14 registers, about
+# 0.8% relative standard error, so that many groups stay small in memory.
+HLL_LG_K_PER_GROUP = 14
+
 # Frequent-items sketch size.  Its counts are off by at most about
 # 3.5 / (0.75 * ITEMS_TRACKED) of the total, well inside 0.1% of all tokens.
 ITEMS_TRACKED = 16384
@@ -27,9 +31,10 @@ def approx_distinct(col: Column | str, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
-def approx_distinct_by(df: DataFrame, by: Sequence[str], col: str, out: str) -> DataFrame:
-    """Estimated distinct values of ``col`` per ``by`` group."""
-    return df.groupBy(*by).agg(approx_distinct(col).alias(out))
+def approx_distinct_by(df: DataFrame, by: Sequence[str], col: str, out: str,
+                       lg_k: int = HLL_LG_K_PER_GROUP) -> DataFrame:
+    """Estimated distinct values of ``col`` per ``by`` group (NULLs ignored)."""
+    return df.groupBy(*by).agg(approx_distinct(col, lg_k).alias(out))
 
 
 def heavy_hitters(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linetally.functions import day_of, tokens
 from linetally.operators import (
     approx_distinct,
+    approx_distinct_by,
     distinct_lines,
     heavy_hitters,
     once_per,
@@ -162,8 +163,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_words_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(path, n_words)``: estimated distinct words of each file with a non-NULL line."""
-    words = _words_all_rows(spark, data_dir, "path")
-    return words.groupBy("path").agg(approx_distinct("word").alias("n_words"))
+    return approx_distinct_by(_words_all_rows(spark, data_dir, "path"), ["path"], "word", "n_words")
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

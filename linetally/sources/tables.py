@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linetally.operators.aggregate import once_per
+from linetally.operators.aggregate import once_per, spread_small
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,22 +27,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def text_records(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     """``text_lines`` with each ``line_id`` once, projected to ``cols`` (plus ``line_id``).
 
-    Projecting before deduplicating keeps the shuffle to the columns a query uses.
+    Projecting before deduplicating keeps the shuffle to the columns a query
+    uses.  A small table is first spread over every core by its id, which
+    already clusters the copies, so the deduplication needs no second shuffle.
     """
     df = read_table(spark, data_dir, "text_lines")
     keep = ["line_id", *[c for c in cols if c != "line_id"]]
-    return once_per(df.select(*keep), "line_id")
+    return once_per(spread_small(df.select(*keep), "line_id"), "line_id")
 
 
 def number_records(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     """``number_lines`` with each ``line_id`` once, projected to ``cols`` (plus ``line_id``)."""
     df = read_table(spark, data_dir, "number_lines")
     keep = ["line_id", *[c for c in cols if c != "line_id"]]
-    return once_per(df.select(*keep), "line_id")
+    return once_per(spread_small(df.select(*keep), "line_id"), "line_id")
 
 
 def count_records(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     """``count_lines`` with each ``record_id`` once, projected to ``cols`` (plus ``record_id``)."""
     df = read_table(spark, data_dir, "count_lines")
     keep = ["record_id", *[c for c in cols if c != "record_id"]]
-    return once_per(df.select(*keep), "record_id")
+    return once_per(spread_small(df.select(*keep), "record_id"), "record_id")
