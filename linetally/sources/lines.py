@@ -95,14 +95,46 @@ def read_output_numbered(spark: SparkSession, path: str) -> DataFrame:
     return joined.select((F.col("_offset") + F.col("_i") + 1).cast("bigint").alias("pos"), "line")
 
 
-def ingest_text(spark: SparkSession, src: str | Sequence[str], dst: str, mode: str = "overwrite") -> DataFrame:
-    """Load the text files under ``src`` into a Parquet table at ``dst``.
-
-    Each row keeps the line and the full URI of the file it came from.  The
-    write goes through Spark's commit protocol, so a failed run leaves no
-    partial table, and the default ``overwrite`` makes a re-run after a stop
-    give the same rows again rather than repeat them.  Returns the table as
-    written.
+def ingest_text(
+    spark: SparkSession,
+    src: str | Sequence[str],
+    dst: str,
+    mode: str = "overwrite",
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Load the text files under ``src`` into a Parquet table at ``dst`` as ``(path, line)``.
+
+    Each row keeps the line and the full URI of the file it came from.
+
+    With ``checkpoint`` the load is incremental: a Structured Streaming file
+    source run with the ``availableNow`` trigger reads only files it has not
+    read before, and the file sink commits each batch in the table's
+    ``_spark_metadata`` log.  A run that stops half-way is finished by the
+    next one without losing or repeating a file's lines, and files landing
+    later are added by later runs.  ``src`` must then be a single root (a
+    glob is allowed).
+
+    Without ``checkpoint`` the whole of ``src`` is loaded in one batch job
+    through Spark's commit protocol, replacing the table (``overwrite``), so
+    a re-run gives the same rows rather than repeating them.
+
+    Returns the table as written.
     """
-    read_lines(spark, src).write.mode(mode).parquet(dst)
+    if checkpoint is None:
+        read_lines(spark, src).write.mode(mode).parquet(dst)
+        return spark.read.parquet(dst)
+    if not isinstance(src, str):
+        raise ValueError("an incremental ingest reads one root path")
+    stream = spark.readStream.format("text").option("recursiveFileLookup", "true").load(src)
+    rows = stream.select(decode_file_uri(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
+    query = (
+        rows.writeStream.format("parquet")
+        .option("path", dst)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     return spark.read.parquet(dst)

@@ -87,6 +87,18 @@ def test_ingest_then_export_keeps_the_bag(spark, scratch):
     assert sorted(r.line for r in back.collect()) == ["a", "b", "b", "c", "z"]
 
 
+def test_incremental_ingest_adds_new_files_once(spark, scratch):
+    make_tree(f"{scratch}/tree")
+    table, ck = f"{scratch}/table", f"{scratch}/ck"
+    assert sorted(r.line for r in ingest_text(spark, f"{scratch}/tree", table, checkpoint=ck).collect()) == [
+        "a", "b", "b", "c", "z"]
+    write(f"{scratch}/tree/later/d.txt.gz", gzip.compress(b"d\n\n"))
+    ingest_text(spark, f"{scratch}/tree", table, checkpoint=ck)
+    again = ingest_text(spark, f"{scratch}/tree", table, checkpoint=ck)
+    assert sorted(r.line for r in again.collect()) == ["", "a", "b", "b", "c", "d", "z"]
+    assert {r.path.rsplit("/", 1)[-1] for r in again.collect()} == {"a.txt", "b.txt", "c.txt", "d.txt.gz"}
+
+
 def test_file_inventory(spark, scratch):
     make_tree(f"{scratch}/tree")
     got = sorted((r.name, r.length) for r in file_inventory(spark, f"{scratch}/tree").collect())
