@@ -95,7 +95,7 @@ def upsert_inventory(spark: SparkSession, snapshots: DataFrame, table: str, stag
     return spark.read.parquet(table)
 
 
-# Reference SQL (DuckDB dialect) for the queries above.
+# Expected-result SQL (DuckDB dialect) for the queries above.
 
 # The newest snapshot, one row per path (largest file_id), with a hidden flag.
 LATEST_SNAPSHOT_CTE = r"""

@@ -46,7 +46,7 @@ def export_part_names(spark: SparkSession, data_dir: str, out: str | None = None
     return back.select(F.when(brand == DEFAULT_PARTITION, F.lit(None)).otherwise(brand).alias("p_brand"), "line")
 
 
-# Reference SQL (DuckDB dialect) for the queries above.
+# Expected-result SQL (DuckDB dialect) for the queries above.
 
 DOCUMENT_LINES_CTE = """
 doc_lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents WHERE text IS NOT NULL),

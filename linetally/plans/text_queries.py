@@ -218,7 +218,7 @@ def export_lines_by_ingest_day(spark: SparkSession, data_dir: str, out: str | No
     return back.select(F.regexp_extract("path", r"/day=([^/]*)/[^/]*$", 1).alias("day"), "line")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Expected-result SQL (DuckDB dialect, tables as views under their own names) stating
 # what each query above returns.  The tests compare the Spark results with them.
 
 # Each text record once, then one row per token with its 1-based position.

@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: running reference SQL in DuckDB and comparing bags of rows."""
+"""Helpers shared by the tests: running expected-result SQL in DuckDB and comparing bags of rows."""
 
 from __future__ import annotations
 
