@@ -123,3 +123,25 @@ def test_upsert_inventory_is_idempotent(spark, scratch):
     again = listing_queries.upsert_inventory(spark, df, table, f"{scratch}/stage3")
     got = sorted((r.path, r.length, r.first_listed_at, r.last_listed_at, r.deleted) for r in again.collect())
     assert got == [("hdfs://h/a", 9, T0, T0 + day, False), ("hdfs://h/b", 7, T0, T0, True)]
+
+
+def test_windowed_counts_close_windows_and_drop_late_lines(spark, scratch):
+    landing, table, ck = f"{scratch}/in", f"{scratch}/win", f"{scratch}/ck"
+    hour = dt.timedelta(hours=1)
+
+    def rows(items):
+        return [(i, "file:/w.txt", i, 0, line, T0 + h * hour + dt.timedelta(minutes=5), T0 + h * hour)
+                for i, line, h in items]
+
+    batches = [
+        rows([(1, "a b", 0), (2, "a", 0), (3, "c", 1)]),
+        rows([(4, "a", 1), (5, "x", 9)]),          # moves the watermark to hour 3
+        rows([(6, "late", 0), (7, "y", 20)]),      # hour 0 is closed: "late" is dropped
+    ]
+    for k, batch in enumerate(batches):
+        land(spark, landing, f"s{k}", batch)
+        sj.run_to_completion(sj.start_windowed_word_count(spark, f"{landing}/*", TEXT_SCHEMA, table, ck,
+                                                          lateness="6 hours", max_files_per_trigger=1))
+    got = sorted((r.window_start, r.word, r.cnt) for r in spark.read.parquet(table).collect())
+    h0, h1, h9 = T0, T0 + hour, T0 + 9 * hour
+    assert got == [(h0, "a", 2), (h0, "b", 1), (h1, "a", 1), (h1, "c", 1), (h9, "x", 1)]
