@@ -39,7 +39,7 @@ def export_part_names(spark: SparkSession, data_dir: str, out: str | None = None
     """
     out = out or shared_work_dir(spark, "part_names")
     parts = read_table(spark, data_dir, "part").select("p_brand", "p_name")
-    export_text(parts, out, "p_name", partition_by=["p_brand"])
+    export_text(parts, out, "p_name", partition_by=["p_brand"], max_records_per_file=1_000_000)
     back = read_back(spark, out)
     brand = F.regexp_extract("path", r"/p_brand=([^/]*)/[^/]*$", 1)
     brand = F.url_decode(F.regexp_replace(brand, r"\+", "%2B"))

@@ -38,6 +38,10 @@ from linetally.sources.storage import shared_work_dir
 
 LINE_TABLES = ("text_lines", "number_lines", "count_lines")
 
+# Lines per part file in the write-and-read-back jobs, so that the byte-exact
+# read-back, which reads each file whole, never meets a huge file.
+ROUND_TRIP_LINES_PER_FILE = 1_000_000
+
 
 def text_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, cnt)``: occurrences of every space-separated token, case and punctuation kept."""
@@ -174,8 +178,7 @@ def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 
 def split_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(path, split_start, n_lines)``: lines starting in each 128 MiB split of each file."""
-    lines = read_table(spark, data_dir, "text_lines").select("line_id", "path", "byte_offset")
-    return split_profile_of_lines(lines)
+    return split_profile_of_lines(text_records(spark, data_dir, "path", "byte_offset"))
 
 
 def dedupe_redelivered_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -193,14 +196,15 @@ def dedupe_redelivered_lines(spark: SparkSession, data_dir: str, out: str | None
 def word_counts_as_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write word counts as raw ``word<TAB>count`` lines and return the lines read back."""
     out = out or shared_work_dir(spark, "word_counts_text")
-    write_key_values(text_word_count(spark, data_dir), out, "word", "cnt")
+    write_key_values(text_word_count(spark, data_dir), out, "word", "cnt",
+                     max_records_per_file=ROUND_TRIP_LINES_PER_FILE)
     return read_back(spark, out).select("line")
 
 
 def distinct_lines_as_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write each distinct line as one bare text line and return the lines read back."""
     out = out or shared_work_dir(spark, "distinct_lines_text")
-    write_lines(text_distinct_lines(spark, data_dir), out, "line")
+    write_lines(text_distinct_lines(spark, data_dir), out, "line", max_records_per_file=ROUND_TRIP_LINES_PER_FILE)
     return read_back(spark, out).select("line")
 
 
@@ -213,7 +217,7 @@ def export_lines_by_ingest_day(spark: SparkSession, data_dir: str, out: str | No
     recs = text_records(spark, data_dir, "ingested_at", "line").select(
         F.date_format(day_of(F.col("ingested_at")), "yyyy-MM-dd").alias("day"), "line"
     )
-    export_text(recs, out, "line", partition_by=["day"])
+    export_text(recs, out, "line", partition_by=["day"], max_records_per_file=ROUND_TRIP_LINES_PER_FILE)
     back = read_back(spark, out)
     return back.select(F.regexp_extract("path", r"/day=([^/]*)/[^/]*$", 1).alias("day"), "line")
 
