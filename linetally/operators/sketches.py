@@ -1,8 +1,12 @@
 """Approximate counting with mergeable sketches.
 
-Each sketch is built per partition and merged in a second, tiny step, so one
-pass over the data and a shuffle of a few kilobytes per partition replace
-the exact aggregation's shuffle of every distinct value.
+Each sketch is built per input partition, so one pass over the data and a
+shuffle of a few kilobytes per partition replace the exact aggregation's
+shuffle of every distinct value.  The partial sketches are then merged in two
+levels: first within salt buckets (the partition id modulo
+``SKETCH_BUCKETS``), then per group.  A single-level aggregate would merge
+every partition's sketch of a group in one task, which for a global estimate
+or a very large group means hundreds of thousands of sketches in one place.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ HLL_LG_K = 16
 # 0.8% relative standard error, so that many groups stay small in memory.
 HLL_LG_K_PER_GROUP = 14
 
+# Salt buckets for the first level of sketch merging.
+SKETCH_BUCKETS = 512
+
 # Frequent-items sketch size.  Its counts are off by at most about
 # 3.5 / (0.75 * ITEMS_TRACKED) of the total, well inside 0.1% of all tokens.
 ITEMS_TRACKED = 16384
@@ -31,10 +38,20 @@ def approx_distinct(col: Column | str, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
 
 
+def _salt() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(SKETCH_BUCKETS))
+
+
 def approx_distinct_by(df: DataFrame, by: Sequence[str], col: str, out: str,
                        lg_k: int = HLL_LG_K_PER_GROUP) -> DataFrame:
-    """Estimated distinct values of ``col`` per ``by`` group (NULLs ignored)."""
-    return df.groupBy(*by).agg(approx_distinct(col, lg_k).alias(out))
+    """Estimated distinct values of ``col`` per ``by`` group (NULLs ignored), as DOUBLE.
+
+    With no ``by`` columns the result is one row for the whole input.
+    """
+    level1 = df.groupBy(*by, _salt().alias("_salt")).agg(F.hll_sketch_agg(F.col(col), lg_k).alias("_sketch"))
+    return level1.groupBy(*by).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias(out)
+    )
 
 
 def heavy_hitters(
@@ -46,17 +63,22 @@ def heavy_hitters(
 ) -> DataFrame:
     """Values of ``col`` that make up at least ``share`` of all rows, with estimated counts.
 
-    One global aggregate computes both the row total and a frequent-items
-    sketch.  A value is reported when its estimate reaches three quarters of
-    the threshold, which keeps every value at or above ``share`` and leaves out
-    every value below half of it, given the sketch's error bound.
+    One pass builds a frequent-items sketch and the row total per salt
+    bucket; the bucket sketches are combined into one.  A value is reported
+    when its estimate reaches three quarters of the threshold, which keeps
+    every value at or above ``share`` and leaves out every value below half
+    of it, given the sketch's error bound.
     """
     k = int(2 / share) + 1
-    summary = df.agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.expr(f"approx_top_k({col}, {k}, {items_tracked})").alias("_top"),
+    level1 = df.groupBy(_salt().alias("_salt")).agg(
+        F.expr(f"approx_top_k_accumulate({col}, {items_tracked})").alias("_sketch"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    summary = level1.agg(
+        F.expr(f"approx_top_k_combine(_sketch, {items_tracked})").alias("_sketch"),
+        F.sum("_n").alias("_total"),
     )
-    items = summary.select("_total", F.explode("_top").alias("_it"))
+    items = summary.select("_total", F.explode(F.expr(f"approx_top_k_estimate(_sketch, {k})")).alias("_it"))
     return items.select(
         F.col("_it.item").alias(col),
         F.col("_it.count").cast("double").alias(out),

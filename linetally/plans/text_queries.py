@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from linetally.functions import day_of, tokens
 from linetally.operators import (
-    approx_distinct,
     approx_distinct_by,
     distinct_lines,
     heavy_hitters,
@@ -34,6 +33,7 @@ from linetally.sources import (
     write_key_values,
     write_lines,
 )
+from linetally.operators.sketches import HLL_LG_K
 from linetally.sources.storage import shared_work_dir
 
 LINE_TABLES = ("text_lines", "number_lines", "count_lines")
@@ -151,7 +151,7 @@ def approx_distinct_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(n_lines)``: estimated distinct lines across the three line tables, to size a union."""
     lines = [read_table(spark, data_dir, t).select("line") for t in LINE_TABLES]
     union = lines[0].unionByName(lines[1]).unionByName(lines[2])
-    return union.agg(approx_distinct("line").alias("n_lines"))
+    return approx_distinct_by(union, [], "line", "n_lines", HLL_LG_K)
 
 
 def _words_all_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -162,7 +162,7 @@ def _words_all_rows(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(n_words)``: estimated number of distinct words."""
-    return _words_all_rows(spark, data_dir).agg(approx_distinct("word").alias("n_words"))
+    return approx_distinct_by(_words_all_rows(spark, data_dir), [], "word", "n_words", HLL_LG_K)
 
 
 def approx_distinct_words_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
