@@ -55,27 +55,40 @@ def inventory_upsert_job(spark: SparkSession, data_dir: str, table: str | None =
     from linetally.sources.storage import shared_work_dir
 
     table = table or shared_work_dir(spark, "inventory")
-    merged = upsert_inventory(spark, _listing(spark, data_dir), table, shared_work_dir(spark, "inventory_stage"))
+    merged = upsert_inventory(spark, _listing(spark, data_dir), table)
     return merged.select("path", "length", "modified_at", "first_listed_at", "last_listed_at", "deleted")
 
 
-def upsert_inventory(spark: SparkSession, snapshots: DataFrame, table: str, staging: str) -> DataFrame:
-    """Fold listing snapshots into the persistent inventory table at ``table``.
+def current_version(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest version of a versioned table (partitioned by ``version``), or None if there is none."""
+    from linetally.sources.storage import path_exists
+
+    if not path_exists(spark, table):
+        return None
+    versions = spark.read.parquet(table)
+    newest = versions.select(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == newest).drop("version")
+
+
+def upsert_inventory(spark: SparkSession, snapshots: DataFrame, table: str) -> DataFrame:
+    """Fold listing snapshots into the persistent inventory at ``table`` and return the new inventory.
 
     The table keeps, per path, its current observation with the ``file_id``
     and ``listed_at`` it came from, so an old inventory and new snapshots
     combine with the same max/min rules as raw snapshots: applying a snapshot
-    twice changes nothing.  The new version is written to ``staging`` and
-    then replaces ``table``.  Returns the merged inventory.
+    twice changes nothing.  Each merge appends a new ``version=N`` partition
+    and never rewrites an old one; readers take the newest version
+    (``current_version``), and a merge stopped half-way leaves the previous
+    version current.
     """
-    from linetally.sources.storage import path_exists
-
     rows = snapshots.select("file_id", "path", "length", "modified_at", "listed_at",
                             F.col("listed_at").alias("first_listed_at"))
-    if path_exists(spark, table):
-        old = spark.read.parquet(table).select("file_id", "path", "length", "modified_at",
-                                               F.col("last_listed_at").alias("listed_at"), "first_listed_at")
-        rows = rows.unionByName(old)
+    old = current_version(spark, table)
+    version = 1
+    if old is not None:
+        version = spark.read.parquet(table).select(F.max("version")).first()[0] + 1
+        rows = rows.unionByName(old.select("file_id", "path", "length", "modified_at",
+                                           F.col("last_listed_at").alias("listed_at"), "first_listed_at"))
     newest = rows.select(F.max("listed_at")).scalar()
     merged = rows.groupBy("path").agg(
         F.max_by(F.struct("length", "modified_at", "file_id"), F.struct("listed_at", "file_id")).alias("_cur"),
@@ -90,9 +103,8 @@ def upsert_inventory(spark: SparkSession, snapshots: DataFrame, table: str, stag
         "last_listed_at",
         (F.col("last_listed_at") < F.lit(newest)).alias("deleted"),
     )
-    merged.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(table)
+    return current_version(spark, table)
 
 
 # Expected-result SQL (DuckDB dialect) for the queries above.

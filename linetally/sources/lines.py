@@ -99,7 +99,7 @@ def ingest_text(
     spark: SparkSession,
     src: str | Sequence[str],
     dst: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     checkpoint: str | None = None,
 ) -> DataFrame:
     """Load the text files under ``src`` into a Parquet table at ``dst`` as ``(path, line)``.
@@ -115,8 +115,8 @@ def ingest_text(
     glob is allowed).
 
     Without ``checkpoint`` the whole of ``src`` is loaded in one batch job
-    through Spark's commit protocol, replacing the table (``overwrite``), so
-    a re-run gives the same rows rather than repeating them.
+    through Spark's commit protocol into a new table; an existing ``dst`` is
+    refused by default, so a run never adds to or removes an earlier one.
 
     Returns the table as written.
     """

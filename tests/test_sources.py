@@ -80,9 +80,10 @@ def test_ingest_then_export_keeps_the_bag(spark, scratch):
     make_tree(f"{scratch}/tree")
     table = ingest_text(spark, f"{scratch}/tree", f"{scratch}/table")
     assert sorted(r.line for r in table.collect()) == ["a", "b", "b", "c", "z"]
-    again = ingest_text(spark, f"{scratch}/tree", f"{scratch}/table")
-    assert again.count() == 5
-    export_text(again.withColumn("name", again.path.substr(-5, 5)), f"{scratch}/out", "line", ["name"])
+    with pytest.raises(PySparkException):
+        ingest_text(spark, f"{scratch}/tree", f"{scratch}/table")
+    assert table.count() == 5
+    export_text(table.withColumn("name", table.path.substr(-5, 5)), f"{scratch}/out", "line", ["name"])
     back = read_back(spark, f"{scratch}/out")
     assert sorted(r.line for r in back.collect()) == ["a", "b", "b", "c", "z"]
 

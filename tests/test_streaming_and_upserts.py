@@ -37,7 +37,7 @@ def test_word_count_stream_survives_restarts_and_redeliveries(spark, scratch):
     land(spark, landing, "s2", text_rows([(6, "")], 3000) + [first[0]])
     sj.run_to_completion(sj.start_word_count(spark, f"{landing}/*", TEXT_SCHEMA, table, ck))
     sj.run_to_completion(sj.start_word_count(spark, f"{landing}/*", TEXT_SCHEMA, table, ck))
-    got = {r.word: r.cnt for r in spark.read.parquet(table).collect()}
+    got = {r.word: r.cnt for r in sj.read_running_counts(spark, table).collect()}
     assert got == {"a": 1, "b": 2, "": 2, "c": 2}
 
 
@@ -68,7 +68,7 @@ def test_top_n_stream_quarantines_and_resumes(spark, scratch):
         spark.createDataFrame(rows, NUM_SCHEMA).coalesce(1).write.parquet(f"{landing}/s{k}")
         sj.run_to_completion(sj.start_top_n(spark, f"{landing}/*", NUM_SCHEMA, f"{scratch}/top", f"{scratch}/bad",
                                             f"{scratch}/ck"))
-    top = [tuple(r) for r in spark.read.parquet(f"{scratch}/top").orderBy("rank").collect()]
+    top = [tuple(r) for r in sj.read_running_top(spark, f"{scratch}/top").orderBy("rank").collect()]
     bad = sorted(r.token for r in spark.read.parquet(f"{scratch}/bad").collect())
     assert top == [(1, 9), (2, 8), (3, 7), (4, 6), (5, 4)]
     assert bad == ["", "2147483648", "x"]
@@ -92,7 +92,7 @@ def test_count_merge_stream(spark, scratch):
         spark.createDataFrame(rows + rows[:1], COUNT_SCHEMA).coalesce(1).write.parquet(f"{landing}/s{k}")
         sj.run_to_completion(sj.start_count_merge(spark, f"{landing}/*", COUNT_SCHEMA, f"{scratch}/tot",
                                                   f"{scratch}/bad", f"{scratch}/ck"))
-    got = {r.word: r.total for r in spark.read.parquet(f"{scratch}/tot").collect()}
+    got = {r.word: r.total for r in sj.read_running_counts(spark, f"{scratch}/tot").collect()}
     assert got == {"a": 2, "": 2, "t\tab": 5}
     assert sorted(r.line for r in spark.read.parquet(f"{scratch}/bad").collect()) == ["b\tx", "c 4"]
 
@@ -118,9 +118,9 @@ def test_upsert_inventory_is_idempotent(spark, scratch):
             (3, "hdfs://h/a", "a", 9, None, None, None, None, T0 + day, T0 + day)]
     df = spark.createDataFrame(rows, LISTING_SCHEMA)
     table = f"{scratch}/inv"
-    listing_queries.upsert_inventory(spark, df.filter("file_id < 3"), table, f"{scratch}/stage1")
-    listing_queries.upsert_inventory(spark, df, table, f"{scratch}/stage2")
-    again = listing_queries.upsert_inventory(spark, df, table, f"{scratch}/stage3")
+    listing_queries.upsert_inventory(spark, df.filter("file_id < 3"), table)
+    listing_queries.upsert_inventory(spark, df, table)
+    again = listing_queries.upsert_inventory(spark, df, table)
     got = sorted((r.path, r.length, r.first_listed_at, r.last_listed_at, r.deleted) for r in again.collect())
     assert got == [("hdfs://h/a", 9, T0, T0 + day, False), ("hdfs://h/b", 7, T0, T0, True)]
 
