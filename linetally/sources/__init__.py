@@ -19,7 +19,14 @@ from linetally.sources.lines import (
     read_output_numbered,
 )
 from linetally.sources.sinks import export_text, key_value_lines, read_back, write_key_values, write_lines
-from linetally.sources.storage import path_exists, refuse_existing, shared_root, shared_work_dir
+from linetally.sources.storage import (
+    path_exists,
+    qualified,
+    refuse_existing,
+    refuse_nested,
+    shared_root,
+    shared_work_dir,
+)
 from linetally.sources.tables import count_records, number_records, read_table, text_records
 
 __all__ = [
@@ -40,7 +47,9 @@ __all__ = [
     "read_numbered_lines",
     "read_output_numbered",
     "read_table",
+    "qualified",
     "refuse_existing",
+    "refuse_nested",
     "shared_root",
     "shared_work_dir",
     "small_files",

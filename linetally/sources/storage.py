@@ -26,6 +26,24 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output path already exists: {path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a fully qualified URI of its file system (scheme, authority, absolute path)."""
+    p, fs = _hadoop_path(spark, path)
+    return str(fs.makeQualified(p).toString()).rstrip("/")
+
+
+def refuse_nested(spark: SparkSession, inputs: str | list[str], output: str) -> None:
+    """Fail when the output directory is one of the inputs or lies inside one.
+
+    A later run would otherwise read the earlier run's output as input.
+    """
+    out = qualified(spark, output)
+    for src in [inputs] if isinstance(inputs, str) else inputs:
+        root = qualified(spark, src)
+        if out == root or out.startswith(root + "/"):
+            raise ValueError(f"output {output} lies inside input {src}; keep them apart")
+
+
 def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh directory under the cluster's shared checkpoint folder.
 

@@ -148,6 +148,15 @@ def test_word_count_job_output(spark, scratch):
         jobs.run_word_count(spark, f"{scratch}/in", f"{scratch}/out")
 
 
+def test_jobs_refuse_output_inside_input(spark, scratch):
+    write(f"{scratch}/in/a.txt", b"x\n")
+    with pytest.raises(ValueError):
+        jobs.run_word_count(spark, f"{scratch}/in", f"{scratch}/in/out")
+    with pytest.raises(ValueError):
+        jobs.run_union(spark, [f"{scratch}/other", f"file:{scratch}/in"], f"{scratch}/in/sub/out")
+    assert not os.path.exists(f"{scratch}/in/out")
+
+
 def test_top_n_job_output(spark, scratch):
     write(f"{scratch}/in/num.txt", b"20 19 28 6 5 2\n2 43 5\n1 4 6 43")
     jobs.run_top_n(spark, f"{scratch}/in", f"{scratch}/out")
