@@ -192,6 +192,9 @@ def test_union_job_output(spark, scratch):
 def test_cli_exit_status(spark, scratch):
     from linetally import cli
 
+    args = cli.parse_args(["-D", "fs.defaultFS=file:///", "-D", "spark.sql.shuffle.partitions=3", "union", "a", "b"])
+    assert cli.options(args) == {"spark.hadoop.fs.defaultFS": "file:///", "spark.sql.shuffle.partitions": "3"}
+
     write(f"{scratch}/in/a.txt", b"b a\na\n")
     assert cli.main(["-D", "spark.sql.shuffle.partitions=2", "wordcount", f"{scratch}/in", f"{scratch}/out"],
                     spark=spark) == 0
