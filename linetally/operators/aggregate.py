@@ -76,6 +76,10 @@ def once_per(
 # CPU-heavy work, because moving them costs less than working on one core.
 SMALL_INPUT_BYTES = 1 << 30
 
+# Most partitions a small input is spread over, so that a large cluster does
+# not cut a small table into thousands of tiny tasks.
+MAX_SPREAD_PARTITIONS = 256
+
 
 def spread_small(df: DataFrame, key: str, max_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Hash-partition a small input by ``key`` over the default parallelism.
@@ -88,7 +92,8 @@ def spread_small(df: DataFrame, key: str, max_bytes: int = SMALL_INPUT_BYTES) ->
     """
     if estimated_bytes(df) > max_bytes:
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+    parts = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD_PARTITIONS)
+    return df.repartition(parts, key)
 
 
 def word_count(df: DataFrame, col: str = "line", by: Sequence[str] = (), out: str = "cnt") -> DataFrame:
