@@ -19,9 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 from linetally.operators.aggregate import once_per, spread_small
 
 
+# The line tables' schemas, in column order.  Reading with a fixed schema
+# skips the job that would infer it from the Parquet footers, and makes a
+# table of the wrong shape fail at once.
+SCHEMAS = {
+    "text_lines": "line_id BIGINT, path STRING, line_no BIGINT, byte_offset BIGINT, line STRING, "
+                  "modified_at TIMESTAMP, ingested_at TIMESTAMP",
+    "number_lines": "line_id BIGINT, path STRING, line_no BIGINT, line STRING, ingested_at TIMESTAMP",
+    "count_lines": "record_id BIGINT, run_id BIGINT, part_file STRING, line_no BIGINT, line STRING, "
+                   "written_at TIMESTAMP",
+    "file_listing": "file_id BIGINT, path STRING, name STRING, length BIGINT, block_size BIGINT, replication INT, "
+                    "permission STRING, owner STRING, modified_at TIMESTAMP, listed_at TIMESTAMP",
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` stored under ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """The Parquet table ``name`` stored under ``data_dir`` (with its fixed schema when it has one)."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def text_records(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
