@@ -49,3 +49,21 @@ def test_strict_integers_match_the_model(spark, toks):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(toks)], "i int, w string")
     got = {r.i: (r.a, r.b) for r in df.select("i", strict_int("w").alias("a"), strict_long("w").alias("b")).collect()}
     assert got == {i: (int_rule(s, 32), int_rule(s, 64)) for i, s in enumerate(toks)}
+
+
+COUNT_LINES = st.lists(st.text(alphabet="ab\t 0123456789+-x", max_size=10), min_size=1, max_size=60)
+
+
+@settings(max_examples=15, deadline=None)
+@given(COUNT_LINES)
+def test_last_tab_split_matches_rpartition(spark, lines):
+    from linetally.functions import last_tab_split
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    has_tab, word, count = last_tab_split("line")
+    got = {r.i: (r.h, r.w, r.c) for r in df.select("i", has_tab.alias("h"), word.alias("w"), count.alias("c")).collect()}
+    expected = {}
+    for i, s in enumerate(lines):
+        head, sep, tail = s.rpartition("\t")
+        expected[i] = (True, head, tail) if sep else (False, None, None)
+    assert got == expected
