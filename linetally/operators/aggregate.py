@@ -25,6 +25,12 @@ LARGE_INPUT_BYTES = 8 << 30
 MAX_BROADCAST_KEYS = 4_000_000
 
 
+def setting(df: DataFrame, key: str, default: int) -> int:
+    """An integer tuning setting: the session's ``linetally.<key>`` if set, else ``default``."""
+    value = df.sparkSession.conf.get(f"linetally.{key}", None)
+    return default if value is None else int(value)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df`` (after column pruning), in bytes."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -34,8 +40,8 @@ def estimated_bytes(df: DataFrame) -> int:
 def once_per(
     df: DataFrame,
     key: str | Sequence[str],
-    large_input_bytes: int = LARGE_INPUT_BYTES,
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    large_input_bytes: int | None = None,
+    max_broadcast_keys: int | None = None,
 ) -> DataFrame:
     """Keep one row per ``key``, for tables whose repeated keys are whole-row copies.
 
@@ -52,7 +58,15 @@ def once_per(
     ``max_broadcast_keys`` of them they are broadcast: rows with a unique key
     pass through without any shuffle, and only rows with a repeated key are
     deduplicated.  Otherwise the plain distinct is used.
+
+    The two bounds default to the session settings
+    ``linetally.largeInputBytes`` and ``linetally.maxBroadcastKeys``, or to
+    ``LARGE_INPUT_BYTES`` and ``MAX_BROADCAST_KEYS``.
     """
+    if large_input_bytes is None:
+        large_input_bytes = setting(df, "largeInputBytes", LARGE_INPUT_BYTES)
+    if max_broadcast_keys is None:
+        max_broadcast_keys = setting(df, "maxBroadcastKeys", MAX_BROADCAST_KEYS)
     keys = [key] if isinstance(key, str) else list(key)
     missing = [k for k in keys if k not in df.columns]
     if missing:
@@ -81,15 +95,18 @@ SMALL_INPUT_BYTES = 1 << 30
 MAX_SPREAD_PARTITIONS = 256
 
 
-def spread_small(df: DataFrame, key: str, max_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+def spread_small(df: DataFrame, key: str, max_bytes: int | None = None) -> DataFrame:
     """Hash-partition a small input by ``key`` over the default parallelism.
 
     A small table stored as a single Parquet row group is scanned by one task,
     which would then tokenise every line alone.  When Catalyst estimates the
     input at most ``max_bytes``, it is spread over all cores first; a larger
     input already arrives in many splits and is returned unchanged, so no
-    extra shuffle is added at scale.
+    extra shuffle is added at scale.  ``max_bytes`` defaults to the session
+    setting ``linetally.smallInputBytes``, or ``SMALL_INPUT_BYTES``.
     """
+    if max_bytes is None:
+        max_bytes = setting(df, "smallInputBytes", SMALL_INPUT_BYTES)
     if estimated_bytes(df) > max_bytes:
         return df
     parts = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD_PARTITIONS)
