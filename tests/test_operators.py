@@ -189,3 +189,16 @@ def test_once_per_large_input_plan_keeps_one_row_per_key(spark, data_root, max_k
     assert max(got_df.groupBy("line_id").count().collect(), key=lambda r: r["count"])["count"] == 1
     plan = got_df._jdf.queryExecution().sparkPlan().toString()
     assert ("BroadcastHashJoin" in plan) == (max_keys > 0)
+
+
+def test_dedupe_bounds_come_from_session_settings(spark, data_root):
+    from linetally.operators import once_per
+
+    table = spark.read.parquet(os.path.join(data_root, "odd", "text_lines.parquet")).select("line_id", "line")
+    assert "BroadcastHashJoin" not in once_per(table, "line_id")._jdf.queryExecution().sparkPlan().toString()
+    spark.conf.set("linetally.largeInputBytes", "0")
+    try:
+        plan = once_per(table, "line_id")._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("linetally.largeInputBytes")
+    assert "BroadcastHashJoin" in plan
