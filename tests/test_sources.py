@@ -201,3 +201,22 @@ def test_cli_exit_status(spark, scratch):
     assert [r.line for r in read_output_numbered(spark, f"{scratch}/out").orderBy("pos").collect()] == ["a\t2", "b\t1"]
     assert cli.main(["wordcount", f"{scratch}/in", f"{scratch}/out"], spark=spark) == 1
     assert cli.main(["-D", "novalue", "wordcount", f"{scratch}/in", f"{scratch}/o2"], spark=spark) == 1
+
+
+def test_cli_as_a_process(scratch):
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = str(Path(__file__).resolve().parents[1])
+    write(f"{scratch}/in/a.txt", b"x y x\n")
+    env = {**os.environ, "PYTHONPATH": repo}
+    base = [sys.executable, "-m", "linetally.cli", "-D", "spark.ui.enabled=false", "-D", "spark.master=local[2]"]
+    ok = subprocess.run(base + ["wordcount", f"{scratch}/in", f"{scratch}/out"], env=env, capture_output=True,
+                        timeout=300)
+    assert ok.returncode == 0, ok.stderr[-2000:]
+    again = subprocess.run(base + ["wordcount", f"{scratch}/in", f"{scratch}/out"], env=env, capture_output=True,
+                           timeout=300)
+    assert again.returncode == 1
+    parts = sorted(f for f in os.listdir(f"{scratch}/out") if f.startswith("part-"))
+    assert b"".join(open(f"{scratch}/out/{p}", "rb").read() for p in parts) == b"x\t2\ny\t1\n"
