@@ -220,3 +220,22 @@ def test_cli_as_a_process(scratch):
     assert again.returncode == 1
     parts = sorted(f for f in os.listdir(f"{scratch}/out") if f.startswith("part-"))
     assert b"".join(open(f"{scratch}/out/{p}", "rb").read() for p in parts) == b"x\t2\ny\t1\n"
+
+
+def test_cli_ingest_and_stream(spark, scratch):
+    import datetime as dt
+
+    from linetally import cli
+    from linetally.sources.tables import SCHEMAS
+    from linetally.streaming import jobs as sj
+
+    write(f"{scratch}/land/a.txt", b"p q\np\n")
+    assert cli.main(["ingest", f"{scratch}/land", f"{scratch}/t", "--checkpoint", f"{scratch}/ck0"], spark=spark) == 0
+    assert sorted(r.line for r in spark.read.parquet(f"{scratch}/t").collect()) == ["p", "p q"]
+    t0 = dt.datetime(2026, 10, 1)
+    rows = [(1, "file:/a", 1, 0, "p q", t0, t0), (2, "file:/a", 2, 4, "p", t0, t0)]
+    spark.createDataFrame(rows, SCHEMAS["text_lines"]).write.parquet(f"{scratch}/lines/s0")
+    args = ["stream", "wordcount", f"{scratch}/lines/*", f"{scratch}/wc", f"{scratch}/ck1"]
+    assert cli.main(args, spark=spark) == 0
+    assert {r.word: r.cnt for r in sj.read_running_counts(spark, f"{scratch}/wc").collect()} == {"p": 2, "q": 1}
+    assert cli.main(["stream", "topn", f"{scratch}/lines/*", f"{scratch}/top", f"{scratch}/ck2"], spark=spark) == 1
