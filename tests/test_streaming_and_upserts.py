@@ -43,14 +43,17 @@ def test_word_count_stream_survives_restarts_and_redeliveries(spark, scratch):
 
 def test_ingest_and_distinct_lines_streams(spark, scratch):
     landing = f"{scratch}/in"
-    rows = text_rows([(1, "x"), (2, "y"), (3, "x"), (4, None)], 0)
+    rows = text_rows([(1, "x"), (2, "y"), (3, "x"), (4, None), (5, "x ")], 0)
     for k, part in enumerate((rows[:2], rows[2:] + rows[:1])):
         land(spark, landing, f"s{k}", part)
         sj.run_to_completion(sj.start_ingest(spark, f"{landing}/*", TEXT_SCHEMA, f"{scratch}/t", f"{scratch}/ck1"))
         sj.run_to_completion(sj.start_distinct_lines(spark, f"{landing}/*", TEXT_SCHEMA, f"{scratch}/d",
                                                      f"{scratch}/ck2"))
-    assert sorted(r.line_id for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2, 3, 4]
-    assert sorted(r.line for r in spark.read.parquet(f"{scratch}/d").collect()) == ["x", "y"]
+        sj.run_to_completion(sj.start_distinct_lines(spark, f"{landing}/*", TEXT_SCHEMA, f"{scratch}/f",
+                                                     f"{scratch}/ck3", fingerprint=True))
+    assert sorted(r.line_id for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r.line for r in spark.read.parquet(f"{scratch}/d").collect()) == ["x", "x ", "y"]
+    assert sorted(r.line for r in spark.read.parquet(f"{scratch}/f").collect()) == ["x", "x ", "y"]
 
 
 NUM_SCHEMA = StructType([
