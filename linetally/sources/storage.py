@@ -62,8 +62,12 @@ def shared_root(spark: SparkSession) -> str:
     the checkpoint directory.  On a cluster an unset folder is an error.
     """
     sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if base:
+        # Named in the session only: register it so that checkpoint() uses it too.
+        sc.setCheckpointDir(base)
         return base
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
