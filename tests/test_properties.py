@@ -67,3 +67,34 @@ def test_last_tab_split_matches_rpartition(spark, lines):
         head, sep, tail = s.rpartition("\t")
         expected[i] = (True, head, tail) if sep else (False, None, None)
     assert got == expected
+
+
+GROUPED = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-20, 20) | st.none()), max_size=80)
+
+
+@settings(max_examples=10, deadline=None)
+@given(GROUPED, st.integers(1, 6))
+def test_top_n_per_group_matches_brute_force(spark, rows, parts):
+    from linetally.operators import top_n_distinct_per_group
+
+    df = spark.createDataFrame(rows, "g string, n int").repartition(parts)
+    got = sorted(tuple(r) for r in top_n_distinct_per_group(df, ["g"], "n", 3).collect())
+    expected = []
+    for g in sorted({g for g, n in rows if n is not None}):
+        top = sorted({n for h, n in rows if h == g and n is not None}, reverse=True)[:3]
+        expected += [(g, i + 1, n) for i, n in enumerate(top)]
+    assert got == sorted(expected)
+
+
+WORDS = st.lists(st.text(alphabet="aAz0 é～\U0001f600\t", max_size=4), unique=True, max_size=60)
+
+
+@settings(max_examples=8, deadline=None)
+@given(WORDS, st.integers(1, 5))
+def test_sorted_positions_match_brute_force(spark, words, parts):
+    from linetally.operators import with_sorted_position
+
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(parts)
+    got = {r.word: r.pos for r in with_sorted_position(df, "word").collect()}
+    ordered = sorted(words, key=lambda w: w.encode("utf-8"))
+    assert got == {w: i + 1 for i, w in enumerate(ordered)}
