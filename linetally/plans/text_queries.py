@@ -176,6 +176,28 @@ def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     return heavy_hitters(words, "word", share=share)
 
 
+# Lines that land more than this long after their modification time are late.
+LATE_AFTER_SECONDS = 86_400
+
+
+def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, n_lines, n_late, max_lag_seconds)``: how late each file's lines landed.
+
+    A line's lag is ``ingested_at`` minus ``modified_at``.  ``n_late`` counts
+    lines that landed more than a day late, and ``max_lag_seconds`` is the
+    largest lag (0 when no line landed after its modification time).  This
+    tells how much lateness an event-time window on ``modified_at`` must
+    allow before it closes.
+    """
+    recs = text_records(spark, data_dir, "path", "modified_at", "ingested_at")
+    lag = F.greatest((F.unix_micros("ingested_at") - F.unix_micros("modified_at")) / F.lit(1_000_000), F.lit(0))
+    return recs.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(lag > LATE_AFTER_SECONDS).alias("n_late"),
+        F.floor(F.max(lag)).cast("bigint").alias("max_lag_seconds"),
+    )
+
+
 def split_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(path, split_start, n_lines)``: lines starting in each 128 MiB split of each file."""
     return split_profile_of_lines(text_records(spark, data_dir, "path", "byte_offset"))
@@ -286,3 +308,9 @@ WORD_COUNT_LINES_SQL = f"WITH {TEXT_TOKENS_CTE} SELECT word || chr(9) || CAST(cn
 
 LINES_BY_INGEST_DAY_SQL = f"""WITH {TEXT_TOKENS_CTE}
 SELECT strftime(timezone('UTC', ingested_at), '%Y-%m-%d') AS day, line FROM recs WHERE line IS NOT NULL"""
+
+ARRIVAL_LAG_SQL = """WITH recs AS (SELECT DISTINCT ON (line_id) path, modified_at, ingested_at FROM text_lines),
+lags AS (SELECT path, greatest((epoch_us(ingested_at) - epoch_us(modified_at)) / 1000000.0, 0) AS lag FROM recs)
+SELECT path, count(*) AS n_lines, count(*) FILTER (WHERE lag > 86400) AS n_late,
+       CAST(floor(max(lag)) AS BIGINT) AS max_lag_seconds
+FROM lags GROUP BY path"""
