@@ -1,8 +1,10 @@
 """Grouping operators: counting, summing, deduplicating and set union.
 
-Every one is a single ``groupBy``/``distinct``, so Spark plans a partial
-aggregate before the shuffle: hot keys (a word that is a third of all tokens)
-are collapsed inside each map task and never pile up in one reducer.
+Each groups with ``groupBy``/``distinct``, so Spark plans a partial aggregate
+before every shuffle: hot keys (a word that is a third of all tokens) are
+collapsed inside each map task and never pile up in one reducer.  The module
+also holds the size checks that choose between plans (``estimated_bytes``,
+``spread_small``, and the large-input path of ``once_per``).
 """
 
 from __future__ import annotations
