@@ -30,21 +30,31 @@ def with_sorted_position(df: DataFrame, key: str, pos: str = "pos") -> DataFrame
     """Add ``pos``, the 1-based position of each row when sorted by ``key``.
 
     A global ``row_number()`` window would put every row into one task.  Here
-    the rows are range-partitioned by ``key``; each range is numbered on its
-    own, and a per-range offset (one row per range, so its size is bounded by
-    the partition count) is added.  ``key`` must be unique and non-NULL.
-
-    The range-partitioned rows are checkpointed to the shared checkpoint
-    folder first (an eager job), so the numbering and the range sizes are
-    computed from the very same range assignment even if a task is retried.
+    the rows are range-partitioned by ``key`` and sorted within each range.
+    ``monotonically_increasing_id`` then holds the range in its upper bits and
+    the row's index inside its range in its lower 33 bits, which in a sorted
+    range is its local position, with no further shuffle.  A per-range offset
+    (one row per range, so its size is bounded by the partition count) is
+    broadcast and added.  ``key`` must be unique and non-NULL.
+
+    The numbered ranges are checkpointed to the shared checkpoint folder first
+    (an eager job), so the positions and the range sizes come from the very
+    same rows even if a task is retried.
     """
     shared_root(df.sparkSession)
-    ranged = df.repartitionByRange(key).withColumn("_range", F.spark_partition_id()).checkpoint()
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(key)))
-    joined = local.join(F.broadcast(offsets), "_range")
+    ranged = (
+        df.repartitionByRange(key)
+        .sortWithinPartitions(key)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    numbered = ranged.select(
+        *df.columns,
+        F.shiftright(F.col("_id"), 33).alias("_range"),
+        (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local"),
+    )
+    sizes = numbered.groupBy("_range").agg(F.max("_local").alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = numbered.join(F.broadcast(offsets), "_range")
     return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(pos))
