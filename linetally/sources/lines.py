@@ -35,27 +35,43 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool
     )
 
 
-def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+# Most input splits whose offsets may be broadcast when numbering lines.
+MAX_BROADCAST_SPLITS = 2_000_000
+
+
+def read_numbered_lines(
+    spark: SparkSession, paths: str | Sequence[str], max_broadcast_splits: int = MAX_BROADCAST_SPLITS
+) -> DataFrame:
     """``(path, line_no, line)``: ``read_lines`` plus each line's 1-based number within its file.
 
-    A large file is read as several splits in parallel.  Lines are numbered
-    inside each split (a group no larger than one split), and each split's
-    offset is the number of lines in the file's earlier splits, taken from a
-    table with one row per split.  No task ever holds a whole file.
+    A large file is read as several splits in parallel.  Inside a scan task
+    the lines of one split are read in file order and take consecutive
+    ``monotonically_increasing_id`` values, so a line's number is its id
+    minus the first id of its split, plus the number of lines in the file's
+    earlier splits.  Those come from a table with one row per split, joined
+    back; no line is shuffled.  The table has at most one row per input file
+    plus one per scan partition, both known before the job runs; it is
+    broadcast when that bound is at most ``max_broadcast_splits``, and joined
+    by a shuffle otherwise.
     """
     df = spark.read.option("recursiveFileLookup", "true").text(_as_list(paths))
     raw = df.select(
         decode_file_uri(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_seq"),
+        F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
-    local = raw.withColumn("_local", F.row_number().over(Window.partitionBy("path", "_split").orderBy("_seq")))
-    sizes = raw.groupBy("path", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    splits = raw.groupBy("path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("path", "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = local.join(offsets, ["path", "_split"])
-    return numbered.select("path", (F.col("_offset") + F.col("_local")).cast("bigint").alias("line_no"), "line")
+    offsets = splits.select(
+        "path", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    bound = len(df.inputFiles()) + df.rdd.getNumPartitions()
+    if bound <= max_broadcast_splits:
+        offsets = F.broadcast(offsets)
+    numbered = raw.join(offsets, ["path", "_split"])
+    line_no = F.col("_offset") + (F.col("_id") - F.col("_first")) + 1
+    return numbered.select("path", line_no.cast("bigint").alias("line_no"), "line")
 
 
 def read_lf_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

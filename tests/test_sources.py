@@ -239,3 +239,21 @@ def test_cli_ingest_and_stream(spark, scratch):
     assert cli.main(args, spark=spark) == 0
     assert {r.word: r.cnt for r in sj.read_running_counts(spark, f"{scratch}/wc").collect()} == {"p": 2, "q": 1}
     assert cli.main(["stream", "topn", f"{scratch}/lines/*", f"{scratch}/top", f"{scratch}/ck2"], spark=spark) == 1
+
+
+def test_line_numbers_across_splits_and_packed_files(spark, scratch):
+    write(f"{scratch}/m/big.txt", b"".join(b"%09d\n" % i for i in range(300)))
+    for k in range(5):
+        write(f"{scratch}/m/small{k}.txt", b"".join(b"s%d-%d\n" % (k, i) for i in range(k + 1)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        for limit in (10, 0):
+            rows = read_numbered_lines(spark, f"{scratch}/m", max_broadcast_splits=limit).collect()
+            got = {(r.path.rsplit("/", 1)[-1], r.line_no): r.line for r in rows}
+            expected = {("big.txt", i + 1): "%09d" % i for i in range(300)}
+            for k in range(5):
+                expected.update({(f"small{k}.txt", i + 1): f"s{k}-{i}" for i in range(k + 1)})
+            assert got == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
