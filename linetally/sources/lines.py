@@ -117,6 +117,7 @@ def ingest_text(
     dst: str,
     mode: str = "errorifexists",
     checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Load the text files under ``src`` into a Parquet table at ``dst`` as ``(path, line)``.
 
@@ -128,7 +129,8 @@ def ingest_text(
     ``_spark_metadata`` log.  A run that stops half-way is finished by the
     next one without losing or repeating a file's lines, and files landing
     later are added by later runs.  ``src`` must then be a single root (a
-    glob is allowed).
+    glob is allowed); ``max_files_per_trigger`` cuts a large backlog into
+    several committed batches.
 
     Without ``checkpoint`` the whole of ``src`` is loaded in one batch job
     through Spark's commit protocol into a new table; an existing ``dst`` is
@@ -141,7 +143,10 @@ def ingest_text(
         return spark.read.parquet(dst)
     if not isinstance(src, str):
         raise ValueError("an incremental ingest reads one root path")
-    stream = spark.readStream.format("text").option("recursiveFileLookup", "true").load(src)
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.load(src)
     rows = stream.select(decode_file_uri(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
     query = (
         rows.writeStream.format("parquet")

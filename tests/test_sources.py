@@ -94,7 +94,7 @@ def test_incremental_ingest_adds_new_files_once(spark, scratch):
     assert sorted(r.line for r in ingest_text(spark, f"{scratch}/tree", table, checkpoint=ck).collect()) == [
         "a", "b", "b", "c", "z"]
     write(f"{scratch}/tree/later/d.txt.gz", gzip.compress(b"d\n\n"))
-    ingest_text(spark, f"{scratch}/tree", table, checkpoint=ck)
+    ingest_text(spark, f"{scratch}/tree", table, checkpoint=ck, max_files_per_trigger=1)
     again = ingest_text(spark, f"{scratch}/tree", table, checkpoint=ck)
     assert sorted(r.line for r in again.collect()) == ["", "a", "b", "b", "c", "d", "z"]
     assert {r.path.rsplit("/", 1)[-1] for r in again.collect()} == {"a.txt", "b.txt", "c.txt", "d.txt.gz"}
