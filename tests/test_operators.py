@@ -202,3 +202,30 @@ def test_dedupe_bounds_come_from_session_settings(spark, data_root):
     finally:
         spark.conf.unset("linetally.largeInputBytes")
     assert "BroadcastHashJoin" in plan
+
+
+PATHS = [
+    # (uri, hidden, directory, name)
+    ("hdfs://nn:8020/a/b.txt", False, "hdfs://nn:8020/a", "b.txt"),
+    ("hdfs://nn:8020/a/_SUCCESS", True, "hdfs://nn:8020/a", "_SUCCESS"),
+    ("hdfs://nn:8020/_temporary/0/x", True, "hdfs://nn:8020/_temporary/0", "x"),
+    ("file:/srv/.staging/x.txt", True, "file:/srv/.staging", "x.txt"),
+    ("file:/srv/a_b/x_.txt", False, "file:/srv/a_b", "x_.txt"),
+    ("s3a://bucket/k=v/.part.crc", True, "s3a://bucket/k=v", ".part.crc"),
+    ("s3a://_bucket/a", False, "s3a://_bucket", "a"),
+]
+
+
+def test_path_helpers(spark):
+    from linetally.functions import base_name, is_hidden, parent_directory
+
+    df = spark.createDataFrame([(p,) for p, *_ in PATHS], "p string")
+    got = [tuple(r) for r in df.select("p", is_hidden("p"), parent_directory("p"), base_name("p")).collect()]
+    assert got == PATHS
+
+
+def test_decode_file_uri_keeps_plus(spark):
+    from linetally.functions import decode_file_uri
+
+    df = spark.createDataFrame([("file:/a%20b/c+d%25e.txt",)], "p string")
+    assert df.select(decode_file_uri("p")).first()[0] == "file:/a b/c+d%e.txt"
