@@ -229,3 +229,36 @@ def test_decode_file_uri_keeps_plus(spark):
 
     df = spark.createDataFrame([("file:/a%20b/c+d%25e.txt",)], "p string")
     assert df.select(decode_file_uri("p")).first()[0] == "file:/a b/c+d%e.txt"
+
+
+def test_listing_analyses_on_hand_built_snapshots(spark):
+    import datetime as dt
+
+    from linetally.sources import directory_usage, inventory_of_snapshot, latest_snapshot, small_files
+    from linetally.operators import top_rows
+
+    old, new = dt.datetime(2026, 12, 1), dt.datetime(2026, 12, 2)
+    rows = [
+        (1, "hdfs://h/d/a", "a", 10, 100, old, old),     # only in the old snapshot
+        (2, "hdfs://h/d/b", "b", 5, 100, new, new),
+        (3, "hdfs://h/d/b", "b", 50, 100, new, new),     # same path again: the larger file_id wins
+        (4, "hdfs://h/d/_SUCCESS", "_SUCCESS", 0, 100, new, new),
+        (5, "hdfs://h/d/.x.crc", ".x.crc", 8, 100, new, new),
+        (6, "file:/l/c", "c", 50, None, new, new),       # no block size: never small
+        (7, "hdfs://h/e/f", "f", 500, 100, new, new),
+    ]
+    schema = "file_id long, path string, name string, length long, block_size long, modified_at timestamp, listed_at timestamp"
+    listing = spark.createDataFrame(rows, schema)
+    snap = {r.path: r.file_id for r in latest_snapshot(listing).collect()}
+    assert snap == {"hdfs://h/d/b": 3, "hdfs://h/d/_SUCCESS": 4, "hdfs://h/d/.x.crc": 5, "file:/l/c": 6,
+                    "hdfs://h/e/f": 7}
+    inv = sorted((r.path, r.length) for r in inventory_of_snapshot(listing).collect())
+    assert inv == [("file:/l/c", 50), ("hdfs://h/d/b", 50), ("hdfs://h/e/f", 500)]
+    usage = {r.directory: (r.n_files, r.total_bytes) for r in directory_usage(listing).collect()}
+    assert usage == {"hdfs://h/d": (3, 58), "file:/l": (1, 50), "hdfs://h/e": (1, 500)}
+    small = {r.directory: (r.n_small, r.small_bytes) for r in small_files(listing).collect()}
+    assert small == {"hdfs://h/d": (2, 58)}
+    visible = latest_snapshot(listing).filter("path NOT LIKE '%/\\_%' AND path NOT LIKE '%/.%'")
+    top = [tuple(r) for r in top_rows(visible.select("path", "length"), [F.desc("length"), F.asc("path")], 2)
+           .select("rank", "path", "length").collect()]
+    assert top == [(1, "hdfs://h/e/f", 500), (2, "file:/l/c", 50)]
