@@ -93,29 +93,25 @@ def word_file_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, NULL lines, tokens, empty tokens, distinct words and longest line (code points).
 
-    One pass over the deduplicated lines: each line yields one line record
-    (word NULL) followed by one record per token.  Counting per (file, word)
-    and then per file gives every figure, the distinct words included,
-    without a second read of the lines.
+    One pass over the deduplicated lines: each line becomes its tokens (at
+    least one row, with a NULL word for a NULL or all-space line), and the
+    line's own figures ride on its first row.  Counting per (file, word) and
+    then per file gives every figure, the distinct words included, without a
+    second read of the lines.
     """
     recs = text_records(spark, data_dir, "path", "line")
-    line_rec = F.struct(
-        F.lit(None).cast("string").alias("word"),
-        F.lit(1).alias("is_line"),
-        F.col("line").isNull().cast("int").alias("is_null"),
-        F.length("line").alias("chars"),
+    rows = recs.select(
+        "path",
+        F.col("line").isNull().cast("int").alias("_null"),
+        F.length("line").alias("_chars"),
+        F.posexplode_outer(tokens(F.col("line"))).alias("_pos", "word"),
     )
-    token_recs = F.transform(
-        F.coalesce(tokens(F.col("line")), F.array().cast("array<string>")),
-        lambda w: F.struct(w.alias("word"), F.lit(0).alias("is_line"), F.lit(0).alias("is_null"),
-                           F.lit(None).cast("int").alias("chars")),
-    )
-    items = recs.select("path", F.explode(F.concat(F.array(line_rec), token_recs)).alias("r")).select("path", "r.*")
-    per_word = items.groupBy("path", "word").agg(
-        F.sum("is_line").alias("lines"),
-        F.sum("is_null").alias("nulls"),
-        F.max("chars").alias("chars"),
-        F.sum(1 - F.col("is_line")).alias("toks"),
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    per_word = rows.groupBy("path", "word").agg(
+        F.count_if(first).alias("lines"),
+        F.sum(F.when(first, F.col("_null")).otherwise(0)).alias("nulls"),
+        F.max(F.when(first, F.col("_chars"))).alias("chars"),
+        F.count("word").alias("toks"),
     )
     return per_word.groupBy("path").agg(
         F.sum("lines").cast("bigint").alias("n_lines"),
