@@ -82,3 +82,20 @@ def test_tokens_do_not_depend_on_partitioning(spark, data_root):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
         assert got == expected
     assert sum(c for _, c in expected) == text_queries.tokenize_lines(spark, os.path.join(data_root, "odd")).count()
+
+
+def test_line_numbering_does_not_shuffle_lines(spark, tmp_path):
+    from linetally.sources import read_numbered_lines
+
+    (tmp_path / "a.txt").write_bytes(b"x\ny\n")
+    plan = read_numbered_lines(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+    # Lines meet the small per-split table in a broadcast join; no window numbers them.
+    assert "BroadcastHashJoin" in plan and "Window [row_number()" not in plan
+
+
+def test_sorted_positions_read_the_checkpoint_without_a_window(spark):
+    from linetally.operators import with_sorted_position
+
+    df = spark.createDataFrame([(w,) for w in "dbca"], "word string")
+    plan = with_sorted_position(df, "word")._jdf.queryExecution().sparkPlan().toString()
+    assert "row_number" not in plan and "BroadcastHashJoin" in plan
