@@ -39,6 +39,12 @@ def test_word_count_stream_survives_restarts_and_redeliveries(spark, scratch):
     sj.run_to_completion(sj.start_word_count(spark, f"{landing}/*", TEXT_SCHEMA, table, ck))
     got = {r.word: r.cnt for r in sj.read_running_counts(spark, table).collect()}
     assert got == {"a": 1, "b": 2, "": 2, "c": 2}
+    sj.snapshot_running(spark, table, f"{scratch}/snap")
+    land(spark, landing, "s3", text_rows([(8, "a z")], 4000))
+    sj.run_to_completion(sj.start_word_count(spark, f"{landing}/*", TEXT_SCHEMA, table, ck))
+    from_snapshot = {r.word: r.cnt for r in sj.read_running_counts(spark, table, snapshot=f"{scratch}/snap").collect()}
+    assert from_snapshot == {r.word: r.cnt for r in sj.read_running_counts(spark, table).collect()}
+    assert from_snapshot == {"a": 2, "b": 2, "": 2, "c": 2, "z": 1}
 
 
 def test_ingest_and_distinct_lines_streams(spark, scratch):
