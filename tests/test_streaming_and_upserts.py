@@ -154,3 +154,13 @@ def test_windowed_counts_close_windows_and_drop_late_lines(spark, scratch):
     got = sorted((r.window_start, r.word, r.cnt) for r in spark.read.parquet(table).collect())
     h0, h1, h9 = T0, T0 + hour, T0 + 9 * hour
     assert got == [(h0, "a", 2), (h0, "b", 1), (h1, "a", 1), (h1, "c", 1), (h9, "x", 1)]
+
+
+def test_word_count_stream_with_map_side_dedupe(spark, scratch):
+    landing, table, ck = f"{scratch}/in", f"{scratch}/counts", f"{scratch}/ck"
+    # One id delivered many times in the same batch, plus an ordinary line.
+    rows = text_rows([(1, "hot word")], 0) * 50 + text_rows([(2, "cold")], 1)
+    land(spark, landing, "s0", rows)
+    sj.run_to_completion(sj.start_word_count(spark, f"{landing}/*", TEXT_SCHEMA, table, ck, pre_dedupe=True))
+    got = {r.word: r.cnt for r in sj.read_running_counts(spark, table).collect()}
+    assert got == {"hot": 1, "word": 1, "cold": 1}
