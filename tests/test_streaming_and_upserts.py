@@ -164,3 +164,15 @@ def test_word_count_stream_with_map_side_dedupe(spark, scratch):
     sj.run_to_completion(sj.start_word_count(spark, f"{landing}/*", TEXT_SCHEMA, table, ck, pre_dedupe=True))
     got = {r.word: r.cnt for r in sj.read_running_counts(spark, table).collect()}
     assert got == {"hot": 1, "word": 1, "cold": 1}
+
+
+def test_change_log_readers_ignore_replayed_batches(spark):
+    # A replayed batch 2 appears twice in each log.
+    counts = spark.createDataFrame(
+        [("a", 1, 0), ("b", 1, 0), ("a", 3, 2), ("a", 3, 2), ("c", 2, 1)], "word string, cnt long, batch_id long"
+    )
+    assert {r.word: r.cnt for r in sj.latest_per_key(counts, "word").collect()} == {"a": 3, "b": 1, "c": 2}
+    tops = spark.createDataFrame(
+        [(1, 5, 0), (1, 9, 2), (2, 5, 2), (1, 9, 2), (2, 5, 2)], "rank int, n int, batch_id long"
+    )
+    assert sorted(tuple(r) for r in sj.latest_batch(tops).collect()) == [(1, 9), (2, 5)]
