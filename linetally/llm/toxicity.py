@@ -23,24 +23,25 @@ from linetally.sources.storage import shared_work_dir
 # Most labelled examples that are learned from; beyond it, those with the
 # smallest hash of their id are taken.
 MAX_EXAMPLES = 20_000
-# Most terms that vectors are built from, and how clearly a term must tell
-# toxic examples from others (chi-squared with one degree of freedom).
+# Most terms that vectors are built from.  A term must tell toxic examples from
+# others: by chi-squared (one degree of freedom), and by how many of the
+# examples that have it are toxic.
 MAX_TERMS = 4_000
 LEAST_EVIDENCE = 15.0
+LEAST_EXAMPLES = 3
+LEAST_TOXIC_SHARE = 0.9
 # Examples asked for each text, and the weight of the overall share in the vote.
 NEIGHBOURS = 15
-PRIOR_WEIGHT = 1.0
+PRIOR_WEIGHT = 3.0
 BLOCK = 64
-STEM_LETTERS = 4
 
 SCORED = "score DOUBLE, evidence ARRAY<STRUCT<example: BIGINT, similarity: DOUBLE>>"
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def terms(text: str) -> list[str]:
-    """The words of a text in lower case, and the beginnings of the longer ones (marked by ``^``)."""
-    words = _WORD.findall(text.lower())
-    return words + ["^" + w[:STEM_LETTERS] for w in words if len(w) > STEM_LETTERS]
+    """The words of a text in lower case."""
+    return _WORD.findall(text.lower())
 
 
 @dataclass
@@ -118,12 +119,12 @@ def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
     found = labelled.select("id", "label", F.explode("terms").alias("t")).select("id", "label", "t.term", "t.n")
     totals = labelled.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
     n, toxic = totals.n, totals.toxic
-    # Chi-squared of "has the term" against "is toxic", for terms that toxic examples have more often.
+    # Chi-squared of "has the term" against "is toxic".
     a, df = F.col("toxic"), F.col("df")
     evidence = n * F.pow(a * (n - toxic) - (df - a) * toxic, F.lit(2)) / (df * (n - df) * F.lit(float(max(1, toxic * (n - toxic)))))
     chosen = (
         found.groupBy("term").agg(F.count("*").alias("df"), F.sum("label").alias("toxic"))
-        .filter((df < n) & (df > 1) & (a * n > df * toxic)).withColumn("evidence", evidence).filter(F.col("evidence") >= LEAST_EVIDENCE)
+        .filter((df < n) & (df >= LEAST_EXAMPLES) & (a >= LEAST_TOXIC_SHARE * df)).withColumn("evidence", evidence).filter(F.col("evidence") >= LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).select("term", "df").collect()
     )
     vocabulary = {row.term: i for i, row in enumerate(chosen)}
