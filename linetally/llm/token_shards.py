@@ -3,9 +3,10 @@
 A store is a folder.  Each shard holds a range of documents in ascending key
 order, in two files:
 
-* ``<shard>.bin``: the ids of its documents, one after another, as
-  little-endian unsigned 32-bit integers and nothing else;
-* ``<shard>.npz``: where each document starts, the document keys in order, and
+* ``<shard>.bin``: the ids of its documents, one after another, and nothing
+  else.  They are little-endian unsigned integers, of 16 bits if the tokenizer
+  has no id that needs more, else of 32;
+* ``<shard>.npz``: the width of an id, where each document starts, the document keys in order, and
   a minimal perfect hash from key to document (``linetally.llm.perfect_hash``).
 
 ``manifest`` below the folder lists the shards that count.  Spark commits it
@@ -32,8 +33,8 @@ from linetally.llm.word_coder import WordCoder, load_tokenizer
 
 MANIFEST = "shard BIGINT, name STRING, n_docs BIGINT, n_tokens BIGINT"
 DOCUMENTS = "doc_id BIGINT, start BIGINT, payload BINARY"
-# Payload bytes read, and handed to Spark, at a time.
-READ_BYTES = 8 << 20
+# Ids read, and handed to Spark, at a time.
+READ_IDS = 2 << 20
 
 
 @lru_cache(maxsize=1)
@@ -52,6 +53,7 @@ def write_token_shards(documents: DataFrame, folder: str, tokenizer_path: str, e
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, keys, sizes, out = uuid.uuid4().hex, [], [], None
         coder = _coder(tokenizer_path)
+        width = 2 if max(end_id, *coder.tokenizer.get_vocab(with_added_tokens=True).values()) < 1 << 16 else 4
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -60,28 +62,28 @@ def write_token_shards(documents: DataFrame, folder: str, tokenizer_path: str, e
             for _, block in text_blocks(batch.column(1)):
                 ids, offsets = coder.encode(block)
                 # Each document's end id goes in before the next document's first id.
-                out.write(np.insert(ids, offsets[1:], end_id).astype("<u4").tobytes())
+                out.write(np.insert(ids, offsets[1:], end_id).astype(f"<u{width}").tobytes())
                 sizes.append(np.diff(offsets) + 1)
         if out is None:
             return
         out.close()
         doc_ids = pa.chunked_array(keys)
         starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-        _write_index(f"{folder}/{name}.npz", doc_ids.fill_null(0).to_numpy(), doc_ids.null_count, starts)
+        _write_index(f"{folder}/{name}.npz", doc_ids.fill_null(0).to_numpy(), doc_ids.null_count, starts, width)
         yield pa.RecordBatch.from_pydict({"shard": [TaskContext.get().partitionId()], "name": [name], "n_docs": [len(doc_ids)], "n_tokens": [int(starts[-1])]})
 
     ordered = documents.select(F.col(doc_id).cast("long"), F.col(text)).repartitionByRange(doc_id).sortWithinPartitions(doc_id, text)
     ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
-def _write_index(uri: str, keys: np.ndarray, n_without_key: int, starts: np.ndarray) -> None:
+def _write_index(uri: str, keys: np.ndarray, n_without_key: int, starts: np.ndarray, width: int) -> None:
     distinct, first, copies = np.unique(keys[n_without_key:], return_index=True, return_counts=True)
     index = perfect_hash.build(distinct)
     place = perfect_hash.number(index, distinct)
     documents, counts = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
     documents[place], counts[place] = first + n_without_key, copies
     content = io.BytesIO()
-    np.savez(content, keys=keys, n_without_key=n_without_key, starts=starts, documents=documents, counts=counts, **index)
+    np.savez(content, width=width, keys=keys, n_without_key=n_without_key, starts=starts, documents=documents, counts=counts, **index)
     with open_for_writing(uri) as out:
         out.write(content.getbuffer())
 
@@ -93,6 +95,7 @@ class TokenShard:
         with open_for_reading(f"{folder}/{name}.npz") as source, np.load(io.BytesIO(source.read())) as arrays:
             self.index = dict(arrays)
         self.payload = open_for_reading(f"{folder}/{name}.bin")
+        self.width = int(self.index["width"])
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each key, its first document in the shard and how many have it (-1 and 0: none)."""
@@ -101,19 +104,21 @@ class TokenShard:
         number = perfect_hash.number(self.index, keys)
         return np.where(number < 0, -1, self.index["documents"][number]), np.where(number < 0, 0, self.index["counts"][number])
 
-    def read(self, start: int, end: int) -> bytes:
-        """The payload from the ``start``-th id up to the ``end``-th."""
-        return self.payload.read_at(4 * int(end - start), 4 * int(start))
+    def read(self, start: int, end: int) -> np.ndarray:
+        """The ids from the ``start``-th up to the ``end``-th, as 32-bit integers."""
+        return np.frombuffer(self.payload.read_at(self.width * int(end - start), self.width * int(start)), f"<u{self.width}").astype("<u4")
 
     def __getitem__(self, key: int) -> np.ndarray:
         first = int(self.find(np.array([key], np.int64))[0][0])
         if first < 0:
             raise KeyError(key)
-        return np.frombuffer(self.read(*self.index["starts"][first:first + 2]), "<u4")
+        return self.read(*self.index["starts"][first:first + 2])
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of the store: its key, how many ids precede it, and its raw ids.
+    """Every document of the store: its key, how many ids precede it, and its ids.
+
+    ``payload`` holds the ids as little-endian unsigned 32-bit integers.
 
     Documents are looked up by key through each shard's index.
     """
@@ -131,7 +136,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
                 order = np.concatenate([np.arange(free), np.repeat(first - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())])
                 low = 0
                 while low < len(order):
-                    high = max(low + 1, int(np.searchsorted(starts, starts[low] + READ_BYTES // 4, "right")) - 1)
+                    high = max(low + 1, int(np.searchsorted(starts, starts[low] + READ_IDS, "right")) - 1)
                     at = order[low:high]
                     origin = starts[at[0]]
                     data = shard.read(origin, starts[at[-1] + 1])
