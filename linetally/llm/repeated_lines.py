@@ -121,13 +121,17 @@ def drop_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
                     "line": pa.array([data[a:b].lower() for a, b in zip(starts[maybe].tolist(), ends[maybe].tolist())], pa.binary()),
                 })
 
-    found = f"{shared_work_dir(spark, 'repeated-lines')}/suspects"
+    folder = shared_work_dir(spark, "repeated-lines")
     (documents.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long"), text)
-     .mapInArrow(suspects, "doc BIGINT, hash BIGINT, line BINARY").write.parquet(found))
-    lines = spark.read.schema("doc BIGINT, hash BIGINT, line BINARY").parquet(found)
-    repeats = lines.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
+     .mapInArrow(suspects, "doc BIGINT, hash BIGINT, line BINARY").write.parquet(f"{folder}/suspects"))
+    lines = spark.read.schema("doc BIGINT, hash BIGINT, line BINARY").parquet(f"{folder}/suspects")
+    # Read from a table, the join meets all copies of a common line unsorted and
+    # can split them between tasks.
+    (lines.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
+     .select("line", "first").write.parquet(f"{folder}/repeats"))
+    repeats = spark.read.schema("line BINARY, first BIGINT").parquet(f"{folder}/repeats")
     dropped = (
-        lines.join(repeats.select("line", "first"), "line").filter("doc > first")
+        lines.join(repeats, "line").filter("doc > first")
         .groupBy("doc").agg(F.collect_set("hash").alias("_dropped")).withColumnRenamed("doc", "_doc")
     )
 
