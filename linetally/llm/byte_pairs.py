@@ -7,12 +7,14 @@ are merged by the tokenizer itself, so the ids are exactly the tokenizer's.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from linetally.llm import lexicon
 from linetally.llm.files import save_arrays
@@ -22,7 +24,6 @@ from linetally.sources.storage import shared_work_dir
 
 # Most words in the transducer; it bounds what the driver compiles.
 LEXICON_WORDS = 60_000
-CODED = "token_ids ARRAY<INT>, decoded STRING"
 
 
 def build_lexicon(documents: DataFrame, tokenizer_path: str, text: str = "text", words: int = LEXICON_WORDS) -> str:
@@ -76,21 +77,25 @@ def _decoder(tokenizer_path: str) -> Decoder:
     return Decoder(load_tokenizer(tokenizer_path))
 
 
-def encode_and_decode(text: str | Column, tokenizer_path: str, lexicon_uri: str | None = None) -> Column:
-    """A struct (``CODED``) with the ids of each whole text and the text that they decode to.
+def encode_and_decode(documents: DataFrame, tokenizer_path: str, lexicon_uri: str | None = None, text: str = "text", keep_text: bool = True) -> DataFrame:
+    """``documents`` with the ``token_ids`` of each whole text and the text that they are ``decoded`` to.
 
     Special tokens are not added.  NULL and empty texts have no ids and decode
-    to an empty text.
+    to an empty text.  Columns of these two names are replaced; the text itself
+    goes unless ``keep_text``.
     """
+    documents = documents.drop(*(c for c in ("token_ids", "decoded") if c != text))
+    others = [c for c in documents.columns if c != text or keep_text]
 
-    @F.arrow_udf(CODED)
-    def coded(column: pa.Array) -> pa.Array:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, decoder = _coder(tokenizer_path, lexicon_uri), _decoder(tokenizer_path)
-        ids, texts = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
-        for _, block in text_blocks(column):
-            values, offsets = coder.encode(block)
-            ids.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.astype(np.int32))))
-            texts.append(decoder.decode(values, offsets))
-        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(texts)], ["token_ids", "decoded"])
-
-    return coded(text)
+        for batch in batches:
+            # Each block goes back at once, so that long texts do not pile up.
+            for row, block in text_blocks(batch.column(batch.schema.get_field_index(text))):
+                values, offsets = coder.encode(block)
+                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.astype(np.int32)))
+                rows = batch.slice(row, len(block))
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), ids, decoder.decode(values, offsets)], [*others, "token_ids", "decoded"])
+
+    schema = StructType([*(documents.schema[c] for c in others), StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    return documents.mapInArrow(coded, schema)

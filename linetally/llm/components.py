@@ -10,42 +10,34 @@ from linetally.sources.storage import shared_work_dir
 LINKS = "a BIGINT, b BIGINT"
 
 
-def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
-    """Link neighbours to the smallest node around each node: only the larger neighbours, or only the smaller."""
-    if larger_only:
-        around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    else:
-        around = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    smallest = around.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("m"))
-    moved = around.filter("b > a") if larger_only else around
-    hooked = moved.join(smallest, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-    if not larger_only:
-        hooked = hooked.unionByName(smallest.select(F.col("node").alias("a"), F.col("m").alias("b")))
-    return hooked.filter("a != b").distinct()
+def _round(links: DataFrame) -> DataFrame:
+    """Hang each node, and its other smaller neighbours, on the smallest of them; then skip one step up.
+
+    ``moved`` tells whether a link changed, so that no round is needed once no
+    link has it.
+    """
+    smaller = links.groupBy("a").agg(F.sort_array(F.collect_set("b")).alias("s"))
+    pairs = F.transform(F.array_union(F.array("a"), F.slice("s", 2, F.size("s"))), lambda node: F.struct(node.alias("a"), F.get("s", F.lit(0)).alias("b")))
+    hung = smaller.select(F.explode(pairs).alias("l"), (F.size("s") > 1).alias("merged")).select("l.a", "l.b", "merged")
+    above = hung.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("up"))
+    return hung.join(above, F.col("b") == F.col("node"), "left").select("a", F.coalesce("up", "b").alias("b"), (F.col("merged") | F.col("up").isNotNull()).alias("moved"))
 
 
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with a link to another; a component is named by its smallest node.
 
-    Links ``(a, b)`` have no direction and may repeat.  Each round hangs nodes
-    closer to the smallest node they can see, so even long chains need few
-    rounds.  Every round is written to the shared folder, which cuts the lineage.
+    Links ``(a, b)`` have no direction and may repeat.  Each round halves the
+    way from a node to the smallest one, so even long chains need few rounds.
+    Every round is written to the shared folder, which cuts the lineage.
     """
     spark = links.sparkSession
     folder = shared_work_dir(spark, "components")
-
-    def written(df: DataFrame, name: str) -> tuple[DataFrame, tuple]:
-        df.write.parquet(f"{folder}/{name}")
-        saved = spark.read.schema(LINKS).parquet(f"{folder}/{name}")
-        return saved, tuple(saved.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    current, state = written(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "0")
-    turn = 0
-    while state[0]:
+    links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).write.parquet(f"{folder}/links")
+    current, turn, moved = spark.read.schema(LINKS).parquet(f"{folder}/links"), 0, True
+    while moved:
+        _round(current).write.parquet(f"{folder}/{turn}")
+        current = spark.read.schema(f"{LINKS}, moved BOOLEAN").parquet(f"{folder}/{turn}")
+        moved = not current.filter("moved").isEmpty()
         turn += 1
-        current, after = written(_towards_smallest(_towards_smallest(current, True), False), str(turn))
-        if after == state:
-            break
-        state = after
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -9,9 +9,10 @@
 3. Within a group the full sets are compared until every two documents are
    either connected or known to have no link.
 
-A large group is compared in chunks.  What a chunk leaves unconnected is then
-tried on every other chunk, so copies cost a number of comparisons that grows
-with the group and not with its square.
+A large group is compared in chunks, each with the group's smallest document,
+which connects most copies.  What is left unconnected is then tried on every
+chunk, so copies cost a number of comparisons that grows with the group and not
+with its square.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -182,11 +183,14 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     grouped = f"{folder}/grouped"
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     members = groups.join(sizes, "component").select(F.col("node").alias("doc"), F.col("component").alias("group"), F.ceil(F.col("size") / CHUNK_DOCUMENTS).alias("chunks"))
-    numbered.join(members, "doc").dropDuplicates(["doc"]).write.parquet(grouped)
+    # Always shuffled: the members of groups grow with the documents.
+    numbered.join(members.hint("merge"), "doc").dropDuplicates(["doc"]).write.parquet(grouped)
     texts = spark.read.schema("doc BIGINT, text STRING, group BIGINT, chunks BIGINT").parquet(grouped)
 
-    chunk = F.pmod(F.xxhash64("doc"), "chunks")
-    ones = texts.select("group", chunk.alias("chunk"), "doc", "text", F.col("doc").alias("part"), F.lit(True).alias("asking"))
+    own = F.array(F.pmod(F.xxhash64("doc"), "chunks"))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+    chunks = F.when(F.col("doc") == F.col("group"), everywhere).otherwise(own)
+    ones = texts.select("group", F.explode(chunks).alias("chunk"), "doc", "text", F.col("doc").alias("part"), F.lit(True).alias("asking"))
     ones.groupBy("group", "chunk").applyInArrow(_link_group, LINKS).write.parquet(f"{folder}/links-within")
     links = spark.read.schema(LINKS).parquet(f"{folder}/links-within")
 
@@ -206,29 +210,24 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 def _links_across(texts: DataFrame, links: DataFrame, path: str) -> DataFrame:
     """Links between the chunks of large groups.
 
-    The smallest documents of a group are first tried on all its chunks, which
-    connects most copies.  Then whatever is not in the group's largest part is
-    tried on all chunks too, in blocks.
+    Whatever is not in a group's largest connected part is tried on all chunks,
+    in blocks.
     """
-    spark = texts.sparkSession
-    for turn in ("pivots", "rest"):
-        parts = components(links).withColumnRenamed("node", "doc")
-        known = texts.join(parts, "doc", "left").withColumn("part", F.coalesce("component", "doc"))
-        by_part = known.groupBy("group", "part").agg(F.count("*").alias("size"), F.min("doc").alias("smallest"))
-        if turn == "pivots":
-            asked = by_part.groupBy("group").agg(F.max(F.struct("size", "part")).alias("top")).select("group", F.col("top.part").alias("doc"))
-            asking = known.join(asked, ["group", "doc"], "left_semi").withColumn("block", F.lit(0).cast("long")).withColumn("blocks", F.lit(1).cast("long"))
-        else:
-            largest = by_part.groupBy("group").agg(F.max(F.struct("size", "part")).alias("top"), F.sum("size").alias("all"))
-            rest = largest.select("group", F.col("top.part").alias("most"), F.ceil((F.col("all") - F.col("top.size")) / CHUNK_DOCUMENTS).alias("blocks"))
-            asking = known.join(rest, "group").filter("part != most").withColumn("block", F.pmod(F.xxhash64("doc", F.lit(1)), "blocks"))
-        blocks = asking.groupBy("group").agg(F.max("blocks").alias("blocks"))
-        chunk = F.pmod(F.xxhash64("doc"), "chunks")
-        answering = known.join(blocks, "group").select("group", chunk.alias("chunk"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "doc", "text", "part", F.lit(False).alias("asking"))
-        asks = asking.select("group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), "block", "doc", "text", "part", F.lit(True).alias("asking"))
-        answering.unionByName(asks).groupBy("group", "chunk", "block").applyInArrow(_link_group, LINKS).write.parquet(f"{path}-{turn}")
-        links = links.unionByName(spark.read.schema(LINKS).parquet(f"{path}-{turn}"))
-    return links
+    known = texts.join(components(links).withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc"))
+    known.write.parquet(f"{path}-known")
+    known = texts.sparkSession.read.parquet(f"{path}-known")
+    by_part = known.groupBy("group", "part").agg(F.count("*").alias("size"))
+    largest = by_part.groupBy("group").agg(F.max(F.struct("size", "part")).alias("top"), F.sum("size").alias("all"))
+    rest = largest.select("group", F.col("top.part").alias("most"), F.ceil((F.col("all") - F.col("top.size")) / CHUNK_DOCUMENTS).alias("blocks")).filter("blocks > 0")
+    placed = known.join(rest, "group").withColumns({"chunk": F.pmod(F.xxhash64("doc"), "chunks"), "block": F.pmod(F.xxhash64("doc", F.lit(1)), "blocks")})
+
+    def upto(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    answering = placed.select("group", "chunk", upto("blocks").alias("block"), "doc", "text", "part", F.lit(False).alias("asking"))
+    asking = placed.filter("part != most").select("group", upto("chunks").alias("chunk"), "block", "doc", "text", "part", F.lit(True).alias("asking"))
+    answering.unionByName(asking).groupBy("group", "chunk", "block").applyInArrow(_link_group, LINKS).write.parquet(path)
+    return texts.sparkSession.read.schema(LINKS).parquet(path)
 
 
 def without_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

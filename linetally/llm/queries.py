@@ -134,12 +134,11 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: each document encoded and decoded again."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     lexicon_uri = byte_pairs.build_lexicon(documents, tokenizer_path())
-    coded = documents.select("doc_id", byte_pairs.encode_and_decode("text", tokenizer_path(), lexicon_uri).alias("c"))
-    return coded.select(
-        "doc_id", F.size("c.token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("c.token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("c.decoded", 256).alias("decoded_sha256"),
+    return byte_pairs.encode_and_decode(documents, tokenizer_path(), lexicon_uri, keep_text=False).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 
 # Texts are worked on in blocks of about this many bytes, because each byte
 # takes some 40 bytes of scratch arrays.  A longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 SEPARATORS = np.zeros(256, bool)
 SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
