@@ -47,8 +47,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with their ``token_ids`` and the text that these decode to."""
-    coded = encode_and_decode("text", tokenizer_path(), build_lexicon(docs, tokenizer_path()))
-    return docs.withColumn("_coded", coded).withColumns({"token_ids": F.col("_coded.token_ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
+    return encode_and_decode(docs, tokenizer_path(), build_lexicon(docs, tokenizer_path()))
 
 
 STAGES = [
