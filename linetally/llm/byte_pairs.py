@@ -22,23 +22,24 @@ from linetally.llm.word_arrays import text_blocks
 from linetally.llm.word_coder import WordCoder, load_tokenizer
 from linetally.sources.storage import shared_work_dir
 
-# Most words in the transducer; it bounds what the driver compiles.
-LEXICON_WORDS = 60_000
+# A word is frequent if it is at least one in so many words of the corpus, so
+# the transducer never holds more words than this; in practice a tenth.
+ONE_IN = 500_000
 
 
-def build_lexicon(documents: DataFrame, tokenizer_path: str, text: str = "text", words: int = LEXICON_WORDS) -> str:
-    """Compile the ``words`` most frequent words of all texts; returns the folder that holds the result.
+def build_lexicon(documents: DataFrame, tokenizer_path: str, text: str = "text", one_in: int = ONE_IN) -> str:
+    """Compile the frequent words of all texts; returns the folder that holds the result.
 
     The folder is new and lies in the cluster's shared folder.
     """
-    counted = (
-        documents.select(F.explode(F.split(F.col(text), "[ \\t\\n\\x0B\\f\\r]+")).alias("word"))
-        .groupBy("word").count()
-        .orderBy(F.desc("count"), "word").limit(words)
-    )
-    frequent = sorted(row.word.encode() for row in counted.collect() if row.word)
+    spark = documents.sparkSession
+    uri = shared_work_dir(spark, "lexicon")
+    (documents.select(F.explode(F.split(F.col(text), "[ \\t\\n\\x0B\\f\\r]+")).alias("word"))
+     .groupBy("word").count().write.parquet(f"{uri}/counts"))
+    counts = spark.read.schema("word STRING, count BIGINT").parquet(f"{uri}/counts")
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).first().n
+    frequent = sorted(row.word.encode() for row in counts.filter((F.col("count") * one_in >= total) & (F.col("word") != "")).select("word").collect())
     coded = load_tokenizer(tokenizer_path).encode_batch([w.decode() for w in frequent], add_special_tokens=False)
-    uri = shared_work_dir(documents.sparkSession, "lexicon")
     save_arrays(uri, lexicon.build(frequent, [c.ids for c in coded]))
     return uri
 
