@@ -12,11 +12,11 @@ import numpy as np
 
 from linetally.llm.word_arrays import mixed
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP = 0x9E3779B97F4A7C15
 
 
 def _hash(keys: np.ndarray, level: int) -> np.ndarray:
-    return mixed(keys.view(np.uint64) + _STEP * np.uint64(level + 1))
+    return mixed(keys.view(np.uint64) + np.uint64(_STEP * (level + 1) % (1 << 64)))
 
 
 def build(keys: np.ndarray) -> dict[str, np.ndarray]:

@@ -68,7 +68,7 @@ class ExampleIndex:
                 weights[row, column] = (1 + np.log(count)) * idf[row]
         weights /= np.maximum(np.sqrt((weights ** 2).sum(0)), 1e-9)
         return cls(vocabulary, idf, np.array([e[0] for e in near], np.int64), np.array([e[1] for e in near], np.int64), prior,
-                   weights, weights.reshape(len(vocabulary), -1, BLOCK).max(2, initial=0))
+                   weights, weights.reshape(len(vocabulary), weights.shape[1] // BLOCK, BLOCK).max(2, initial=0))
 
     def nearest(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Cosine and number of the ``NEIGHBOURS`` examples nearest to the text; ties go to the lower number."""
