@@ -1,7 +1,7 @@
 """Column expressions: tokenising, strict number parsing and file-path helpers."""
 
 from linetally.functions.numbers import INTEGER_SHAPE, int_or_fail, strict_int, strict_long
-from linetally.functions.paths import base_name, decode_file_uri, is_hidden, parent_directory
+from linetally.functions.paths import base_name, decode_file_uri, hidden_below, is_hidden, parent_directory
 from linetally.functions.text import day_of, last_tab_split, lines_of, tokens
 
 __all__ = [

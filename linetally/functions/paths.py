@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +32,21 @@ def is_hidden(path: Column | str) -> Column:
     return local.rlike(r"(^|/)[_.]")
 
 
+def hidden_below(path: Column | str, roots: Sequence[str]) -> Column:
+    """True when a file or directory name below the given roots starts with ``_`` or ``.``.
+
+    Spark's own listing skips such names too, except ``_name=value``.  Roots
+    may hold the wildcards ``*`` and ``?``.
+    """
+    def pattern(root: str) -> str:
+        local = re.sub(_SCHEME_AUTHORITY, "", root).rstrip("/")
+        return "".join({"*": "[^/]*", "?": "[^/]"}.get(c, re.escape(c)) for c in local)
+
+    local = F.regexp_replace(as_col(path), _SCHEME_AUTHORITY, "")
+    below = F.regexp_replace(local, f"^.*?({'|'.join(map(pattern, roots))})(?=/|$)", "")
+    return below.rlike("/[_.]")
+
+
 def decode_file_uri(path: Column | str) -> Column:
     """Undo the percent-encoding of the file paths Spark reports.
 

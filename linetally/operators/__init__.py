@@ -2,9 +2,7 @@
 
 from linetally.operators.aggregate import (
     distinct_lines,
-    estimated_bytes,
     once_per,
-    spread_small,
     sum_by_key,
     union_distinct,
     word_count,
@@ -23,14 +21,12 @@ __all__ = [
     "approx_distinct",
     "approx_distinct_by",
     "distinct_lines",
-    "estimated_bytes",
     "explode_lines",
     "heavy_hitters",
     "once_per",
     "parse_ints",
     "partition_top_candidates",
     "sort_by_key",
-    "spread_small",
     "split_valid_ints",
     "sum_by_key",
     "tokenize",

@@ -2,9 +2,7 @@
 
 Each groups with ``groupBy``/``distinct``, so Spark plans a partial aggregate
 before every shuffle: hot keys (a word that is a third of all tokens) are
-collapsed inside each map task and never pile up in one reducer.  The module
-also holds the size checks that choose between plans (``estimated_bytes``,
-``spread_small``, and the large-input path of ``once_per``).
+collapsed inside each map task and never pile up in one reducer.
 """
 
 from __future__ import annotations
@@ -18,33 +16,7 @@ from pyspark.sql import functions as F
 from linetally.operators.tokens import tokenize
 
 
-# Inputs estimated above this many bytes drop copies with the repeated-key
-# plan below instead of one distinct over every row.
-LARGE_INPUT_BYTES = 8 << 30
-
-# Most repeated keys that may be broadcast to every executor.  Beyond it the
-# copies are dropped by the plain distinct shuffle.
-MAX_BROADCAST_KEYS = 4_000_000
-
-
-def setting(df: DataFrame, key: str, default: int) -> int:
-    """An integer tuning setting: the session's ``linetally.<key>`` if set, else ``default``."""
-    value = df.sparkSession.conf.get(f"linetally.{key}", None)
-    return default if value is None else int(value)
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (after column pruning), in bytes."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size if isinstance(size, int) else int(size.toString())
-
-
-def once_per(
-    df: DataFrame,
-    key: str | Sequence[str],
-    large_input_bytes: int | None = None,
-    max_broadcast_keys: int | None = None,
-) -> DataFrame:
+def once_per(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Keep one row per ``key``, for tables whose repeated keys are whole-row copies.
 
     Because copies agree on every column, a ``distinct`` over the row (which
@@ -52,67 +24,11 @@ def once_per(
     aggregate with a map-side partial step, so a key repeated millions of times
     is collapsed before the shuffle.  (``dropDuplicates(key)`` would keep a
     ``first`` value per column, which for strings plans as a sort aggregate.)
-
-    That distinct still shuffles every row, although only a few rows are
-    copies.  For inputs estimated above ``large_input_bytes`` the repeated
-    keys are found first, shuffling only the key column (with partial counts),
-    and checkpointed to the shared folder.  If there are at most
-    ``max_broadcast_keys`` of them they are broadcast: rows with a unique key
-    pass through without any shuffle, and only rows with a repeated key are
-    deduplicated.  Otherwise the plain distinct is used.
-
-    The two bounds default to the session settings
-    ``linetally.largeInputBytes`` and ``linetally.maxBroadcastKeys``, or to
-    ``LARGE_INPUT_BYTES`` and ``MAX_BROADCAST_KEYS``.
     """
-    if large_input_bytes is None:
-        large_input_bytes = setting(df, "largeInputBytes", LARGE_INPUT_BYTES)
-    if max_broadcast_keys is None:
-        max_broadcast_keys = setting(df, "maxBroadcastKeys", MAX_BROADCAST_KEYS)
-    keys = [key] if isinstance(key, str) else list(key)
-    missing = [k for k in keys if k not in df.columns]
+    missing = [k for k in ([key] if isinstance(key, str) else key) if k not in df.columns]
     if missing:
         raise ValueError(f"once_per needs its key columns in the row: {missing}")
-    if estimated_bytes(df) <= large_input_bytes:
-        return df.distinct()
-    from linetally.sources.storage import shared_root
-
-    shared_root(df.sparkSession)
-    repeated = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1).select(*keys)
-    ).checkpoint()
-    if repeated.count() > max_broadcast_keys:
-        return df.distinct()
-    single = df.join(F.broadcast(repeated), keys, "left_anti")
-    copies = df.join(F.broadcast(repeated), keys, "left_semi").distinct()
-    return single.unionByName(copies)
-
-
-# Inputs estimated at most this size may be spread over every core before
-# CPU-heavy work, because moving them costs less than working on one core.
-SMALL_INPUT_BYTES = 1 << 30
-
-# Most partitions a small input is spread over, so that a large cluster does
-# not cut a small table into thousands of tiny tasks.
-MAX_SPREAD_PARTITIONS = 256
-
-
-def spread_small(df: DataFrame, key: str, max_bytes: int | None = None) -> DataFrame:
-    """Hash-partition a small input by ``key`` over the default parallelism.
-
-    A small table stored as a single Parquet row group is scanned by one task,
-    which would then tokenise every line alone.  When Catalyst estimates the
-    input at most ``max_bytes``, it is spread over all cores first; a larger
-    input already arrives in many splits and is returned unchanged, so no
-    extra shuffle is added at scale.  ``max_bytes`` defaults to the session
-    setting ``linetally.smallInputBytes``, or ``SMALL_INPUT_BYTES``.
-    """
-    if max_bytes is None:
-        max_bytes = setting(df, "smallInputBytes", SMALL_INPUT_BYTES)
-    if estimated_bytes(df) > max_bytes:
-        return df
-    parts = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD_PARTITIONS)
-    return df.repartition(parts, key)
+    return df.distinct()
 
 
 def word_count(df: DataFrame, col: str = "line", by: Sequence[str] = (), out: str = "cnt") -> DataFrame:

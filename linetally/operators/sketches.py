@@ -48,7 +48,9 @@ def approx_distinct_by(df: DataFrame, by: Sequence[str], col: str, out: str,
 
     With no ``by`` columns the result is one row for the whole input.
     """
-    level1 = df.groupBy(*by, _salt().alias("_salt")).agg(F.hll_sketch_agg(F.col(col), lg_k).alias("_sketch"))
+    # The sketch leaves out empty strings, so none may be empty.
+    value = F.concat(F.lit("="), F.col(col).cast("string"))
+    level1 = df.groupBy(*by, _salt().alias("_salt")).agg(F.hll_sketch_agg(value, lg_k).alias("_sketch"))
     return level1.groupBy(*by).agg(
         F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias(out)
     )

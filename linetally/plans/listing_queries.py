@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from linetally.sources import (
     small_files,
     visible_files,
 )
+from linetally.sources.storage import publish, published, shared_work_dir
 
 
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,22 +55,15 @@ def inventory_upsert_job(spark: SparkSession, data_dir: str, table: str | None =
 
     Returns ``(path, length, modified_at, first_listed_at, last_listed_at, deleted)``.
     """
-    from linetally.sources.storage import shared_work_dir
-
     table = table or shared_work_dir(spark, "inventory")
     merged = upsert_inventory(spark, _listing(spark, data_dir), table)
     return merged.select("path", "length", "modified_at", "first_listed_at", "last_listed_at", "deleted")
 
 
 def current_version(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest version of a versioned table (partitioned by ``version``), or None if there is none."""
-    from linetally.sources.storage import path_exists
-
-    if not path_exists(spark, table):
-        return None
-    versions = spark.read.parquet(table)
-    newest = versions.select(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == newest).drop("version")
+    """The newest published version of a versioned table, or None if there is none."""
+    versions = published(spark, f"{table}/published")
+    return spark.read.parquet(f"{table}/versions/{versions[-1]}") if versions else None
 
 
 def upsert_inventory(spark: SparkSession, snapshots: DataFrame, table: str) -> DataFrame:
@@ -76,17 +72,16 @@ def upsert_inventory(spark: SparkSession, snapshots: DataFrame, table: str) -> D
     The table keeps, per path, its current observation with the ``file_id``
     and ``listed_at`` it came from, so an old inventory and new snapshots
     combine with the same max/min rules as raw snapshots: applying a snapshot
-    twice changes nothing.  Each merge appends a new ``version=N`` partition
-    and never rewrites an old one; readers take the newest version
-    (``current_version``), and a merge stopped half-way leaves the previous
-    version current.
+    twice changes nothing.  Each merge writes a new version to a folder of its
+    own and publishes it when all of it is there.  Readers take the newest
+    published version (``current_version``), so a merge stopped half-way leaves
+    the previous one current.
     """
     rows = snapshots.select("file_id", "path", "length", "modified_at", "listed_at",
                             F.col("listed_at").alias("first_listed_at"))
     old = current_version(spark, table)
-    version = 1
+    version = f"{len(published(spark, f'{table}/published')) + 1:08d}-{uuid.uuid4().hex}"
     if old is not None:
-        version = spark.read.parquet(table).select(F.max("version")).first()[0] + 1
         rows = rows.unionByName(old.select("file_id", "path", "length", "modified_at",
                                            F.col("last_listed_at").alias("listed_at"), "first_listed_at"))
     newest = rows.select(F.max("listed_at")).scalar()
@@ -103,7 +98,8 @@ def upsert_inventory(spark: SparkSession, snapshots: DataFrame, table: str) -> D
         "last_listed_at",
         (F.col("last_listed_at") < F.lit(newest)).alias("deleted"),
     )
-    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(table)
+    merged.write.parquet(f"{table}/versions/{version}")
+    publish(spark, f"{table}/published", version)
     return current_version(spark, table)
 
 

@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linetally.functions import decode_file_uri
+from linetally.functions import decode_file_uri, hidden_below
+
+# A file source forgets files that are older than this, next to the newest one,
+# and never reads those that it has not seen.  Files may keep old timestamps
+# when they are copied, so none is ever too old.  The price is that the source
+# remembers the name of every file it has read.
+MAX_FILE_AGE = "36500d"
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -29,19 +35,11 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.text(_as_list(paths))
-    return df.select(
-        decode_file_uri(F.col("_metadata.file_path")).alias("path"),
-        F.col("value").alias("line"),
-    )
-
+    rows = df.select(decode_file_uri(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
+    return rows.filter(~hidden_below("path", _as_list(paths)))
 
-# Most input splits whose offsets may be broadcast when numbering lines.
-MAX_BROADCAST_SPLITS = 2_000_000
 
-
-def read_numbered_lines(
-    spark: SparkSession, paths: str | Sequence[str], max_broadcast_splits: int = MAX_BROADCAST_SPLITS
-) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``(path, line_no, line)``: ``read_lines`` plus each line's 1-based number within its file.
 
     A large file is read as several splits in parallel.  Inside a scan task
@@ -49,10 +47,8 @@ def read_numbered_lines(
     ``monotonically_increasing_id`` values, so a line's number is its id
     minus the first id of its split, plus the number of lines in the file's
     earlier splits.  Those come from a table with one row per split, joined
-    back; no line is shuffled.  The table has at most one row per input file
-    plus one per scan partition, both known before the job runs; it is
-    broadcast when that bound is at most ``max_broadcast_splits``, and joined
-    by a shuffle otherwise.
+    back.  Spark broadcasts that table
+    if it is small.
     """
     df = spark.read.option("recursiveFileLookup", "true").text(_as_list(paths))
     raw = df.select(
@@ -60,55 +56,62 @@ def read_numbered_lines(
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
-    )
+    ).filter(~hidden_below("path", _as_list(paths)))
     splits = raw.groupBy("path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "path", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    bound = len(df.inputFiles()) + df.rdd.getNumPartitions()
-    if bound <= max_broadcast_splits:
-        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["path", "_split"])
     line_no = F.col("_offset") + (F.col("_id") - F.col("_first")) + 1
     return numbered.select("path", line_no.cast("bigint").alias("line_no"), "line")
 
 
+def _written_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``(path, _split, _id, line)`` of text that a sink wrote; ``_id`` ascends within a split.
+
+    Lines end at LF only, so CR and TAB stay.  The reader still drops a
+    byte-order mark at the start of a file.  A file that lost one is three bytes
+    longer than its lines, and gets it back.
+    """
+    df = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(_as_list(paths))
+    rows = df.select(
+        decode_file_uri(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    files = rows.groupBy("path").agg(
+        F.min(F.struct("_split", "_id")).alias("_first"), (F.max("_size") - F.sum(F.octet_length("line") + 1)).alias("_lost")
+    )
+    marked = files.filter(F.col("_lost") == 3).select(F.col("path").alias("_marked"), F.col("_first._id").alias("_at"))
+    joined = rows.join(marked, (F.col("path") == F.col("_marked")) & (F.col("_id") == F.col("_at")), "left")
+    line = F.when(F.col("_at").isNotNull(), F.concat(F.lit("\ufeff"), F.col("line"))).otherwise(F.col("line"))
+    return joined.select("path", "_split", "_id", line.alias("line"))
+
+
 def read_lf_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read written text back byte for byte, split at LF only, as ``(path, line)``.
 
-    The line scan would also end lines at CR and drop a byte-order mark at
-    the start of a file, so a check of what a sink wrote reads each file's
-    bytes instead.  Every written line ends with LF, so the piece after the
-    last LF is not a line.  Each file is one row, so this is meant for sink
-    outputs, whose files are bounded by the writing task's partition.
+    The line scan would also end lines at CR and drop a byte-order mark at the
+    start of a file.  Large files are read in splits, like any text.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(_as_list(paths))
-    pieces = files.select(
-        decode_file_uri(F.col("path")).alias("path"),
-        F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1).alias("_pieces"),
-    )
-    exploded = pieces.select("path", F.size("_pieces").alias("_n"), F.posexplode("_pieces").alias("_i", "line"))
-    return exploded.filter(F.col("_i") < F.col("_n") - 1).select("path", "line")
+    return _written_lines(spark, paths).select("path", "line")
 
 
 def read_output_numbered(spark: SparkSession, path: str) -> DataFrame:
     """``(pos, line)``: a job's output lines numbered through its part files taken in name order.
 
-    Lines are split at LF only, as ``read_lf_lines`` does.  Each file's first
-    position comes from a table with one row per file, so no task holds more
-    than one file.
+    Lines are split at LF only, as ``read_lf_lines`` does.  Each split's first
+    position comes from a table with one row per split.
     """
-    files = spark.read.format("binaryFile").load(path)
-    pieces = files.select(
-        F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("_file"),
-        F.split(F.decode(F.col("content"), "UTF-8"), "\\n", -1).alias("_pieces"),
-    ).select("_file", "_pieces", (F.size("_pieces") - 1).alias("_n"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    lines = pieces.select("_file", "_n", F.posexplode("_pieces").alias("_i", "line")).filter(F.col("_i") < F.col("_n"))
-    joined = lines.join(offsets, "_file")
-    return joined.select((F.col("_offset") + F.col("_i") + 1).cast("bigint").alias("pos"), "line")
+    lines = _written_lines(spark, path)
+    splits = lines.groupBy("path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("path", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    pos = F.col("_offset") + F.col("_id") - F.col("_first") + 1
+    return lines.join(offsets, ["path", "_split"]).select(pos.cast("bigint").alias("pos"), "line")
 
 
 def ingest_text(
@@ -143,11 +146,12 @@ def ingest_text(
         return spark.read.parquet(dst)
     if not isinstance(src, str):
         raise ValueError("an incremental ingest reads one root path")
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(src)
     rows = stream.select(decode_file_uri(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
+    rows = rows.filter(~hidden_below("path", [src]))
     query = (
         rows.writeStream.format("parquet")
         .option("path", dst)

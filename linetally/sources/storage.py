@@ -20,6 +20,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def publish(spark: SparkSession, folder: str, name: str) -> None:
+    """Add ``name`` to what is published below ``folder``, by making one empty file.
+
+    Data written before counts from here on, all of it at once.
+    """
+    p, fs = _hadoop_path(spark, f"{folder}/{name}")
+    fs.create(p, False).close()
+
+
+def published(spark: SparkSession, folder: str) -> list[str]:
+    """The names published below ``folder``, ascending."""
+    p, fs = _hadoop_path(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def refuse_existing(spark: SparkSession, path: str) -> None:
     """Fail before any work when an output directory already exists."""
     if path_exists(spark, path):

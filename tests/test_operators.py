@@ -177,33 +177,6 @@ def test_counts_sum_to_token_total(spark, data_root):
     assert merged == {r.word: r.cnt for r in counts.collect()}
 
 
-@pytest.mark.parametrize("max_keys", [0, 10_000_000])
-def test_once_per_large_input_plan_keeps_one_row_per_key(spark, data_root, max_keys):
-    from linetally.operators import once_per
-
-    table = spark.read.parquet(os.path.join(data_root, "odd", "text_lines.parquet")).select("line_id", "path", "line")
-    expected = Counter(tuple(r) for r in table.distinct().collect())
-    got_df = once_per(table, "line_id", large_input_bytes=0, max_broadcast_keys=max_keys)
-    got = Counter(tuple(r) for r in got_df.collect())
-    assert got == expected
-    assert max(got_df.groupBy("line_id").count().collect(), key=lambda r: r["count"])["count"] == 1
-    plan = got_df._jdf.queryExecution().sparkPlan().toString()
-    assert ("BroadcastHashJoin" in plan) == (max_keys > 0)
-
-
-def test_dedupe_bounds_come_from_session_settings(spark, data_root):
-    from linetally.operators import once_per
-
-    table = spark.read.parquet(os.path.join(data_root, "odd", "text_lines.parquet")).select("line_id", "line")
-    assert "BroadcastHashJoin" not in once_per(table, "line_id")._jdf.queryExecution().sparkPlan().toString()
-    spark.conf.set("linetally.largeInputBytes", "0")
-    try:
-        plan = once_per(table, "line_id")._jdf.queryExecution().sparkPlan().toString()
-    finally:
-        spark.conf.unset("linetally.largeInputBytes")
-    assert "BroadcastHashJoin" in plan
-
-
 PATHS = [
     # (uri, hidden, directory, name)
     ("hdfs://nn:8020/a/b.txt", False, "hdfs://nn:8020/a", "b.txt"),
@@ -262,3 +235,10 @@ def test_listing_analyses_on_hand_built_snapshots(spark):
     top = [tuple(r) for r in top_rows(visible.select("path", "length"), [F.desc("length"), F.asc("path")], 2)
            .select("rank", "path", "length").collect()]
     assert top == [(1, "hdfs://h/e/f", 500), (2, "file:/l/c", 50)]
+
+
+def test_distinct_estimates_count_the_empty_word(spark):
+    from linetally.operators import approx_distinct_by
+
+    rows = spark.createDataFrame([("e", ""), ("e", ""), ("f", ""), ("f", "a"), ("f", "b"), ("f", None)], "path string, word string")
+    assert {r.path: round(r.n) for r in approx_distinct_by(rows, ["path"], "word", "n").collect()} == {"e": 1, "f": 3}

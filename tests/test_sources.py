@@ -2,10 +2,13 @@
 
 import gzip
 import os
+import time
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 
+from linetally import cli
 from linetally.plans import jobs
 from linetally.sources import (
     export_text,
@@ -190,8 +193,6 @@ def test_union_job_output(spark, scratch):
 
 
 def test_cli_exit_status(spark, scratch):
-    from linetally import cli
-
     args = cli.parse_args(["-D", "fs.defaultFS=file:///", "-D", "spark.sql.shuffle.partitions=3", "union", "a", "b"])
     assert cli.options(args) == {"spark.hadoop.fs.defaultFS": "file:///", "spark.sql.shuffle.partitions": "3"}
 
@@ -225,7 +226,6 @@ def test_cli_as_a_process(scratch):
 def test_cli_ingest_and_stream(spark, scratch):
     import datetime as dt
 
-    from linetally import cli
     from linetally.sources.tables import SCHEMAS
     from linetally.streaming import jobs as sj
 
@@ -248,12 +248,63 @@ def test_line_numbers_across_splits_and_packed_files(spark, scratch):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
     try:
-        for limit in (10, 0):
-            rows = read_numbered_lines(spark, f"{scratch}/m", max_broadcast_splits=limit).collect()
-            got = {(r.path.rsplit("/", 1)[-1], r.line_no): r.line for r in rows}
-            expected = {("big.txt", i + 1): "%09d" % i for i in range(300)}
-            for k in range(5):
-                expected.update({(f"small{k}.txt", i + 1): f"s{k}-{i}" for i in range(k + 1)})
-            assert got == expected
+        rows = read_numbered_lines(spark, f"{scratch}/m").collect()
+        got = {(r.path.rsplit("/", 1)[-1], r.line_no): r.line for r in rows}
+        expected = {("big.txt", i + 1): "%09d" % i for i in range(300)}
+        for k in range(5):
+            expected.update({(f"small{k}.txt", i + 1): f"s{k}-{i}" for i in range(k + 1)})
+        assert got == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_names_are_listed_as_they_are(spark, scratch):
+    for name in ("a%41b.txt", "100% done.txt", "c d+e.txt", "_k=v.txt", "_x/y.txt", "k=v/z.txt", ".h.txt", "_p=1/q.txt"):
+        write(f"{scratch}/_root/{name}", b"x\n")
+    wanted = {"a%41b.txt", "100% done.txt", "c d+e.txt", "z.txt"}
+    assert {r.name for r in file_inventory(spark, f"{scratch}/_root").collect()} == wanted
+    assert {r.path.rsplit("/", 1)[-1] for r in read_lines(spark, f"{scratch}/_root").collect()} == wanted
+    assert {r.path.rsplit("/", 1)[-1] for r in read_lines(spark, f"{scratch}/_ro*").collect()} == wanted
+
+
+def test_incremental_ingest_reads_files_with_old_timestamps(spark, scratch):
+    write(f"{scratch}/in/new.txt", b"new\n")
+    ingest_text(spark, f"{scratch}/in", f"{scratch}/t", checkpoint=f"{scratch}/c")
+    write(f"{scratch}/in/old.txt", b"old\n")
+    month_ago = time.time() - 30 * 86_400
+    os.utime(f"{scratch}/in/old.txt", (month_ago, month_ago))
+    assert {r.line for r in ingest_text(spark, f"{scratch}/in", f"{scratch}/t", checkpoint=f"{scratch}/c").collect()} == {"new", "old"}
+
+
+def test_export_and_listings_from_the_command_line(spark, scratch):
+    write(f"{scratch}/in/a.txt", b"x\ny\n")
+    read_lines(spark, f"{scratch}/in").write.parquet(f"{scratch}/lines")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert cli.main(["-D", "spark.sql.shuffle.partitions=3", "export", f"{scratch}/lines", f"{scratch}/out"], spark=spark) == 0
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == ["x", "y"]
+    assert cli.main(["inventory", f"{scratch}/in", f"{scratch}/files"], spark=spark) == 0
+    assert [(r.name, r.length) for r in spark.read.parquet(f"{scratch}/files").collect()] == [("a.txt", 4)]
+    assert cli.main(["splits", f"{scratch}/in", f"{scratch}/splits"], spark=spark) == 0
+    assert [r.n_lines for r in spark.read.parquet(f"{scratch}/splits").collect()] == [2]
+
+
+def test_written_text_is_read_back_in_splits(spark, scratch):
+    lines = ["\ufefffirst\r", "\tsecond\rhalf", "", *(f"line {i}" for i in range(400)), "\ufeff"]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1)
+    write_lines(rows, f"{scratch}/o", "line")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        assert [r.line for r in read_output_numbered(spark, f"{scratch}/o").orderBy("pos").collect()] == lines
+        assert sorted(r.line for r in read_back(spark, f"{scratch}/o").collect()) == sorted(lines)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_exported_brands_keep_special_characters(spark, scratch):
+    from linetally.plans.shared_queries import export_part_names
+
+    rows = [("a/b", "x"), ("50%", "y"), ("x%41", "z"), ("c d+e", "v"), (None, "w")]
+    spark.createDataFrame(rows, "p_brand string, p_name string").write.parquet(f"{scratch}/part.parquet")
+    assert Counter(tuple(r) for r in export_part_names(spark, scratch).collect()) == Counter(rows)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from linetally.plans import count_queries, listing_queries
@@ -176,3 +177,33 @@ def test_change_log_readers_ignore_replayed_batches(spark):
         [(1, 5, 0), (1, 9, 2), (2, 5, 2), (1, 9, 2), (2, 5, 2)], "rank int, n int, batch_id long"
     )
     assert sorted(tuple(r) for r in sj.latest_batch(tops).collect()) == [(1, 9), (2, 5)]
+
+
+def test_records_that_come_late_or_out_of_order_count_once(spark, scratch):
+    lines = [text_rows([(1, "a")], 5000), text_rows([(2, "b")], 0), text_rows([(2, "b"), (3, "b")], 0)]
+    runs = [count_rows(run, [f"w\t{run}"]) for run in (1, 3, 2, 4, 3)]
+    for k, rows in enumerate(lines):
+        land(spark, f"{scratch}/lines", f"s{k}", rows)
+        sj.run_to_completion(sj.start_word_count(spark, f"{scratch}/lines/*", TEXT_SCHEMA, f"{scratch}/wc", f"{scratch}/c1"))
+    for k, rows in enumerate(runs):
+        spark.createDataFrame(rows, COUNT_SCHEMA).write.parquet(f"{scratch}/runs/s{k}")
+        sj.run_to_completion(sj.start_count_merge(spark, f"{scratch}/runs/*", COUNT_SCHEMA, f"{scratch}/tot", f"{scratch}/bad", f"{scratch}/c2"))
+    assert {r.word: r.cnt for r in sj.read_running_counts(spark, f"{scratch}/wc").collect()} == {"a": 1, "b": 2}
+    assert {r.word: r.total for r in sj.read_running_counts(spark, f"{scratch}/tot").collect()} == {"w": 10}
+
+
+def test_merges_that_stop_half_way_leave_no_trace(spark, scratch, monkeypatch):
+    runs = spark.createDataFrame(count_rows(1, ["a\t3"]) + count_rows(2, ["a\t2"]), COUNT_SCHEMA)
+    late = spark.createDataFrame([(900, 1, "file:/run-1/part-r-00001", 1, "a\t10", T0)], COUNT_SCHEMA)
+    listing = spark.createDataFrame([(1, "hdfs://h/a", "a", 5, None, None, None, None, T0, T0)], LISTING_SCHEMA)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for module, merge, rows in ((count_queries, count_queries.upsert_runs, runs), (listing_queries, listing_queries.upsert_inventory, listing)):
+        with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+            patched.setattr(module, "publish", stop)
+            merge(spark, rows, f"{scratch}/{merge.__name__}")
+        assert merge(spark, rows, f"{scratch}/{merge.__name__}").count() == 1
+    merged = count_queries.upsert_runs(spark, runs.unionByName(late), f"{scratch}/upsert_runs").collect()
+    assert [(r.word, r.total, r.n_runs) for r in merged] == [("a", 15, 2)]
