@@ -8,6 +8,7 @@ them, in any of the trees.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,49 +23,68 @@ MIN_COSINE = 0.93
 TREES = 6
 # Share of a node's vectors next to the split, on each side, that go to both sides.
 SPILL = 0.08
+SIDES = [0.5 - SPILL, 0.5 + SPILL]
 # Vectors that a leaf should hold, and the most that are compared in one task;
 # larger leaves are compared in blocks.
 LEAF_VECTORS = 256
 BLOCK_VECTORS = 2048
-# Vectors from which the splits are learned.  All vectors are indexed.
+# Vectors from which the splits are learned, and the fewest that a split of its
+# own is learned from.  All vectors are indexed.
 SAMPLE_VECTORS = 20_000
+SPLIT_SAMPLE = 64
 
-ROUTED = "first BIGINT, copies BIGINT, label STRING, vector ARRAY<DOUBLE>, leaves ARRAY<INT>"
+ROUTED = "first BIGINT, copies BIGINT, label STRING, vector ARRAY<DOUBLE>, leaves ARRAY<BIGINT>"
 FOUND = "first BIGINT, links BIGINT, smallest BIGINT"
 
 
 class Tree:
-    """One random-projection tree as flat arrays; children of node ``i`` are ``left[i]`` and ``left[i] + 1``."""
+    """One random-projection tree as flat arrays; children of node ``i`` are ``left[i]`` and ``left[i] + 1``.
 
-    def __init__(self, sample: np.ndarray, leaf_size: float, seed: int):
+    Where a node has too few sampled vectors to learn from, its vectors are
+    split further along ``deeper``: directions that all such nodes share, with
+    each node's own bounds.  So leaves stay small however many vectors there
+    are, and the tree does not grow with them.
+    """
+
+    def __init__(self, sample: np.ndarray, leaf_share: float, seed: int):
+        """``leaf_share`` is the share of all vectors that a leaf should hold."""
         random = np.random.Generator(np.random.PCG64(seed))
+        leaf_size = leaf_share * len(sample)
+        learnable = max(leaf_size, SPLIT_SAMPLE)
+        levels = math.ceil(math.log(learnable / leaf_size) / -math.log(0.5 + SPILL)) if len(sample) > SPLIT_SAMPLE else 0
+        self.deeper = random.standard_normal((levels, sample.shape[1]))
         self.directions, self.bounds, self.left = [], [], []
         waiting = [np.arange(len(sample))]
         while len(self.left) < len(waiting):
             inside = waiting[len(self.left)]
             direction = random.standard_normal(sample.shape[1])
             along = sample[inside] @ direction
-            low, high = np.quantile(along, [0.5 - SPILL, 0.5 + SPILL]) if len(inside) > max(leaf_size, 8) else (0.0, 0.0)
+            low, high = np.quantile(along, SIDES) if len(inside) > learnable else (0.0, 0.0)
             self.directions.append(direction)
-            self.bounds.append((low, high))
             # A node whose vectors all project to one point cannot be split.
             self.left.append(len(waiting) if low < high else -1)
             if low < high:
+                self.bounds.append((low, high))
                 waiting += [inside[along <= high], inside[along >= low]]
+            else:
+                self.bounds.append(np.quantile(sample[inside] @ self.deeper.T, SIDES, axis=0).T)
 
-    def leaves(self, vectors: np.ndarray) -> list[np.ndarray]:
+    def leaves(self, vectors: np.ndarray) -> list[list[int]]:
         """The leaves of each vector; a vector near a split is in several."""
         found = [[] for _ in vectors]
-        waiting = [(0, np.arange(len(vectors)))]
+        waiting = [(0, 0, 0, np.arange(len(vectors)))]
         while waiting:
-            node, inside = waiting.pop()
-            if self.left[node] < 0:
+            node, level, path, inside = waiting.pop()
+            learned = self.left[node] >= 0
+            if not learned and level == len(self.deeper):
                 for i in inside:
-                    found[i].append(node)
+                    found[i].append(node << level | path)
             elif len(inside):
-                along = vectors[inside] @ self.directions[node]
-                low, high = self.bounds[node]
-                waiting += [(self.left[node], inside[along <= high]), (self.left[node] + 1, inside[along >= low])]
+                along = vectors[inside] @ (self.directions[node] if learned else self.deeper[level])
+                low, high = self.bounds[node] if learned else self.bounds[node][level]
+                sides = inside[along <= high], inside[along >= low if low < high else along > high]
+                for side, chosen in enumerate(sides):
+                    waiting.append((self.left[node] + side, 0, 0, chosen) if learned else (node, level + 1, path << 1 | side, chosen))
         return found
 
 
@@ -73,51 +93,61 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1)
 
 
+def _met_before(leaves: pa.ListArray, leaf: int) -> np.ndarray:
+    """Which pairs of vectors share a leaf that comes before ``leaf``."""
+    flat = leaves.flatten().to_numpy()
+    row = np.repeat(np.arange(len(leaves)), leaves.value_lengths().to_numpy())[flat < leaf]
+    distinct, place = np.unique(flat[flat < leaf], return_inverse=True)
+    met = np.zeros((len(leaves), len(leaves)), bool)
+    for at in range(0, len(distinct), 1024):
+        here = (place >= at) & (place < at + 1024)
+        inside = np.zeros((len(leaves), 1024), np.float32)
+        inside[row[here], place[here] - at] = 1
+        met |= inside @ inside.T > 0
+    return met
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Count each vector's links in a leaf, and name the smallest vector its links lead to there.
 
     A pair that shares several leaves is counted in the first of them only.
     """
-    table = table.combine_chunks()
+    table = table.combine_chunks().sort_by("first")
     leaf, one, other = (table[c][0].as_py() for c in ("leaf", "one", "other"))
     first, copies, block = (table[c].to_numpy() for c in ("first", "copies", "block"))
     vectors = _matrix(table["vector"].combine_chunks())
-    sizes = np.array([len(x) for x in table["leaves"]])
-    flat = table["leaves"].combine_chunks().flatten().to_numpy()
-    earlier, place = np.unique(flat[flat < leaf], return_inverse=True)
-    shared = np.zeros((len(first), len(earlier)), np.float32)
-    shared[np.repeat(np.arange(len(first)), sizes)[flat < leaf], place] = 1
-
-    links, smallest = np.zeros(len(first), np.int64), np.arange(len(first))
-    order = np.argsort(first)
-    first, copies, block, vectors, shared = first[order], copies[order], block[order], vectors[order], shared[order]
     near = np.zeros((len(first), len(first)), bool)
     for at in range(0, len(first), 512):
         rows = slice(at, at + 512)
         near[rows] = vectors[rows] @ vectors.T >= MIN_COSINE
         if one != other:
             near[rows] &= block[rows, None] != block
-        near[rows][np.arange(len(near[rows])), np.arange(at, at + len(near[rows]))] = False
-        links[rows] = (near[rows] & (shared[rows] @ shared.T == 0)) @ copies
+    np.fill_diagonal(near, False)
+
+    linked = np.flatnonzero(near.any(1))
+    near, first, copies = near[np.ix_(linked, linked)], first[linked], copies[linked]
+    links = (near & ~_met_before(table["leaves"].combine_chunks().take(pa.array(linked)), leaf)) @ copies
+    smallest = np.arange(len(first))
     while True:  # the smallest label spreads along the links
-        spread = np.array([smallest[row].min(initial=own) for row, own in zip(near, smallest)])
+        spread = np.array([smallest[row].min(initial=own) for row, own in zip(near, smallest)], np.int64)
         spread = spread[spread]
         if (spread == smallest).all():
             break
         smallest = spread
-    linked = near.any(1)
-    return pa.table({"first": first[linked], "links": links[linked], "smallest": first[smallest[linked]]})
+    return pa.table({"first": first, "links": links, "smallest": first[smallest]})
 
 
-def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
+def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label",
+                 sample_size: int = SAMPLE_VECTORS) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors``.
 
     Two vectors are linked if their labels are equal and not NULL and their
     cosine is 0.93 or more, in double precision.  ``n_links`` counts the other
     vectors linked directly, ``component_id`` is the smallest ``vec_id`` that
     links lead to, and ``kept`` marks the vector that has it.  Vectors that are
-    NULL, zero or not finite throughout, and those of another length than most,
-    are linked with nothing.
+    NULL, zero or not finite throughout are linked with nothing, and no link
+    joins vectors of different lengths.  ``sample_size`` vectors teach the trees
+    where to split.
     """
     spark = vectors.sparkSession
     folder = shared_work_dir(spark, "near-vectors")
@@ -127,17 +157,17 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     # Equal vectors go on as one.
     usable.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.schema("label STRING, vector ARRAY<DOUBLE>, first BIGINT, copies BIGINT").parquet(f"{folder}/distinct")
-    lengths = [row["n"] for row in distinct.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(16).collect()]
-    total = distinct.count()
+    # The most common label sets how deep the trees must go.
+    by_label = distinct.groupBy(F.size("vector").alias("length"), "label").agg(F.count("*").alias("n"))
+    lengths = by_label.groupBy("length").agg(F.max("n").alias("most")).orderBy("length").collect()
 
     results = []
-    for length in lengths:
+    for length, most in lengths:
         alike = distinct.filter(F.size("vector") == length)
-        sample = np.array([row.vector for row in alike.select("vector", F.xxhash64("first").alias("h")).orderBy("h").limit(SAMPLE_VECTORS).collect()])
+        sample = np.array([row.vector for row in alike.select("vector", F.xxhash64("first").alias("h")).orderBy("h").limit(sample_size).collect()])
+        sample /= np.abs(sample).max(1, keepdims=True)
         sample /= np.sqrt((sample ** 2).sum(1, keepdims=True))
-        labels = max(1, alike.select("label").distinct().count())
-        leaf_size = LEAF_VECTORS * labels * len(sample) / max(1, total)
-        forest = [Tree(sample, leaf_size, seed) for seed in range(TREES)]
+        forest = [Tree(sample, LEAF_VECTORS / most, seed) for seed in range(TREES)]
 
         def route(batches: Iterator[pa.RecordBatch], forest: list[Tree] = forest) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -150,9 +180,9 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
                 for tree in forest:
                     for own, more in zip(leaves, tree.leaves(values)):
                         own.extend(offset + node for node in more)
-                    offset += len(tree.left)
+                    offset += len(tree.left) << len(tree.deeper)
                 unit = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), values.shape[1]).cast(pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], unit, pa.array([sorted(x) for x in leaves], pa.list_(pa.int32()))], ["first", "copies", "label", "vector", "leaves"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], unit, pa.array([sorted(x) for x in leaves], pa.list_(pa.int64()))], ["first", "copies", "label", "vector", "leaves"])
 
         results.append(_links_in_leaves(alike.select("first", "copies", "label", "vector").mapInArrow(route, ROUTED), f"{folder}/length-{length}"))
     found = results[0] if results else spark.createDataFrame([], FOUND)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from linetally.llm.components import components
-from linetally.llm.near_vectors import near_vectors
+from linetally.llm.near_vectors import Tree, near_vectors
 from linetally.llm.queries import URL_VERDICTS_SQL, url_verdicts
 from linetally.llm.source_mixing import mix_sources, slot_pattern
 from linetally.llm.url_filter import judge_urls, rules_from
@@ -80,6 +80,21 @@ def test_near_vectors(spark, monkeypatch):
     assert near_vectors(frame.limit(0)).count() == 0
 
 
+def test_trees_go_deeper_than_their_sample(spark, monkeypatch):
+    monkeypatch.setattr("linetally.llm.near_vectors.LEAF_VECTORS", 32)
+    random_ = np.random.default_rng(8)
+    base = random_.standard_normal((2000, 32))
+    copies = base + random_.uniform(0, 0.35, (2000, 1)) * random_.standard_normal((2000, 32))
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(np.concatenate([base, copies]))]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"), sample_size=150).collect()
+    links, expected = {r.vec_id: r.n_links for r in found}, {i: n for i, n, _ in plain_near_vectors(rows)}
+    assert all(links[i] <= n for i, n in expected.items())
+    assert sum(links.values()) >= 0.98 * sum(expected.values())
+    vectors = np.array([v for _, v, _ in rows])
+    sizes = Counter(leaf for leaves in Tree(vectors[:150], 32 / len(vectors), 0).leaves(vectors) for leaf in leaves)
+    assert max(sizes.values()) < 400
+
+
 def test_components(spark):
     rnd = random.Random(1)
     links = [(i, i + 1) for i in range(0, 150)] + [(rnd.randrange(200, 600), rnd.randrange(200, 600)) for _ in range(220)] + [(700, i) for i in range(701, 760)] + [(5, 5)]
