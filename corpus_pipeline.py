@@ -20,6 +20,7 @@ from linetally.llm.queries import tokenizer_path
 from linetally.llm.repeated_lines import drop_repeated_lines
 from linetally.llm.repetition import repetition
 from linetally.llm.source_mixing import mix_sources, smoothed_weights
+from linetally.operators.ordering import with_stored_position
 from linetally.sources.storage import shared_work_dir
 from linetally.sources.tables import read_table
 
@@ -46,8 +47,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with their ``token_ids`` and the text that these decode to."""
-    return encode_and_decode(docs, tokenizer_path(), build_lexicon(docs, tokenizer_path()))
+    """All documents with their ``token_ids``, the text that these decode to, and their ``position`` in the mix.
+
+    ``docs`` is a stored table; the mixed order is the order of its rows.
+    """
+    return encode_and_decode(with_stored_position(docs), tokenizer_path(), build_lexicon(docs, tokenizer_path()))
 
 
 STAGES = [

@@ -58,3 +58,20 @@ def with_sorted_position(df: DataFrame, key: str, pos: str = "pos") -> DataFrame
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     joined = numbered.join(F.broadcast(offsets), "_range")
     return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(pos))
+
+
+def with_stored_position(stored: DataFrame, pos: str = "position") -> DataFrame:
+    """Add ``pos``, the 1-based position of each row in a Parquet table that was written in sorted order.
+
+    Spark reads files by size and in splits, so rows do not come back in the
+    order in which they were written.  It is recovered from the numbers in the
+    names of the part files and each row's place in its file.  Only the row
+    counts of the files are brought together.
+    """
+    file = F.col("_metadata.file_name")
+    numbers = [F.regexp_extract("_file", pattern, 1).cast("bigint") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    sizes = stored.groupBy(file.alias("_file")).agg(F.count("*").alias("_n"))
+    before = Window.orderBy(*numbers).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    placed = stored.select(*(F.col(f"`{c}`") for c in stored.columns if c != pos), file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return placed.join(F.broadcast(offsets), "_file").withColumn(pos, F.col("_offset") + F.col("_row") + 1).drop("_file", "_offset", "_row")

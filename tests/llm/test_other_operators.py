@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from linetally.llm.components import components
 from linetally.llm.near_vectors import Tree, near_vectors
 from linetally.llm.queries import URL_VERDICTS_SQL, url_verdicts
@@ -47,6 +49,25 @@ def test_mixed_documents(spark):
     assert mix_sources(documents.limit(0), weights, "size").count() == 0
 
 
+def test_pipeline_keeps_the_mixed_order(spark, scratch):
+    # Made-up texts of very unequal length, so that the part files differ in size.
+    rnd = random.Random(9)
+    rows = [(i, "ab"[i % 2], " ".join(f"w{rnd.randrange(999)}" for _ in range(1 + i % 7 * (400 if i < 200 else 3)))) for i in range(600)]
+    documents = spark.createDataFrame(rows, "doc_id BIGINT, source STRING, text STRING").repartition(6)
+    mixed = corpus_pipeline.mix_by_source(spark, documents, "")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed.write.parquet(f"{scratch}/mixed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(Path(scratch, "mixed").glob("part-*"))) > 3
+    coded = corpus_pipeline.encode_texts(spark, spark.read.parquet(f"{scratch}/mixed"), "")
+    coded.write.parquet(f"{scratch}/coded")
+    found = spark.read.parquet(f"{scratch}/coded").select("doc_id", "position").collect()
+    assert sorted(r.position for r in found) == list(range(1, 601))
+    assert [r.doc_id for r in sorted(found, key=lambda r: r.position)] == [r.doc_id for r in mixed.collect()]
+
+
 def test_url_rules(spark):
     rules = rules_from(spark, [("block", "a.org", "/x"), ("allow", "b.a.org", "/x/y"), ("block", "org", "/"), ("allow", "org", "/"), ("allow", "it's.net", "/")])
     urls = ["http://A.org/xyz", "ftp://c.b.a.org/x/y?q", "https://b.a.org/x/", "http://xa.org/x", "http://org", "//a.org/x", None, "", "http://it's.net/#f", "http://" + "w." * 9000 + "a.org/x"]
