@@ -1,28 +1,30 @@
 """Quality rules for web text, built on how much of a text repeats itself.
 
 Rolling hashes of several n-gram lengths find every run of words and every line
-that occurs twice or more in the same text, and the rules judge which share of
-the text's characters lies inside them.  Length and symbol rules complete the
+that stands earlier in the same text already, and the rules judge which share of
+the text's characters lies inside these copies.  Length and symbol rules complete the
 verdict.  All texts of an Arrow batch are measured together in numpy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linetally.llm.word_arrays import TextBlock, repeated, text_blocks, word_windows
+from linetally.llm.word_arrays import TextBlock, copied, repeated, text_blocks, word_windows
 
 MIN_WORDS = 50
 # Largest allowed percentage of words inside 3-word windows that occur twice.
 MAX_REPEATED_WORDS = 50
-# Largest allowed share of word characters inside repeated n-grams, by n.
-# Copies count from their first occurrence on.
-MAX_NGRAM_COVERAGE = {5: 0.50, 7: 0.48, 10: 0.46}
-# Largest allowed share of word characters in lines that occur twice or more.
-MAX_LINE_COVERAGE = 0.46
+# Largest allowed share of word characters inside copied n-grams, by n, and in
+# copied lines.  The first occurrence is no copy.  The values are those of the
+# MassiveText quality rules (Rae et al., 2021, table A1).
+MAX_NGRAM_COVERAGE = {5: 0.15, 7: 0.13, 10: 0.10}
+MAX_LINE_COVERAGE = 0.20
 # Largest allowed number of markup symbols per word.
 MAX_SYMBOLS_PER_WORD = 0.10
 
@@ -58,12 +60,12 @@ def measure(block: TextBlock) -> dict[str, np.ndarray]:
         total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
         return total[first_word[1:]] - total[first_word[:-1]]
 
-    def words_in_repeats(size: int) -> np.ndarray:
+    def words_in(found: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
         windows = word_windows(hashes, size)
         last = text[size - 1:]
         whole = text[:len(windows)] == last
         flags = np.zeros(len(windows), bool)
-        flags[whole] = repeated(windows[whole] ^ salt[:len(windows)][whole])
+        flags[whole] = found(windows[whole] ^ salt[:len(windows)][whole])
         return _covered(flags, size, len(starts))
 
     line_starts, line_ends, line_text = block.lines()
@@ -72,7 +74,7 @@ def measure(block: TextBlock) -> dict[str, np.ndarray]:
     line_keys = block.hashes(line_starts[full], line_ends[full]) ^ (line_text[full].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
     _, firsts = np.unique(line_keys, return_index=True)
     n_lines = np.bincount(line_text[full], minlength=len(block))
-    in_repeated_lines = np.bincount(line_text[full], line_chars[full] * repeated(line_keys), len(block))
+    in_copied_lines = np.bincount(line_text[full], line_chars[full] * copied(line_keys), len(block))
 
     word_chars = per_text(chars)
     share = np.maximum(word_chars, 1)
@@ -81,13 +83,13 @@ def measure(block: TextBlock) -> dict[str, np.ndarray]:
         "word_chars": word_chars,
         "n_symbols": block.count(SYMBOLS[block.data]),
         "n_dup_lines": n_lines - np.bincount(line_text[full][firsts], minlength=len(block)),
-        "n_repeat_words": per_text(words_in_repeats(3)),
-        "line_coverage": in_repeated_lines / share,
+        "n_repeat_words": per_text(words_in(repeated, 3)),
+        "line_coverage": in_copied_lines / share,
     }
     out["base_failed"] = (n_words < MIN_WORDS) | (100 * out["n_repeat_words"] > MAX_REPEATED_WORDS * n_words)
     kept = ~out["base_failed"] & (out["line_coverage"] <= MAX_LINE_COVERAGE) & (out["n_symbols"] <= MAX_SYMBOLS_PER_WORD * n_words)
     for size, most in MAX_NGRAM_COVERAGE.items():
-        out[f"coverage_{size}"] = per_text(chars * words_in_repeats(size)) / share
+        out[f"coverage_{size}"] = per_text(chars * words_in(copied, size)) / share
         kept &= out[f"coverage_{size}"] <= most
     return out | {"kept": kept}
 

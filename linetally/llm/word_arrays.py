@@ -152,3 +152,11 @@ def repeated(keys: np.ndarray) -> np.ndarray:
         at = np.flatnonzero(maybe[keys & np.uint64(0xFFFF)])
         flags[at] = twice[np.minimum(np.searchsorted(twice, keys[at]), len(twice) - 1)] == keys[at]
     return flags
+
+
+def copied(keys: np.ndarray) -> np.ndarray:
+    """Flags every key that an earlier place has already."""
+    flags = repeated(keys)
+    at = np.flatnonzero(flags)
+    flags[at[np.unique(keys[at], return_index=True)[1]]] = False
+    return flags
