@@ -31,8 +31,15 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MASKED_DOMAIN = re.compile(r" ?([A-Za-z0-9-]+(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]+)+)")
 LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+(?=@)")
 # An identifier follows its cue after an optional "number" and a colon or equals sign.
-IDENTIFIER = re.compile(r"""(?: ?(?:number|no\.?|nr\.?|id))? ?[:=#] ?["']?([A-Za-z0-9](?:[ -]?[A-Za-z0-9_]){5,80})""")
+# Spaces may group the digits of a number, but end any other identifier.
+IDENTIFIER = re.compile(r"""(?: ?(?:number|no\.?|nr\.?|id))? ?[:=#] ?["']?([0-9](?:[ -]?[0-9])*+(?!-?[A-Za-z_])|[A-Za-z0-9](?:-?[A-Za-z0-9_])*+)""")
 IBAN = re.compile(r" ?:? ?([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+# How many letters and digits the account numbers of each country have.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 CUES = ["account", "acct", "passport", "ssn", "token", "api_key", "apikey", "secret", "password"]
 
 
@@ -60,6 +67,17 @@ def passes_iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
 
 
+def _iban_end(text: str, start: int, end: int) -> int:
+    """Where the account number from ``start`` ends, or 0 if there is none; capital letters after it may reach to ``end``.
+
+    Numbers of unknown countries end with a word, the last one that fits.
+    """
+    places = [i + 1 for i in range(start, end) if text[i] != " "]
+    size = IBAN_SIZES.get(text[start:start + 2])
+    ends = places[size - 1:size] if size else [e for e in places[:13:-1] if e == end or text[e] == " "]
+    return next((e for e in ends if passes_iban(text[start:e].replace(" ", ""))), 0)
+
+
 def _numbers(text: str, first: int) -> Iterator[tuple[str, int, int]]:
     """IP addresses, card numbers and phone numbers; no digit stands before ``first``."""
     for m in IP.finditer(text, first):
@@ -103,13 +121,10 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
             if m := LOGIN.match(text, at):
                 found.append(("login", *m.span()))
         elif anchor == "iban":
-            if (m := IBAN.match(text, at)) and passes_iban(m[1].replace(" ", "")):
-                found.append(("account", *m.span(1)))
-        elif (m := IDENTIFIER.match(text, at)) and any("0" <= c <= "9" for c in m[1]):
-            # Spaces may group the digits of a number, but end any other identifier.
-            word = m[1] if re.fullmatch("[0-9 -]+", m[1]) else m[1].split(" ")[0]
-            if len(word) >= 6 and any("0" <= c <= "9" for c in word):
-                found.append(("account", m.start(1), m.start(1) + len(word)))
+            if (m := IBAN.match(text, at)) and (end := _iban_end(text, *m.span(1))):
+                found.append(("account", m.start(1), end))
+        elif (m := IDENTIFIER.match(text, at)) and len(m[1]) >= 6 and any("0" <= c <= "9" for c in m[1]):
+            found.append(("account", *m.span(1)))
     if first_digit >= 0:
         found.extend(_numbers(text, first_digit))
     return sorted(set(found), key=lambda span: (KINDS.index(span[0]), *span[1:]))
