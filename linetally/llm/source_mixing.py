@@ -1,59 +1,78 @@
 """Interleaving the sources of a corpus so that every prefix has the target mix.
 
 Each source is cut into blocks of equal size.  Time is counted in slots of one
-block.  A source with share ``s`` of ``n`` slots must place its block ``i``
-(from 0) in the window from slot ``floor(i * n / s)`` up to, not including,
-slot ``ceil((i + 1) * n / s)``.  Filling each slot with the released block whose
-deadline is earliest meets all windows, so no source is ever a whole block
-ahead of or behind its target.  The pattern repeats after ``n`` slots, and is
-therefore worked out once, for the sources and not for the blocks.
+block.  A source with share ``s`` of all slots must place its block ``i``
+(from 0) in the window from slot ``floor(i / s)`` up to, not including, slot
+``ceil((i + 1) / s)``.  Filling each slot with the released block whose deadline
+is earliest meets all windows, so no source is ever a whole block ahead of or
+behind its target.  Shares are exact fractions, so that nothing adds up over a
+long corpus.  Only the numbers of blocks are needed for this, not the documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from linetally.sources.storage import shared_work_dir
 
-# About how many slots the pattern has: targets are met to one part in so many.
+# Sources without a weight get one slot in so many.
 PERIOD = 1000
 # Characters in a block.
 BLOCK_CHARS = 100_000
-
-_RELEASED = "acc.done[i] < s.share AND acc.done[i] * period DIV s.share <= slot"
-_DEADLINE = "((acc.done[i] + 1) * period + s.share - 1) DIV s.share"
-_FILL = f"""
-    aggregate(
-        sequence(0L, period - 1),
-        named_struct('done', transform(sources, s -> 0L), 'order', cast(array() AS ARRAY<INT>)),
-        (acc, slot) -> transform(
-            array(array_min(transform(sources, (s, i) -> CASE WHEN {_RELEASED} THEN named_struct('deadline', {_DEADLINE}, 'i', i) END)).i),
-            next -> named_struct('done', transform(acc.done, (n, i) -> n + int(i = next)), 'order', array_append(acc.order, next))
-        )[0],
-        acc -> acc.order
-    )
-"""
-
-
-def slot_pattern(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """``(source, share, period, slots)``: the slots of each source in the repeating pattern.
-
-    ``weights`` has one row ``(source, weight)`` for each source; sources whose
-    weight is NULL or not positive get the smallest share.  Shares are whole
-    slots, at least one each, so the period may differ a little from the one
-    asked for.
+# Blocks handed on at once.
+BATCH = 100_000
+
+
+def block_slots(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int]]:
+    """``(source, block, slot)`` for all ``blocks`` of each source, by rising slot."""
+    exact = [Fraction(w) for w in weights]
+    total = sum(exact)
+    every = [(total / w).as_integer_ratio() for w in exact]
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]
+    heapify(waiting)
+    released: list[tuple[int, int, int]] = []
+    slot = 0
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, i, block = heappop(waiting)
+            heappush(released, (-(-(block + 1) * every[i][0] // every[i][1]), i, block))
+        _, i, block = heappop(released)
+        yield i, block, slot
+        slot += 1
+        if block + 1 < blocks[i]:
+            heappush(waiting, ((block + 1) * every[i][0] // every[i][1], i, block + 1))
+
+
+def slot_table(sources: DataFrame, period: int = PERIOD) -> DataFrame:
+    """``(source, block, slot)`` for every block, from ``(source, weight, blocks)``.
+
+    Sources whose weight is NULL or not positive get one slot in ``period``, or
+    the smallest share of the others if that is less.
     """
-    total = F.sum(F.greatest("weight", F.lit(0.0))).over(Window.partitionBy(F.lit(0)))
-    shares = weights.select("source", F.greatest(F.lit(1), F.round(period * F.col("weight") / total)).cast("long").alias("share"))
-    plan = (
-        shares.agg(F.array_sort(F.collect_list(F.struct("share", "source"))).alias("sources"))
-        .withColumn("period", F.expr("aggregate(sources, 0L, (n, s) -> n + s.share)")).filter("period > 0")
-        .withColumn("order", F.expr(_FILL))
-    )
-    return plan.select("period", "order", F.posexplode("sources").alias("i", "s")).select(
-        "s.source", "s.share", "period", F.expr("filter(sequence(0L, period - 1), slot -> order[int(slot)] = i)").alias("slots")
-    )
+    def planned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if table is None or not len(table):
+            return
+        given = [w if w and w > 0 else 0.0 for w in table["weight"].to_pylist()]
+        least = min([sum(given) / period, *(w for w in given if w)]) or 1.0
+        names = table["source"].combine_chunks()
+        slots = block_slots([w or least for w in given], table["blocks"].to_pylist())
+        while rows := list(islice(slots, BATCH)):
+            source, block, slot = zip(*rows)
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(source)), pa.array(block, pa.int64()), pa.array(slot, pa.int64())], ["source", "block", "slot"])
+
+    schema = StructType([sources.schema["source"], StructField("block", LongType()), StructField("slot", LongType())])
+    return sources.select("source", F.col("weight").cast("double").alias("weight"), F.col("blocks").cast("long").alias("blocks")).repartition(1).sortWithinPartitions("source").mapInArrow(planned, schema)
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, size: str | Column, doc_id: str = "doc_id", source: str = "source",
@@ -67,7 +86,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: str | Column, do
     has run out, its slots stay empty and the others keep their proportions.
 
     The documents of a source follow the hash of ``doc_id``.  NULL is a source
-    like any other; sources without a weight get the smallest share.  Columns
+    like any other; sources without a weight get one slot in ``period``.  Columns
     named ``slot`` or ``place`` are replaced.
     """
     spark = documents.sparkSession
@@ -82,24 +101,23 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: str | Column, do
         "_range": F.shiftrightunsigned(hashed, 40) * ranges / F.lit(1 << 24),
     }).withColumn("_range", F.col("_range").cast("int"))
 
-    missing = documents.select(F.col(source).alias("source")).distinct().join(
-        weights.select(F.col("source").alias("known"), "weight"), F.col("source").eqNullSafe(F.col("known")), "left")
-    slot_pattern(missing.select("source", F.coalesce("weight", F.lit(0.0)).alias("weight")), period).write.parquet(f"{folder}/pattern")
-    pattern = spark.read.parquet(f"{folder}/pattern").withColumnsRenamed({c: f"_{c}" for c in ("source", "share", "period", "slots")})
-
     earlier = Window.partitionBy("from").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     (sized.groupBy(F.col(source).alias("from"), F.col("_range").alias("range")).agg(F.sum("_size").alias("size"))
-     .select("from", "range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")).write.parquet(f"{folder}/ranges"))
-    starts = spark.read.parquet(f"{folder}/ranges").withColumnsRenamed({"from": "_from", "range": "_part", "before": "_before"})
+     .select("from", "range", "size", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")).write.parquet(f"{folder}/ranges"))
+    laid = spark.read.parquet(f"{folder}/ranges")
+    starts = laid.select(F.col("from").alias("_from"), F.col("range").alias("_part"), F.col("before").alias("_before"))
+    sources = laid.groupBy(F.col("from").alias("source")).agg(F.ceil(F.sum("size") / int(block_size)).alias("blocks"))
+    weighted = sources.join(weights.select(F.col("source").alias("known"), "weight"), F.col("source").eqNullSafe(F.col("known")), "left")
+    slot_table(weighted, period).write.parquet(f"{folder}/slots")
+    slots = spark.read.parquet(f"{folder}/slots").withColumnsRenamed({"source": "_source", "block": "_number"})
 
     inside = Window.partitionBy(source, "_range").orderBy("_hash", doc_id, "_size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         sized.withColumn("_inside", F.coalesce(F.sum("_size").over(inside), F.lit(0)))
         .join(starts, F.col(source).eqNullSafe(F.col("_from")) & (F.col("_range") == F.col("_part")))
-        .join(pattern, F.col(source).eqNullSafe(F.col("_source")))
         .withColumn("place", F.col("_before") + F.col("_inside"))
         .withColumn("_block", F.expr(f"place DIV {int(block_size)}"))
-        .withColumn("slot", F.expr("_block DIV _share * _period + _slots[int(_block % _share)]"))
+        .join(slots, F.col(source).eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_number")))
     )
     return placed.select(*(f"`{c}`" for c in documents.columns if c not in ("slot", "place")), "slot", "place").orderBy("slot", "place")
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -11,21 +12,29 @@ import corpus_pipeline
 from linetally.llm.components import components
 from linetally.llm.near_vectors import Tree, near_vectors
 from linetally.llm.queries import URL_VERDICTS_SQL, url_verdicts
-from linetally.llm.source_mixing import mix_sources, slot_pattern
+from linetally.llm.source_mixing import block_slots, mix_sources, slot_table
 from linetally.llm.url_filter import judge_urls, rules_from
 
 from brute_force import components as plain_components, near_vectors as plain_near_vectors
 from helpers import assert_same_bag, duckdb_rows
 
 
-def test_pattern_stays_within_one_block(spark):
-    weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 1.3), ("d", 0.7), (None, 0.1), ("e", 0.0)], "source STRING, weight DOUBLE")
-    rows = slot_pattern(weights, 100).collect()
-    period = rows[0].period
-    assert sorted(s for r in rows for s in r.slots) == list(range(period))
-    for r in rows:
-        placed = np.cumsum(np.isin(np.arange(period), r.slots))
-        assert np.abs(placed - np.arange(1, period + 1) * r.share / period).max() < 1
+def test_mix_stays_within_one_block(spark):
+    weights = [("a", 5.0), ("b", 3.0), ("c", 1.3), ("d", 0.7), (None, 0.1), ("e", 0.0)]
+    n = 20_000
+    sources = spark.createDataFrame([(*w, n) for w in weights], "source STRING, weight DOUBLE, blocks BIGINT")
+    rows = slot_table(sources, 100).filter(f"slot < {n}").collect()
+    assert sorted(r.slot for r in rows) == list(range(n))
+    total = 10.1 + 0.1  # the source without a weight gets the smallest share
+    for source, weight in weights:
+        placed = np.cumsum(np.isin(np.arange(n), [r.slot for r in rows if r.source == source]))
+        assert np.abs(placed - np.arange(1, n + 1) * (weight or 0.1) / total).max() < 1
+
+
+def test_small_sources_keep_their_weights():
+    weights = [1 + i % 4 for i in range(3000)]
+    placed = Counter(i for i, _, slot in islice(block_slots(weights, [100] * 3000), 30_000))
+    assert all(abs(placed[i] - 30_000 * w / sum(weights)) < 1 for i, w in enumerate(weights))
 
 
 def test_mixed_documents(spark):
