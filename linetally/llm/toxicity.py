@@ -1,17 +1,20 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over the terms that tell toxic examples from
-others.  An inverted index lists the examples of each term in blocks, with the
-largest weight in each block, so that blocks which cannot hold a near example
-are skipped and the nearest are still found exactly.  Examples vote with their
-cosine, against a fixed weight for the share of toxic examples overall.
+Texts become TF-IDF vectors over all terms of the examples.  Terms that tell
+toxic examples from others weigh more, but every term counts, so that clean
+texts have near examples too.  An inverted index lists the examples of each
+term; those of very common terms are kept as a dense matrix, which is faster.
+Examples vote with their cosine, against a fixed weight for the share of toxic
+examples overall.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +26,13 @@ from linetally.sources.storage import shared_work_dir
 # Most labelled examples that are learned from; beyond it, those with the
 # smallest hash of their id are taken.
 MAX_EXAMPLES = 20_000
-# Most terms that vectors are built from.  A term must tell toxic examples from
-# others: by chi-squared (one degree of freedom), and by how many of the
-# examples that have it are toxic.
-MAX_TERMS = 4_000
-LEAST_EVIDENCE = 15.0
-LEAST_EXAMPLES = 3
-LEAST_TOXIC_SHARE = 0.9
 # Examples asked for each text, and the weight of the overall share in the vote.
 NEIGHBOURS = 15
-PRIOR_WEIGHT = 3.0
-BLOCK = 64
+PRIOR_WEIGHT = 1.0
+# Terms that more than one in so many examples have are kept densely.
+COMMON = 8
+# Texts scored at once.
+BATCH = 64
 
 SCORED = "score DOUBLE, evidence ARRAY<STRUCT<example: BIGINT, similarity: DOUBLE>>"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -44,57 +43,104 @@ def terms(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def telling(evidence: np.ndarray) -> np.ndarray:
+    """How much more a term weighs, by its chi-squared (one degree of freedom)."""
+    return 1 + evidence / 4
+
+
+@dataclass
+class TermRows:
+    """A sparse matrix with a row for each term and a column for each example."""
+
+    starts: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    def __getitem__(self, rows: Iterable[int]) -> np.ndarray:
+        """Some rows as a dense matrix."""
+        rows = np.array(rows, np.int64)
+        return self.added(np.arange(len(rows)), rows, np.ones(len(rows), np.float32), len(rows))
+
+    def added(self, lines: np.ndarray, rows: np.ndarray, factors: np.ndarray, n_lines: int) -> np.ndarray:
+        """A dense matrix with each row times its factor added to its line."""
+        sizes = self.starts[rows + 1] - self.starts[rows]
+        ends = np.cumsum(sizes)
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[rows] - ends + sizes, sizes)
+        cells = np.repeat(lines * self.width, sizes) + self.columns[at]
+        return np.bincount(cells, self.values[at] * np.repeat(factors, sizes), n_lines * self.width).astype(np.float32).reshape(n_lines, self.width)
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled examples by term, in blocks of ``BLOCK`` examples."""
+    """Labelled examples by term; the most common terms come first."""
 
     vocabulary: dict[str, int]
-    idf: np.ndarray
+    idf: np.ndarray  # with the weight for telling terms
     ids: np.ndarray
     labels: np.ndarray
     prior: float
-    weights: np.ndarray  # one row for each term, one column for each example
-    highest: np.ndarray  # the largest weight of each term in each block
+    weights: TermRows
+    common: np.ndarray  # the first rows of the weights
 
     @classmethod
-    def build(cls, vocabulary: dict[str, int], idf: np.ndarray, examples: list[tuple[int, int, dict[str, int]]]) -> "ExampleIndex":
-        """``examples`` are ``(id, label, counts by term)``; only those with a known term can be near a text."""
-        prior = sum(label for _, label, _ in examples) / len(examples) if examples else 0.0
-        near = sorted((e for e in examples if e[2]), key=lambda e: (e[1], e[0]))
-        weights = np.zeros((len(vocabulary), -(-max(1, len(near)) // BLOCK) * BLOCK), np.float32)
-        for column, (_, _, counts) in enumerate(near):
-            for term, count in counts.items():
-                row = vocabulary[term]
-                weights[row, column] = (1 + np.log(count)) * idf[row]
-        weights /= np.maximum(np.sqrt((weights ** 2).sum(0)), 1e-9)
-        return cls(vocabulary, idf, np.array([e[0] for e in near], np.int64), np.array([e[1] for e in near], np.int64), prior,
-                   weights, weights.reshape(len(vocabulary), weights.shape[1] // BLOCK, BLOCK).max(2, initial=0))
+    def build(cls, examples: pa.Table) -> "ExampleIndex":
+        """``examples`` has the columns ``id``, ``label`` and ``terms``, a list of ``(term, n)``."""
+        examples = examples.take(pa.array(np.lexsort((examples["id"].to_numpy(), examples["label"].to_numpy())))).combine_chunks()
+        ids, labels = examples["id"].to_numpy(), examples["label"].to_numpy().astype(np.int64)
+        n, toxic = len(ids), int(labels.sum())
+        lists = pa.concat_arrays(examples["terms"].chunks) if n else pa.array([], examples.schema.field("terms").type)
+        column = np.repeat(np.arange(n, dtype=np.int32), lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+        found = lists.flatten()
+        names = found.field("term").dictionary_encode()
+        term = names.indices.to_numpy().astype(np.int64)
+        df = np.bincount(term, minlength=len(names.dictionary))
+        order = np.argsort(-df, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        df, row = df[order], place[term]
+
+        # Chi-squared of "has the term" against "is toxic".
+        both = np.bincount(row, labels[column], len(df))
+        evidence = n * (both * (n - toxic) - (df - both) * toxic) ** 2 / np.maximum(1.0, df * (n - df) * float(toxic * (n - toxic)))
+        idf = (np.log((1 + n) / (1 + df)) + 1) * telling(evidence)
+
+        values = (1 + np.log(found.field("n").to_numpy())) * idf[row]
+        values /= np.sqrt(np.bincount(column, values ** 2, n))[column]
+        by_row = np.argsort(row, kind="stable")
+        weights = TermRows(np.concatenate([[0], np.cumsum(df)]), column[by_row], values[by_row].astype(np.float32), n)
+        vocabulary = dict(zip(names.dictionary.take(pa.array(order)).to_pylist(), range(len(order))))
+        return cls(vocabulary, idf, ids, labels, toxic / max(1, n), weights, weights[range(int((COMMON * df > n).sum()))])
+
+    def similarities(self, texts: list[str]) -> np.ndarray:
+        """The cosine of each text (rows) with each example (columns)."""
+        known = self.vocabulary
+        counts = [Counter([known[t] for t in terms(text) if t in known]) for text in texts]
+        line = np.repeat(np.arange(len(texts)), [len(c) for c in counts])
+        row = np.fromiter(chain.from_iterable(counts), np.int64, len(line))
+        query = (1 + np.log(np.fromiter(chain.from_iterable(c.values() for c in counts), np.float64, len(line)))) * self.idf[row]
+        query = (query / np.sqrt(np.bincount(line, query ** 2, len(texts)))[line]).astype(np.float32)
+        dense = row < len(self.common)
+        frequent = np.zeros((len(texts), len(self.common)), np.float32)
+        frequent[line[dense], row[dense]] = query[dense]
+        return frequent @ self.common + self.weights.added(line[~dense], row[~dense], query[~dense], len(texts))
 
     def nearest(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Cosine and number of the ``NEIGHBOURS`` examples nearest to the text; ties go to the lower number."""
-        counts = Counter(row for term in terms(text) if (row := self.vocabulary.get(term)) is not None)
-        if not counts or not len(self.ids):
-            return np.zeros(0), np.zeros(0, np.int64)
-        rows = np.fromiter(counts, np.int64, len(counts))
-        query = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.idf[rows]
-        query /= np.sqrt((query ** 2).sum())
-        most = query @ self.highest[rows]
-        best, at = np.zeros(0), np.zeros(0, np.int64)
-        for block in np.argsort(-most, kind="stable"):
-            if len(best) == NEIGHBOURS and most[block] < best[-1] or most[block] <= 0:
-                break
-            here = slice(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
-            best = np.concatenate([best, query @ self.weights[rows, here]])
-            at = np.concatenate([at, np.arange(here.start, here.stop)])
-            order = np.lexsort((at, -best))[:NEIGHBOURS]
-            best, at = best[order], at[order]
-        return best[best > 0], at[best > 0]
-
-    def score(self, text: str) -> tuple[float, list[dict]]:
-        """How likely the text is toxic, and the examples that say so."""
-        near, at = self.nearest(text)
-        votes = (near @ self.labels[at] + PRIOR_WEIGHT * self.prior) / (near.sum() + PRIOR_WEIGHT)
-        return float(votes), [{"example": int(self.ids[i]), "similarity": float(s)} for s, i in zip(near[:3], at[:3])]
+        return self._top(self.similarities([text])[0])
+
+    def _top(self, similarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        least = np.partition(similarity, -NEIGHBOURS)[-NEIGHBOURS] if len(similarity) > NEIGHBOURS else 0
+        at = np.flatnonzero((similarity >= least) & (similarity > 0))
+        at = at[np.lexsort((at, -similarity[at]))[:NEIGHBOURS]]
+        return similarity[at].astype(np.float64), at
+
+    def scores(self, texts: list[str]) -> Iterator[dict]:
+        """How likely each text is toxic, and the examples that say so."""
+        for first in range(0, len(texts), BATCH):
+            for near, at in map(self._top, self.similarities(texts[first:first + BATCH])):
+                votes = (near @ self.labels[at] + PRIOR_WEIGHT * self.prior) / (near.sum() + PRIOR_WEIGHT)
+                yield {"score": float(votes), "evidence": [{"example": int(self.ids[i]), "similarity": float(s)} for s, i in zip(near[:3], at[:3])]}
 
 
 def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
@@ -115,37 +161,19 @@ def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
     # The sample is small by its limit, so texts are not shuffled to meet it.
     (documents.filter("text IS NOT NULL").join(F.broadcast(sample), "id").select("id", "label", counted("text").alias("terms"))
      .dropDuplicates(["id"]).write.parquet(path))
-    labelled = spark.read.parquet(path)
-    found = labelled.select("id", "label", F.explode("terms").alias("t")).select("id", "label", "t.term", "t.n")
-    totals = labelled.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
-    n, toxic = totals.n, totals.toxic
-    # Chi-squared of "has the term" against "is toxic".
-    a, df = F.col("toxic"), F.col("df")
-    evidence = n * F.pow(a * (n - toxic) - (df - a) * toxic, F.lit(2)) / (df * (n - df) * F.lit(float(max(1, toxic * (n - toxic)))))
-    chosen = (
-        found.groupBy("term").agg(F.count("*").alias("df"), F.sum("label").alias("toxic"))
-        .filter((df < n) & (df >= LEAST_EXAMPLES) & (a >= LEAST_TOXIC_SHARE * df)).withColumn("evidence", evidence).filter(F.col("evidence") >= LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).select("term", "df").collect()
-    )
-    vocabulary = {row.term: i for i, row in enumerate(chosen)}
-    idf = np.log(np.array([(1 + n) / (1 + row.df) for row in chosen])) + 1
-    counts: dict[int, dict[str, int]] = {}
-    for row in found.filter(F.col("term").isin(list(vocabulary))).select("id", "term", "n").collect() if vocabulary else []:
-        counts.setdefault(row.id, {})[row.term] = row.n
-    labels = labelled.select("id", "label").collect()
-    return ExampleIndex.build(vocabulary, idf, [(row.id, row.label, counts.get(row.id, {})) for row in labels])
+    return ExampleIndex.build(spark.read.parquet(path).toArrow())
 
 
 def toxicity(text: str | Column, index: ExampleIndex) -> Column:
     """A struct (``SCORED``): the score of each whole text, from 0 to 1, and its nearest examples.
 
-    Texts without a telling term, NULL and empty ones included, score the share
+    Texts without a term of the examples, NULL and empty ones included, score the share
     of toxic examples overall.
     """
 
     @F.arrow_udf(SCORED)
     def scored(column: pa.Array) -> pa.Array:
         kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struct([("example", pa.int64()), ("similarity", pa.float64())])))])
-        return pa.array([dict(zip(("score", "evidence"), index.score(t.as_py() or ""))) for t in column], kind)
+        return pa.array(list(index.scores([t or "" for t in column.to_pylist()])), kind)
 
     return scored(text)
