@@ -2,10 +2,11 @@
 
 1. Every document gets a MinHash signature of its word shingles.  Documents
    with the same set of shingles form a class and go on as one.
-2. Classes that share a band of their signature with the smallest document of
-   that band are candidates.  Odd sketches (the signature folded into a bitmap
-   of parities) estimate their similarity from the bits in which they differ,
-   and join all that may be related into groups.
+2. Classes that share a band of their signature are candidates.  Odd sketches
+   (the signature folded into a bitmap of parities) estimate their similarity
+   from the bits in which they differ, and join all that may be related into
+   groups.  Each class is tried on the smallest document of its band; those that
+   are not clearly similar to it are tried on one another.
 3. Within a group the full sets are compared until every two documents are
    either connected or known to have no link.
 
@@ -37,6 +38,8 @@ SKETCH_BITS = 512
 # Documents whose estimated similarity is at least this may belong to a group.
 # The estimate of a pair at the threshold lies six standard errors above it.
 GROUP_SIMILARITY = 0.5
+# Documents of a band whose sketches are compared with one another in a task.
+CHUNK_SKETCHES = 1000
 # Documents compared with one another in a task.
 CHUNK_DOCUMENTS = 500
 
@@ -96,19 +99,38 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["doc", "n_shingles", "low", "high", "bands", "sketch"])
 
 
-@F.arrow_udf(DoubleType())
-def estimated_similarity(one: pa.Array, other: pa.Array) -> pa.Array:
+def _estimates(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Jaccard similarity from two odd sketches.
 
     Where the signatures differ in ``d`` samples, ``2 * d`` samples are odd in
     one sketch only, and they set a known number of differing bits on average.
     """
-    def bits(column: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
-
-    differing = np.bitwise_count(bits(one) ^ bits(other)).sum(1, dtype=np.int64)
+    differing = np.bitwise_count(one ^ other).sum(-1, dtype=np.int64)
     odd = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * differing / SKETCH_BITS, 1e-9))
-    return pa.array(1 - odd / (2 * BANDS * ROWS))
+    return 1 - odd / (2 * BANDS * ROWS)
+
+
+def _bits(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), SKETCH_BITS // 64)
+
+
+@F.arrow_udf(DoubleType())
+def estimated_similarity(one: pa.Array, other: pa.Array) -> pa.Array:
+    """Jaccard similarity of the texts that two sketches stand for."""
+    return pa.array(_estimates(_bits(one), _bits(other)))
+
+
+def _related_in_band(table: pa.Table) -> pa.Table:
+    """Links that connect all documents of a band, or of two chunks of it, whose sketches may be related."""
+    docs, bits = table["doc"].to_numpy(), _bits(table["sketch"])
+    part, a, b = np.arange(len(docs)), [], []
+    for i in range(1, len(docs)):
+        for j in np.flatnonzero((_estimates(bits[:i], bits[i]) >= GROUP_SIMILARITY) & (part[:i] != part[i])):
+            if part[j] != part[i]:
+                a.append(docs[i])
+                b.append(docs[j])
+                part[part == part[j]] = part[i]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _linked(sets: list[np.ndarray], docs: np.ndarray, part: np.ndarray, asking: np.ndarray) -> tuple[list[int], list[int]]:
@@ -174,11 +196,21 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     shared = banded.groupBy("band").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last")).filter("pivot < last")
     pairs = banded.join(shared.select("band", "pivot"), "band").filter("doc > pivot").select("doc", "pivot").distinct()
     sketches = firsts.select("doc", "sketch")
-    related = (
-        pairs.join(sketches, "doc").join(sketches.select(F.col("doc").alias("pivot"), F.col("sketch").alias("other")), "pivot")
-        .filter(estimated_similarity("sketch", "other") >= GROUP_SIMILARITY)
-    )
-    groups = components(related.select(F.col("doc").alias("a"), F.col("pivot").alias("b")))
+    (pairs.join(sketches, "doc").join(sketches.select(F.col("doc").alias("pivot"), F.col("sketch").alias("other")), "pivot")
+     .select("doc", "pivot", estimated_similarity("sketch", "other").alias("similarity")).write.parquet(f"{folder}/tried"))
+    tried = spark.read.schema("doc BIGINT, pivot BIGINT, similarity DOUBLE").parquet(f"{folder}/tried")
+    # What is near a document that is this similar to the smallest one is related
+    # to the smallest one too, so only the others have to meet.
+    apart = tried.filter(F.col("similarity") < SIMILARITY_PERCENT / 100).select("doc", "pivot")
+    banded.join(shared.select("band", "pivot"), "band").join(apart, ["doc", "pivot"]).select("doc", "band").write.parquet(f"{folder}/apart")
+    left = spark.read.schema("doc BIGINT, band BIGINT").parquet(f"{folder}/apart")
+    chunks = left.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1").select("band", F.ceil(F.col("size") / CHUNK_SKETCHES).alias("chunks"))
+    own = F.pmod(F.xxhash64("doc"), "chunks")
+    meeting = F.transform(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda k: F.struct(F.least(k, own).alias("one"), F.greatest(k, own).alias("other")))
+    among = left.join(chunks, "band").join(sketches, "doc").select("band", F.explode(meeting).alias("chunk"), "doc", "sketch")
+    among.groupBy("band", "chunk").applyInArrow(_related_in_band, LINKS).write.parquet(f"{folder}/related")
+    related = tried.filter(F.col("similarity") >= GROUP_SIMILARITY).select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
+    groups = components(related.unionByName(spark.read.schema(LINKS).parquet(f"{folder}/related")))
 
     grouped = f"{folder}/grouped"
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
