@@ -2,6 +2,7 @@
 
 One module per operator: source mixing, URL filters, token shards, repetition
 rules, toxicity, personal data, repeated lines, near-duplicate texts, byte-pair
-encoding and near-duplicate vectors.  ``queries`` applies each of them to the
+encoding, near-duplicate vectors, lexical search, main text of pages and token
+alignment.  ``queries`` applies each of them to the
 stored tables.  Nothing outside this package imports it.
 """

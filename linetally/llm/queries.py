@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm import byte_pairs, token_shards, toxicity
+from linetally.llm import byte_pairs, token_alignment, token_shards, toxicity
+from linetally.llm.lexical_search import search
+from linetally.llm.main_text import main_text
 from linetally.llm.near_duplicates import near_duplicates
 from linetally.llm.near_vectors import near_vectors
 from linetally.llm.personal_data import PATTERN_KINDS, personal_data
@@ -24,6 +26,7 @@ from linetally.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+BYTE_LEVEL_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 URL_RULES = [
     ("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -51,9 +54,9 @@ FROM ruled
 """
 
 
-def tokenizer_path() -> str:
-    """The tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,3 +148,29 @@ def coded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every vector."""
     return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(item_id, rank, doc_id, score)``: the ten documents most like each benchmark item."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(page_id, url, text, n_chars)``: the main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie on each other in each document.
+
+    ``n_groups`` stretches of text end with a token of both, which are linked.
+    ``n_best`` and ``count_sum`` tell how common these links are in the corpus.
+    """
+    tokenizers = tokenizer_path(BYTE_LEVEL_TOKENIZER), tokenizer_path(PIECE_TOKENIZER)
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), *tokenizers)
+    folder = shared_work_dir(spark, "alignment")
+    aligned.withColumn("groups", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")).write.parquet(folder)
+    counted = token_alignment.with_link_counts(spark.read.schema(aligned.schema).parquet(folder), *tokenizers)
+    n_links = F.size("links").cast("long")
+    return counted.select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -77,3 +78,36 @@ def near_vectors(rows):
             links.append((a, b))
     part = components({i for i, _, _ in rows}, links)
     return sorted((i, n_links[i], part[i]) for i, _, _ in rows)
+
+
+def ranked(documents, items, k=10):
+    """``(item_id, rank, doc_id, score)`` from ``(doc_id, text)`` and ``(item_id, text)``."""
+    term = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    counts = [(d, Counter(term.findall((t or "").translate(UPPER)))) for d, t in documents]
+    held = Counter(t for _, c in counts for t in c)
+    n_docs, n_terms = sum(1 for _, c in counts if c), sum(c.total() for _, c in counts)
+    wanted = defaultdict(set)
+    for i, t in items:
+        wanted[i].update(term.findall((t or "").translate(UPPER)))
+    out = []
+    for i, terms in wanted.items():
+        scores = []
+        for d, c in counts:
+            length = 100 - 90 + 90 * c.total() * n_docs // max(1, n_terms)
+            score = sum(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * held[t] + 1))) * (10**9 * c[t] // (1000 * c[t] + 8 * length)) for t in terms if c[t])
+            if score > 0:
+                scores.append((-score, d is None, d))
+        out += [(i, rank, d, -score) for rank, (score, _, d) in enumerate(sorted(scores, key=lambda s: s[:2] + (s[2] or 0,))[:k], 1)]
+    return out
+
+
+def token_groups(a, b, a_bytes, b_bytes):
+    """The ids of two tokenizers between common ends, as ``[(ids, ids), ...]``."""
+    def ends(ids, vocabulary):
+        return {int(end): i for i, end in enumerate(np.cumsum([len(vocabulary[i]) for i in ids]), 1)}
+
+    a_ends, b_ends, groups, i, j = ends(a, a_bytes), ends(b, b_bytes), [], 0, 0
+    for end in sorted(a_ends.keys() & b_ends.keys()):
+        groups.append((a[i:a_ends[end]], b[j:b_ends[end]]))
+        i, j = a_ends[end], b_ends[end]
+    return groups
