@@ -28,7 +28,7 @@ from linetally.llm.word_coder import CLOSING_MARKS, LETTERS, load_tokenizer
 from linetally.sources.storage import shared_work_dir
 
 # Distinct pieces of text that a worker process remembers.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 300_000
 # Pieces given to a tokenizer at once.
 AT_ONCE = 500
 # The white space beyond ASCII, as numbers made of its bytes.
