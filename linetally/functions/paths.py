@@ -33,18 +33,20 @@ def is_hidden(path: Column | str) -> Column:
 
 
 def hidden_below(path: Column | str, roots: Sequence[str]) -> Column:
-    """True when a file or directory name below the given roots starts with ``_`` or ``.``.
+    """True when a file or directory name below the roots starts with ``_`` or ``.``.
 
-    Spark's own listing skips such names too, except ``_name=value``.  Roots
-    may hold the wildcards ``*`` and ``?``.
+    ``roots`` are plain absolute paths, without scheme, authority or wildcards
+    (``linetally.sources.storage.root_paths``).  A file below several roots is
+    hidden only if it is for each of them.
     """
-    def pattern(root: str) -> str:
-        local = re.sub(_SCHEME_AUTHORITY, "", root).rstrip("/")
-        return "".join({"*": "[^/]*", "?": "[^/]"}.get(c, re.escape(c)) for c in local)
-
     local = F.regexp_replace(as_col(path), _SCHEME_AUTHORITY, "")
-    below = F.regexp_replace(local, f"^.*?({'|'.join(map(pattern, roots))})(?=/|$)", "")
-    return below.rlike("/[_.]")
+    hidden = is_hidden(path)
+    for root in roots:
+        # Only names above or in a root can differ from the plain rule.
+        if re.search("/[_.]", root):
+            below = (local == F.lit(root)) | F.startswith(local, F.lit(f"{root}/"))
+            hidden &= ~below | F.substring(local, F.lit(len(root) + 1), F.length(local)).rlike("/[_.]")
+    return hidden
 
 
 def decode_file_uri(path: Column | str) -> Column:

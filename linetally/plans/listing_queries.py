@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,13 +104,31 @@ def upsert_inventory(spark: SparkSession, snapshots: DataFrame, table: str) -> D
     return current_version(spark, table)
 
 
+def ingest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(path, status, loaded_at)``: how the latest listing and the loaded line tables agree, file by file.
+
+    ``missing`` files are to be loaded, ``stale`` ones (changed after their last row
+    landed) to be loaded again and ``gone`` ones to be dropped; the others are
+    ``current``.  Hidden and empty files need no load.
+    """
+    listed = visible_files(latest_snapshot(read_table(spark, data_dir, "file_listing"))).filter("length > 0").select("path", "modified_at")
+    tables = [("text_lines", "path", "ingested_at"), ("number_lines", "path", "ingested_at"), ("count_lines", "part_file", "written_at")]
+    landed = [read_table(spark, data_dir, name).select(F.col(path).alias("path"), F.col(at).alias("at")) for name, path, at in tables]
+    loaded = reduce(DataFrame.unionAll, landed).groupBy("path").agg(F.max("at").alias("loaded_at"))
+    status = (
+        F.when(F.col("loaded_at").isNull(), "missing").when(F.col("modified_at").isNull(), "gone")
+        .when(F.col("modified_at") > F.col("loaded_at"), "stale").otherwise("current")
+    )
+    return listed.join(loaded, "path", "full").select("path", status.alias("status"), "loaded_at")
+
+
 # Expected-result SQL (DuckDB dialect) for the queries above.
 
 # The newest snapshot, one row per path (largest file_id), with a hidden flag.
 LATEST_SNAPSHOT_CTE = r"""
 snap AS (
     SELECT path, arg_max(name, file_id) AS name, arg_max(length, file_id) AS length,
-           arg_max(block_size, file_id) AS block_size
+           arg_max(block_size, file_id) AS block_size, arg_max(modified_at, file_id) AS modified_at
     FROM file_listing WHERE listed_at = (SELECT max(listed_at) FROM file_listing) GROUP BY path
 ),
 snapv AS (
@@ -137,3 +156,12 @@ SNAPSHOT_MERGE_SQL = """SELECT path,
        min(listed_at) AS first_listed_at, max(listed_at) AS last_listed_at,
        max(listed_at) < (SELECT max(listed_at) FROM file_listing) AS deleted
 FROM file_listing GROUP BY path"""
+
+INGEST_RECONCILE_SQL = f"""WITH {LATEST_SNAPSHOT_CTE},
+loaded AS (SELECT path, max(landed_at) AS loaded_at FROM (
+               SELECT path, ingested_at AS landed_at FROM text_lines UNION ALL SELECT path, ingested_at FROM number_lines
+               UNION ALL SELECT part_file, written_at FROM count_lines) GROUP BY path),
+listed AS (SELECT path, modified_at FROM snapv WHERE NOT hidden AND length > 0)
+SELECT path, CASE WHEN loaded_at IS NULL THEN 'missing' WHEN modified_at IS NULL THEN 'gone'
+                  WHEN modified_at > loaded_at THEN 'stale' ELSE 'current' END AS status, loaded_at
+FROM listed FULL JOIN loaded USING (path)"""

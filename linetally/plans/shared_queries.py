@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from linetally.operators import explode_lines, sum_by_key, union_distinct, word_count
 from linetally.sources import export_text, read_back, read_table
+from linetally.sources.sinks import partition_value
 from linetally.sources.storage import shared_work_dir
 
-# Directory name Spark gives rows whose partition value is NULL.
-DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, cnt)`` over every line of every document text."""
@@ -34,16 +32,13 @@ def documents_chars_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_part_names(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export part names as text, one ``p_brand=...`` directory per brand, and read them back.
 
-    Returns ``(p_brand, line)`` with the writer's default-partition directory
-    reported as a NULL brand.
+    Returns ``(p_brand, line)``.
     """
     out = out or shared_work_dir(spark, "part_names")
     parts = read_table(spark, data_dir, "part").select("p_brand", "p_name")
     export_text(parts, out, "p_name", partition_by=["p_brand"], max_records_per_file=1_000_000)
     back = read_back(spark, out)
-    brand = F.regexp_extract("path", r"/p_brand=([^/]*)/[^/]*$", 1)
-    brand = F.url_decode(F.regexp_replace(brand, r"\+", "%2B"))
-    return back.select(F.when(brand == DEFAULT_PARTITION, F.lit(None)).otherwise(brand).alias("p_brand"), "line")
+    return back.select(partition_value("path", "p_brand").alias("p_brand"), "line")
 
 
 # Expected-result SQL (DuckDB dialect) for the queries above.

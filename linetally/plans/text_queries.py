@@ -34,12 +34,12 @@ from linetally.sources import (
     write_key_values,
     write_lines,
 )
+from linetally.sources.merging import read_merged_files, write_merged_files
 from linetally.sources.storage import shared_work_dir
 
 LINE_TABLES = ("text_lines", "number_lines", "count_lines")
 
-# Lines per part file in the write-and-read-back jobs, so that the byte-exact
-# read-back, which reads each file whole, never meets a huge file.
+# Most lines in a part file of the write-and-read-back jobs.
 ROUND_TRIP_LINES_PER_FILE = 1_000_000
 
 
@@ -240,6 +240,16 @@ def export_lines_by_ingest_day(spark: SparkSession, data_dir: str, out: str | No
     return back.select(F.regexp_extract("path", r"/day=([^/]*)/[^/]*$", 1).alias("day"), "line")
 
 
+def merge_small_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the text files of each directory into few large ones below ``out``.
+
+    Returns them read back as ``(directory, pos, line)``.
+    """
+    out = out or shared_work_dir(spark, "merged_files")
+    write_merged_files(text_records(spark, data_dir, "path", "line_no", "line"), out)
+    return read_merged_files(spark, out)
+
+
 # Expected-result SQL (DuckDB dialect, tables as views under their own names) stating
 # what each query above returns.  The tests compare the Spark results with them.
 
@@ -310,3 +320,7 @@ lags AS (SELECT path, greatest((epoch_us(ingested_at) - epoch_us(modified_at)) /
 SELECT path, count(*) AS n_lines, count(*) FILTER (WHERE lag > 86400) AS n_late,
        CAST(floor(max(lag)) AS BIGINT) AS max_lag_seconds
 FROM lags GROUP BY path"""
+
+MERGED_FILES_SQL = r"""WITH recs AS (SELECT DISTINCT ON (line_id) * FROM text_lines),
+dirs AS (SELECT *, regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory FROM recs WHERE line IS NOT NULL)
+SELECT directory, row_number() OVER (PARTITION BY directory ORDER BY path, line_no, line_id) AS pos, line FROM dirs"""

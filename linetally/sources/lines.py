@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions import decode_file_uri, hidden_below
+from linetally.sources.storage import root_paths
 
 # A file source forgets files that are older than this, next to the newest one,
 # and never reads those that it has not seen.  Files may keep old timestamps
@@ -36,7 +37,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.text(_as_list(paths))
     rows = df.select(decode_file_uri(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
-    return rows.filter(~hidden_below("path", _as_list(paths)))
+    return rows.filter(~hidden_below("path", root_paths(spark, paths)))
 
 
 def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -56,7 +57,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> Data
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
-    ).filter(~hidden_below("path", _as_list(paths)))
+    ).filter(~hidden_below("path", root_paths(spark, paths)))
     splits = raw.groupBy("path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
@@ -67,7 +68,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> Data
     return numbered.select("path", line_no.cast("bigint").alias("line_no"), "line")
 
 
-def _written_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_written_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``(path, _split, _id, line)`` of text that a sink wrote; ``_id`` ascends within a split.
 
     Lines end at LF only, so CR and TAB stay.  The reader still drops a
@@ -97,21 +98,29 @@ def read_lf_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     The line scan would also end lines at CR and drop a byte-order mark at the
     start of a file.  Large files are read in splits, like any text.
     """
-    return _written_lines(spark, paths).select("path", "line")
+    return read_written_lines(spark, paths).select("path", "line")
 
 
 def read_output_numbered(spark: SparkSession, path: str) -> DataFrame:
     """``(pos, line)``: a job's output lines numbered through its part files taken in name order.
 
-    Lines are split at LF only, as ``read_lf_lines`` does.  Each split's first
-    position comes from a table with one row per split.
+    Lines are split at LF only, as ``read_lf_lines`` does.
     """
-    lines = _written_lines(spark, path)
-    splits = lines.groupBy("path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("path", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    return number_output_lines(read_written_lines(spark, path)).select("pos", "line")
+
+
+def number_output_lines(lines: DataFrame, *by: str) -> DataFrame:
+    """Add ``pos``, each line's 1-based position through the files taken in name order, to what ``read_written_lines`` gives.
+
+    Files are numbered separately for each value of the columns ``by``, which must
+    be the same for all lines of a file.  Each split's first position comes from a
+    table with one row per split.
+    """
+    splits = lines.groupBy(*by, "path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*by).orderBy("path", "_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("path", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     pos = F.col("_offset") + F.col("_id") - F.col("_first") + 1
-    return lines.join(offsets, ["path", "_split"]).select(pos.cast("bigint").alias("pos"), "line")
+    return lines.join(offsets, ["path", "_split"]).withColumn("pos", pos.cast("bigint"))
 
 
 def ingest_text(
@@ -151,7 +160,7 @@ def ingest_text(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(src)
     rows = stream.select(decode_file_uri(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
-    rows = rows.filter(~hidden_below("path", [src]))
+    rows = rows.filter(~hidden_below("path", root_paths(spark, src)))
     query = (
         rows.writeStream.format("parquet")
         .option("path", dst)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,27 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def root_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """The absolute paths, without scheme and authority, that ``paths`` stand for.
+
+    The file system expands wildcards itself, so ``*``, ``{a,b}``, ``[n]``, ``..``,
+    doubled slashes and relative paths mean what they mean to Spark's readers.
+    The folder above the first wildcard is added, for what arrives there later.
+    """
+    found = set()
+    for path in [paths] if isinstance(paths, str) else paths:
+        p, fs = _hadoop_path(spark, path)
+        full = fs.makeQualified(p)
+        plain = full.toUri().getPath()
+        fixed = re.split(r"[*?\[{\\]", plain, maxsplit=1)[0]
+        if fixed == plain:
+            found.add(plain)
+        else:
+            found.add(fixed.rpartition("/")[0])
+            found.update(status.getPath().toUri().getPath() for status in fs.globStatus(full) or [])
+    return sorted(root.rstrip("/") for root in found)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
     p, fs = _hadoop_path(spark, path)

@@ -6,7 +6,8 @@ The line tables record files the way a distributed file system holds them:
   ``line_no``, ``byte_offset``, ``line``, ``modified_at``, ``ingested_at``);
 * ``number_lines`` — one row per line of a file of integers;
 * ``count_lines`` — one row per line of an earlier word-count output;
-* ``file_listing`` — one row per file per listing snapshot.
+* ``file_listing`` — one row per file per listing snapshot;
+* ``run_inputs``, ``run_outputs`` — the input files of word-count runs, and the lines these runs wrote.
 
 Late re-deliveries repeat a whole row, id included, so "each record once"
 means one row per id.
@@ -30,6 +31,8 @@ SCHEMAS = {
                    "written_at TIMESTAMP",
     "file_listing": "file_id BIGINT, path STRING, name STRING, length BIGINT, block_size BIGINT, replication INT, "
                     "permission STRING, owner STRING, modified_at TIMESTAMP, listed_at TIMESTAMP",
+    "run_inputs": "input_id BIGINT, run_id BIGINT, path STRING",
+    "run_outputs": "record_id BIGINT, run_id BIGINT, part_file STRING, line_no BIGINT, line STRING, written_at TIMESTAMP",
 }
 
 
@@ -59,8 +62,8 @@ def number_records(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return once_per(df.select(*keep), "line_id")
 
 
-def count_records(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """``count_lines`` with each ``record_id`` once, projected to ``cols`` (plus ``record_id``)."""
-    df = read_table(spark, data_dir, "count_lines")
+def count_records(spark: SparkSession, data_dir: str, *cols: str, table: str = "count_lines") -> DataFrame:
+    """``count_lines``, or another table of its form, with each ``record_id`` once, projected to ``cols`` (plus ``record_id``)."""
+    df = read_table(spark, data_dir, table)
     keep = ["record_id", *[c for c in cols if c != "record_id"]]
     return once_per(df.select(*keep), "record_id")

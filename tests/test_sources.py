@@ -305,6 +305,6 @@ def test_written_text_is_read_back_in_splits(spark, scratch):
 def test_exported_brands_keep_special_characters(spark, scratch):
     from linetally.plans.shared_queries import export_part_names
 
-    rows = [("a/b", "x"), ("50%", "y"), ("x%41", "z"), ("c d+e", "v"), (None, "w")]
+    rows = [("", "u"), ("a/b", "x"), ("50%", "y"), ("x%41", "z"), ("c d+e", "v"), (None, "w")]
     spark.createDataFrame(rows, "p_brand string, p_name string").write.parquet(f"{scratch}/part.parquet")
     assert Counter(tuple(r) for r in export_part_names(spark, scratch).collect()) == Counter(rows)
