@@ -2,39 +2,65 @@
 
 import random
 from collections import Counter
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from linetally.llm.components import components
 from linetally.llm.near_vectors import Tree, near_vectors
 from linetally.llm.queries import URL_VERDICTS_SQL, url_verdicts
-from linetally.llm.source_mixing import block_slots, mix_sources, slot_table
+from linetally.llm.source_mixing import mix_sources, slot_table, smoothed_weights
 from linetally.llm.url_filter import judge_urls, rules_from
 
 from brute_force import components as plain_components, near_vectors as plain_near_vectors
 from helpers import assert_same_bag, duckdb_rows
 
 
+def flowing(weights, blocks, slot):
+    """How many blocks of each source an ideal mix has placed after ``slot`` slots."""
+    left, done = {i for i, n in enumerate(blocks) if n}, [0.0] * len(blocks)
+    while left and slot > 1e-12:
+        rate = sum(weights[i] for i in left)
+        time = min([slot / rate, *((blocks[i] - done[i]) / weights[i] for i in left)])
+        for i in left:
+            done[i] += time * weights[i]
+        slot -= time * rate
+        left = {i for i in left if blocks[i] - done[i] > 1e-9}
+    return done
+
+
 def test_mix_stays_within_one_block(spark):
-    weights = [("a", 5.0), ("b", 3.0), ("c", 1.3), ("d", 0.7), (None, 0.1), ("e", 0.0)]
-    n = 20_000
-    sources = spark.createDataFrame([(*w, n) for w in weights], "source STRING, weight DOUBLE, blocks BIGINT")
-    rows = slot_table(sources, 100).filter(f"slot < {n}").collect()
-    assert sorted(r.slot for r in rows) == list(range(n))
-    total = 10.1 + 0.1  # the source without a weight gets the smallest share
-    for source, weight in weights:
-        placed = np.cumsum(np.isin(np.arange(n), [r.slot for r in rows if r.source == source]))
-        assert np.abs(placed - np.arange(1, n + 1) * (weight or 0.1) / total).max() < 1
-
-
-def test_small_sources_keep_their_weights():
-    weights = [1 + i % 4 for i in range(3000)]
-    placed = Counter(i for i, _, slot in islice(block_slots(weights, [100] * 3000), 30_000))
-    assert all(abs(placed[i] - 30_000 * w / sum(weights)) < 1 for i, w in enumerate(weights))
+    rnd = random.Random(2)
+    weights = [("a", 5.0), ("b", 3.0), ("c", 1.3), ("d", 0.7), (None, 0.1), ("e", 0.0)] + [(f"s{i}", rnd.choice([0.01, 0.2, 1 / 3, 1.0])) for i in range(20)]
+    blocks = [rnd.choice([1, 7, 60, 400]) for _ in weights]
+    sources = spark.createDataFrame([(*w, n) for w, n in zip(weights, blocks)], "source STRING, weight DOUBLE, blocks BIGINT")
+    rows = slot_table(sources, 1000).collect()
+    assert sorted(r.slot for r in rows) == list(range(sum(blocks)))
+    rates = [w or min(sum(w for _, w in weights) / 1000, 0.01) for _, w in weights]
+    place = {(r.source, r.slot): r.block for r in rows}
+    names, placed = [s for s, _ in weights], [0] * len(weights)
+    for slot, (source, _) in enumerate(sorted(place, key=lambda p: p[1])):
+        i = names.index(source)
+        assert place[source, slot] == placed[i]  # the blocks of a source stay in order
+        placed[i] += 1
+        assert max(abs(a - b) for a, b in zip(placed, flowing(rates, blocks, slot + 1))) < 1 + 1e-6
+
+
+def test_small_sources_keep_their_weights(spark):
+    weights = [1 + i % 4 for i in range(1500)]
+    sources = spark.createDataFrame([(f"{i}", float(w), 10 * w) for i, w in enumerate(weights)], "source STRING, weight DOUBLE, blocks BIGINT")
+    placed = Counter(r.source for r in slot_table(sources).filter("slot < 9000").collect())
+    assert all(abs(placed[f"{i}"] - 9000 * w / sum(weights)) < 1 + 1e-6 for i, w in enumerate(weights))
+
+
+def test_the_mix_needs_no_python(spark):
+    documents = spark.createDataFrame([(1, "a", "x", 3, 4)], "doc_id BIGINT, source STRING, text STRING, _size INT, `range` INT")
+    mixed = mix_sources(documents, smoothed_weights(documents, F.length("text")), F.length("text"), block_size=1, max_blocks=1)
+    assert [tuple(r) for r in mixed.collect()] == [(1, "a", "x", 3, 4, 0, 0)]
+    assert slot_table(spark.range(1).select(F.lit("a").alias("source"), F.lit(1.0).alias("weight"), F.lit(1).alias("blocks")))._jdf.queryExecution().executedPlan().toString().find("Python") < 0
 
 
 def test_mixed_documents(spark):
