@@ -98,8 +98,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, held_out, score, predicted, evidence)`` for every document."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").filter(~held_out("doc_id")).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
-    index = toxicity.learn(documents.withColumnRenamed("doc_id", "id"), labels)
-    scored = documents.select("doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), toxicity.toxicity("text", index).alias("t"))
+    index_uri = toxicity.learn(documents.withColumnRenamed("doc_id", "id"), labels)
+    scored = documents.select("doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), toxicity.toxicity("text", index_uri).alias("t"))
     return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"), "t.evidence")
 
 

@@ -2,45 +2,50 @@
 
 Texts become TF-IDF vectors over all terms of the examples.  Terms that tell
 toxic examples from others weigh more, but every term counts, so that clean
-texts have near examples too.  An inverted index lists the examples of each
-term; those of very common terms are kept as a dense matrix, which is faster.
-Examples vote with their cosine, against a fixed weight for the share of toxic
-examples overall.
+texts have near examples too.  The nearest examples vote with their cosine,
+against a fixed weight for the share of toxic examples overall.
+
+They are found exactly by a block-max inverted index.  Examples with the same
+frequent words stand next to each other, in groups.  A term's postings are cut into
+one block for each group, which knows its largest weight.  These give an upper bound
+for every group, so most are never looked into.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linetally.llm.files import load_array, save_arrays
+from linetally.llm.lexical_search import term_counts
 from linetally.sources.storage import shared_work_dir
 
 # Most labelled examples that are learned from; beyond it, those with the
 # smallest hash of their id are taken.
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 5_000
 # Examples asked for each text, and the weight of the overall share in the vote.
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 1.0
-# Terms that more than one in so many examples have are kept densely.
-COMMON = 8
-# Texts scored at once.
-BATCH = 64
+# Examples in a group, the most frequent terms by which they are ordered, and the
+# share of groups that are looked into first.
+GROUP = 8
+ORDERING_TERMS = 24
+FIRST_SHARE = 0.05
 
 SCORED = "score DOUBLE, evidence ARRAY<STRUCT<example: BIGINT, similarity: DOUBLE>>"
-_WORD = re.compile(r"[^\W\d_]+")
+_TERMS = "ARRAY<STRUCT<term: BINARY, n: INT>>"
 
 
-def terms(text: str) -> list[str]:
-    """The words of a text in lower case."""
-    return _WORD.findall(text.lower())
+def terms(text: str) -> Counter[bytes]:
+    """How often each word of a text occurs, in lower case."""
+    return term_counts(text.lower().encode())
 
 
 def telling(evidence: np.ndarray) -> np.ndarray:
@@ -48,123 +53,159 @@ def telling(evidence: np.ndarray) -> np.ndarray:
     return 1 + evidence / 4
 
 
-@dataclass
-class TermRows:
-    """A sparse matrix with a row for each term and a column for each example."""
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says."""
+    before = np.cumsum(sizes) - sizes
+    return np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)
 
-    starts: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    width: int
 
-    def __getitem__(self, rows: Iterable[int]) -> np.ndarray:
-        """Some rows as a dense matrix."""
-        rows = np.array(rows, np.int64)
-        return self.added(np.arange(len(rows)), rows, np.ones(len(rows), np.float32), len(rows))
+def index_arrays(examples: pa.Table) -> dict[str, np.ndarray]:
+    """The index of ``examples (id, label, terms)``, with a list of ``(term, n)`` for each.
 
-    def added(self, lines: np.ndarray, rows: np.ndarray, factors: np.ndarray, n_lines: int) -> np.ndarray:
-        """A dense matrix with each row times its factor added to its line."""
-        sizes = self.starts[rows + 1] - self.starts[rows]
-        ends = np.cumsum(sizes)
-        at = np.arange(sizes.sum()) + np.repeat(self.starts[rows] - ends + sizes, sizes)
-        cells = np.repeat(lines * self.width, sizes) + self.columns[at]
-        return np.bincount(cells, self.values[at] * np.repeat(factors, sizes), n_lines * self.width).astype(np.float32).reshape(n_lines, self.width)
+    ``postings`` and ``weights`` are sorted by term, then example.  Block ``b`` starts
+    at ``block_starts[b]`` and lies in ``block_groups[b]``; the blocks of term ``t``
+    start at ``term_starts[t]``.
+    """
+    ids, labels = examples["id"].to_numpy(), examples["label"].to_numpy().astype(np.int64)
+    n, toxic = len(ids), int(labels.sum())
+    lists = examples["terms"].combine_chunks()
+    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+    example = np.repeat(np.arange(n), lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+    found = lists.flatten()
+    names = found.field("term").dictionary_encode()
+    term = names.indices.to_numpy().astype(np.int64)
+    n_terms = len(names.dictionary)
+    df = np.bincount(term, minlength=n_terms)
+
+    # Texts in one language share their most frequent words, and so a place in this order.
+    place = np.full(n_terms, ORDERING_TERMS)
+    frequent = np.argsort(-df, kind="stable")[:ORDERING_TERMS]
+    place[frequent] = np.arange(len(frequent))
+    has = np.zeros((ORDERING_TERMS + 1, n), bool)
+    has[place[term], example] = True
+    order = np.lexsort([ids, *has[:ORDERING_TERMS][::-1]])
+    example = np.argsort(order)[example]
+    ids, labels = ids[order], labels[order]
+
+    # Chi-squared of "has the term" against "is toxic".
+    both = np.bincount(term, labels[example], n_terms)
+    evidence = n * (both * (n - toxic) - (df - both) * toxic) ** 2 / np.maximum(1.0, df * (n - df) * float(toxic * (n - toxic)))
+    idf = (np.log((1 + n) / (1 + df)) + 1) * telling(evidence)
+    weights = (1 + np.log(found.field("n").to_numpy())) * idf[term]
+    weights /= np.sqrt(np.bincount(example, weights ** 2, n))[example]
+
+    by_term = np.lexsort([example, term])
+    term, example, weights = term[by_term], example[by_term], weights[by_term]
+    block = term * (n // GROUP + 1) + example // GROUP
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    text = names.dictionary.cast(pa.large_binary())
+    offsets = np.frombuffer(text.buffers()[1], np.int64)[:n_terms + 1] if n_terms else np.zeros(1, np.int64)
+    return {
+        "ids": ids, "labels": labels, "idf": idf, "postings": example, "weights": weights, "term_starts": np.searchsorted(term[starts], np.arange(n_terms + 1)),
+        "block_starts": np.append(starts, len(term)), "block_groups": example[starts] // GROUP, "block_most": np.maximum.reduceat(weights, starts) if len(starts) else weights,
+        "names": np.frombuffer(text.buffers()[2], np.uint8)[:offsets[-1]] if n_terms else np.zeros(0, np.uint8), "name_offsets": offsets,
+    }
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples by term; the most common terms come first."""
+    """Labelled examples by term."""
 
-    vocabulary: dict[str, int]
-    idf: np.ndarray  # with the weight for telling terms
-    ids: np.ndarray
-    labels: np.ndarray
-    prior: float
-    weights: TermRows
-    common: np.ndarray  # the first rows of the weights
+    vocabulary: dict[bytes, int]
+    arrays: dict[str, np.ndarray]
 
     @classmethod
-    def build(cls, examples: pa.Table) -> "ExampleIndex":
-        """``examples`` has the columns ``id``, ``label`` and ``terms``, a list of ``(term, n)``."""
-        examples = examples.take(pa.array(np.lexsort((examples["id"].to_numpy(), examples["label"].to_numpy())))).combine_chunks()
-        ids, labels = examples["id"].to_numpy(), examples["label"].to_numpy().astype(np.int64)
-        n, toxic = len(ids), int(labels.sum())
-        lists = pa.concat_arrays(examples["terms"].chunks) if n else pa.array([], examples.schema.field("terms").type)
-        column = np.repeat(np.arange(n, dtype=np.int32), lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
-        found = lists.flatten()
-        names = found.field("term").dictionary_encode()
-        term = names.indices.to_numpy().astype(np.int64)
-        df = np.bincount(term, minlength=len(names.dictionary))
-        order = np.argsort(-df, kind="stable")
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        df, row = df[order], place[term]
-
-        # Chi-squared of "has the term" against "is toxic".
-        both = np.bincount(row, labels[column], len(df))
-        evidence = n * (both * (n - toxic) - (df - both) * toxic) ** 2 / np.maximum(1.0, df * (n - df) * float(toxic * (n - toxic)))
-        idf = (np.log((1 + n) / (1 + df)) + 1) * telling(evidence)
-
-        values = (1 + np.log(found.field("n").to_numpy())) * idf[row]
-        values /= np.sqrt(np.bincount(column, values ** 2, n))[column]
-        by_row = np.argsort(row, kind="stable")
-        weights = TermRows(np.concatenate([[0], np.cumsum(df)]), column[by_row], values[by_row].astype(np.float32), n)
-        vocabulary = dict(zip(names.dictionary.take(pa.array(order)).to_pylist(), range(len(order))))
-        return cls(vocabulary, idf, ids, labels, toxic / max(1, n), weights, weights[range(int((COMMON * df > n).sum()))])
-
-    def similarities(self, texts: list[str]) -> np.ndarray:
-        """The cosine of each text (rows) with each example (columns)."""
+    def open(cls, uri: str) -> "ExampleIndex":
+        """The index that ``learn`` stored at ``uri``."""
+        keys = ["ids", "labels", "idf", "postings", "weights", "term_starts", "block_starts", "block_groups", "block_most", "names", "name_offsets"]
+        arrays = {key: load_array(uri, key) for key in keys}
+        raw, at = arrays.pop("names").tobytes(), arrays.pop("name_offsets").tolist()
+        return cls({raw[i:j]: t for t, (i, j) in enumerate(zip(at, at[1:]))}, arrays)
+
+    def query(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The known terms of a text and their weights."""
         known = self.vocabulary
-        counts = [Counter([known[t] for t in terms(text) if t in known]) for text in texts]
-        line = np.repeat(np.arange(len(texts)), [len(c) for c in counts])
-        row = np.fromiter(chain.from_iterable(counts), np.int64, len(line))
-        query = (1 + np.log(np.fromiter(chain.from_iterable(c.values() for c in counts), np.float64, len(line)))) * self.idf[row]
-        query = (query / np.sqrt(np.bincount(line, query ** 2, len(texts)))[line]).astype(np.float32)
-        dense = row < len(self.common)
-        frequent = np.zeros((len(texts), len(self.common)), np.float32)
-        frequent[line[dense], row[dense]] = query[dense]
-        return frequent @ self.common + self.weights.added(line[~dense], row[~dense], query[~dense], len(texts))
-
-    def nearest(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Cosine and number of the ``NEIGHBOURS`` examples nearest to the text; ties go to the lower number."""
-        return self._top(self.similarities([text])[0])
-
-    def _top(self, similarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        least = np.partition(similarity, -NEIGHBOURS)[-NEIGHBOURS] if len(similarity) > NEIGHBOURS else 0
-        at = np.flatnonzero((similarity >= least) & (similarity > 0))
+        found = np.array([(i, n) for t, n in terms(text).items() if (i := known.get(t)) is not None], np.int64).reshape(-1, 2)
+        rows = found[:, 0]
+        weights = (1 + np.log(found[:, 1])) * self.arrays["idf"][rows]
+        return rows, weights / np.sqrt((weights ** 2).sum() or 1.0)
+
+    def nearest(self, text: str) -> tuple[np.ndarray, np.ndarray, float]:
+        """Cosine and number of the ``NEIGHBOURS`` examples nearest to the text, and the share of their postings that was read.
+
+        Ties go to the lower number.  Examples without a common term are never near.
+        """
+        a, (rows, weights) = self.arrays, self.query(text)
+        sizes = a["term_starts"][rows + 1] - a["term_starts"][rows]
+        blocks, weights = _ranges(a["term_starts"][rows], sizes), np.repeat(weights, sizes)
+        groups = a["block_groups"][blocks]
+        bound = np.bincount(groups, a["block_most"][blocks] * weights, len(a["ids"]) // GROUP + 1)
+        lengths = a["block_starts"][blocks + 1] - a["block_starts"][blocks]
+
+        def similarities(chosen: np.ndarray) -> np.ndarray:
+            inside = chosen[groups]
+            at = _ranges(a["block_starts"][blocks[inside]], lengths[inside])
+            return np.bincount(a["postings"][at], a["weights"][at] * np.repeat(weights[inside], lengths[inside]), len(a["ids"]))
+
+        n_first = 1 + int(FIRST_SHARE * len(bound))
+        first = bound >= np.partition(bound, -n_first)[-n_first]
+        similarity = similarities(first)
+        # Only groups with this bound can hold an example that is as near.
+        rest = (bound >= _least(similarity) - 1e-9) & ~first
+        similarity += similarities(rest)
+        at = np.flatnonzero((similarity >= _least(similarity)) & (similarity > 0))
         at = at[np.lexsort((at, -similarity[at]))[:NEIGHBOURS]]
-        return similarity[at].astype(np.float64), at
+        return similarity[at], at, lengths[(first | rest)[groups]].sum() / max(1, lengths.sum())
+
+    def score(self, text: str) -> dict:
+        """How likely the text is toxic, and the examples that say so."""
+        near, at, _ = self.nearest(text)
+        labels, ids = self.arrays["labels"], self.arrays["ids"]
+        prior = labels.mean() if len(labels) else 0.0
+        votes = (near @ labels[at] + PRIOR_WEIGHT * prior) / (near.sum() + PRIOR_WEIGHT)
+        return {"score": float(votes), "evidence": [{"example": int(ids[i]), "similarity": float(s)} for s, i in zip(near[:3], at[:3])]}
 
-    def scores(self, texts: list[str]) -> Iterator[dict]:
-        """How likely each text is toxic, and the examples that say so."""
-        for first in range(0, len(texts), BATCH):
-            for near, at in map(self._top, self.similarities(texts[first:first + BATCH])):
-                votes = (near @ self.labels[at] + PRIOR_WEIGHT * self.prior) / (near.sum() + PRIOR_WEIGHT)
-                yield {"score": float(votes), "evidence": [{"example": int(self.ids[i]), "similarity": float(s)} for s, i in zip(near[:3], at[:3])]}
 
+def _least(similarity: np.ndarray) -> float:
+    """The similarity of the last of the nearest examples."""
+    return np.partition(similarity, -NEIGHBOURS)[-NEIGHBOURS] if len(similarity) > NEIGHBOURS else 0.0
 
-def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
-    """Build the index from ``documents (id, text)`` and ``labels (id, label)``, with label 1 for toxic.
+
+@lru_cache(maxsize=1)
+def _index(uri: str) -> ExampleIndex:
+    return ExampleIndex.open(uri)
+
+
+def learn(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> str:
+    """Build the index from ``documents (id, text)`` and ``labels (id, label)``, with label 1 for toxic; returns its new folder.
 
     Labels of NULL and texts of NULL are left out.  An id with several labels
-    counts as toxic if any is 1; an id with several texts counts once.
+    counts as toxic if any is 1; of several texts it has the first in byte order.
+    The terms are counted in parallel.  As the examples are bounded, one task then
+    puts the index together, in the cluster's shared folder.
     """
     spark = documents.sparkSession
     sample = labels.filter("id IS NOT NULL AND label IS NOT NULL").groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    path = f"{shared_work_dir(spark, 'toxicity')}/examples"
+    uri = shared_work_dir(spark, "toxicity")
 
-    @F.arrow_udf("ARRAY<STRUCT<term: STRING, n: INT>>")
+    @F.arrow_udf(_TERMS)
     def counted(column: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("term", pa.string()), ("n", pa.int32())]))
-        return pa.array([[{"term": t, "n": n} for t, n in Counter(terms(x.as_py())).items()] for x in column], kind)
+        kind = pa.list_(pa.struct([("term", pa.binary()), ("n", pa.int32())]))
+        return pa.array([[{"term": t, "n": n} for t, n in terms(x.as_py()).items()] for x in column], kind)
+
+    def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            save_arrays(uri, index_arrays(pa.Table.from_batches(batches)))
+            yield pa.RecordBatch.from_pydict({"n": [1]})
 
-    # The sample is small by its limit, so texts are not shuffled to meet it.
-    (documents.filter("text IS NOT NULL").join(F.broadcast(sample), "id").select("id", "label", counted("text").alias("terms"))
-     .dropDuplicates(["id"]).write.parquet(path))
-    return ExampleIndex.build(spark.read.parquet(path).toArrow())
+    # The sample is small by its limit, so it goes to the texts.
+    examples = documents.filter("text IS NOT NULL").join(F.broadcast(sample), "id").groupBy("id", "label").agg(F.min("text").alias("text")).select("id", "label", counted("text").alias("terms"))
+    if not examples.repartition(1).mapInArrow(built, "n BIGINT").collect():
+        save_arrays(uri, index_arrays(examples.limit(0).toArrow()))
+    return uri
 
 
-def toxicity(text: str | Column, index: ExampleIndex) -> Column:
+def toxicity(text: str | Column, index_uri: str) -> Column:
     """A struct (``SCORED``): the score of each whole text, from 0 to 1, and its nearest examples.
 
     Texts without a term of the examples, NULL and empty ones included, score the share
@@ -173,7 +214,8 @@ def toxicity(text: str | Column, index: ExampleIndex) -> Column:
 
     @F.arrow_udf(SCORED)
     def scored(column: pa.Array) -> pa.Array:
+        index = _index(index_uri)
         kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struct([("example", pa.int64()), ("similarity", pa.float64())])))])
-        return pa.array(list(index.scores([t or "" for t in column.to_pylist()])), kind)
+        return pa.array([index.score(t.as_py() or "") for t in column], kind)
 
     return scored(text)
