@@ -130,8 +130,8 @@ class ExampleIndex:
         weights = (1 + np.log(found[:, 1])) * self.arrays["idf"][rows]
         return rows, weights / np.sqrt((weights ** 2).sum() or 1.0)
 
-    def nearest(self, text: str) -> tuple[np.ndarray, np.ndarray, float]:
-        """Cosine and number of the ``NEIGHBOURS`` examples nearest to the text, and the share of their postings that was read.
+    def nearest(self, text: str) -> tuple[np.ndarray, np.ndarray, int]:
+        """Cosine and number of the ``NEIGHBOURS`` examples nearest to the text, and how many postings were read.
 
         Ties go to the lower number.  Examples without a common term are never near.
         """
@@ -140,22 +140,26 @@ class ExampleIndex:
         blocks, weights = _ranges(a["term_starts"][rows], sizes), np.repeat(weights, sizes)
         groups = a["block_groups"][blocks]
         bound = np.bincount(groups, a["block_most"][blocks] * weights, len(a["ids"]) // GROUP + 1)
-        lengths = a["block_starts"][blocks + 1] - a["block_starts"][blocks]
-
-        def similarities(chosen: np.ndarray) -> np.ndarray:
-            inside = chosen[groups]
-            at = _ranges(a["block_starts"][blocks[inside]], lengths[inside])
-            return np.bincount(a["postings"][at], a["weights"][at] * np.repeat(weights[inside], lengths[inside]), len(a["ids"]))
-
-        n_first = 1 + int(FIRST_SHARE * len(bound))
+        similarity = np.zeros(len(a["ids"]))
+
+        def look_into(chosen: np.ndarray) -> int:
+            inside = np.flatnonzero(chosen[groups])
+            starts = a["block_starts"][blocks[inside]]
+            lengths = a["block_starts"][blocks[inside] + 1] - starts
+            at = _ranges(starts, lengths)
+            similarity[:] += np.bincount(a["postings"][at], a["weights"][at] * np.repeat(weights[inside], lengths), len(similarity))
+            return len(at)
+
+        # Each of the nearest may be in a group of its own.
+        n_first = min(len(bound), NEIGHBOURS + int(FIRST_SHARE * len(bound)))
         first = bound >= np.partition(bound, -n_first)[-n_first]
-        similarity = similarities(first)
+        read = look_into(first)
         # Only groups with this bound can hold an example that is as near.
         rest = (bound >= _least(similarity) - 1e-9) & ~first
-        similarity += similarities(rest)
+        read += look_into(rest)
         at = np.flatnonzero((similarity >= _least(similarity)) & (similarity > 0))
         at = at[np.lexsort((at, -similarity[at]))[:NEIGHBOURS]]
-        return similarity[at], at, lengths[(first | rest)[groups]].sum() / max(1, lengths.sum())
+        return similarity[at], at, read
 
     def score(self, text: str) -> dict:
         """How likely the text is toxic, and the examples that say so."""
