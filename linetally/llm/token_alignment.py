@@ -29,6 +29,8 @@ from linetally.sources.storage import shared_work_dir
 
 # Distinct pieces of text that a worker process remembers.
 MAX_REMEMBERED = 300_000
+# Rows worked on at once, which bounds the scratch arrays.
+ROWS = 256
 # Pieces given to a tokenizer at once.
 AT_ONCE = 500
 # The white space beyond ASCII, as numbers made of its bytes.
@@ -244,10 +246,12 @@ def align_tokens(documents: DataFrame, a_path: str, b_path: str, text: str = "te
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(a_path, b_path)
         for batch in batches:
-            # The rows come as the text and all others, so names cannot clash.
-            texts = pc.binary_join_element_wise("", batch.column(0).cast(pa.string()).fill_null(""), " ")
-            for row, block in text_blocks(texts):
-                yield pa.RecordBatch.from_arrays([*(c.slice(row, len(block)) for c in batch.columns[1:]), *aligner.align(block)], [*others, *ALIGNED])
+            for first in range(0, len(batch), ROWS):
+                # The rows come as the text and all others, so names cannot clash.
+                part = batch.slice(first, ROWS)
+                texts = pc.binary_join_element_wise("", part.column(0).cast(pa.string()).fill_null(""), " ")
+                for row, block in text_blocks(texts):
+                    yield pa.RecordBatch.from_arrays([*(c.slice(row, len(block)) for c in part.columns[1:]), *aligner.align(block)], [*others, *ALIGNED])
 
     schema = StructType([*(documents.schema[c] for c in others), StructField("n_a", LongType()), StructField("n_b", LongType()), StructField("groups", StringType()), StructField("links", ArrayType(IntegerType()))])
     return documents.select(F.col(f"`{text}`"), *(F.col(f"`{c}`") for c in others)).mapInArrow(aligned, schema)
@@ -275,7 +279,12 @@ def with_link_counts(aligned: DataFrame, a_path: str, b_path: str) -> DataFrame:
     @F.arrow_udf("n_best BIGINT, count_sum BIGINT")
     def strength(links: pa.Array) -> pa.Array:
         at, flat = links.offsets.to_numpy(), links.values.to_numpy()
-        sums = [np.concatenate([[0], np.cumsum(values[flat], dtype=np.int64)])[at] for values in (best, counts)]
-        return pa.StructArray.from_arrays([pa.array(np.diff(s)) for s in sums], ["n_best", "count_sum"])
+        sums = np.zeros((2, len(links)), np.int64)
+        for first in range(0, len(links), ROWS):
+            own = at[first:first + ROWS + 1]
+            for total, values in zip(sums, (best, counts)):
+                running = np.concatenate([[0], np.cumsum(values[flat[own[0]:own[-1]]], dtype=np.int64)])
+                total[first:first + ROWS] = np.diff(running[own - own[0]])
+        return pa.StructArray.from_arrays(list(map(pa.array, sums)), ["n_best", "count_sum"])
 
     return aligned.drop("n_best", "count_sum").withColumn("_strength", strength("links")).select("*", "_strength.*").drop("_strength")
