@@ -83,15 +83,20 @@ def aligner(tokenizers):
     return Aligner(*tokenizers)
 
 
-def plain_alignment(aligner, text):
+@pytest.fixture(scope="module")
+def vocabularies(aligner):
+    return aligner.a_bytes.to_pylist(), aligner.b_bytes.to_pylist()
+
+
+def plain_alignment(aligner, vocabularies, text):
     """The token groups of a text that is encoded as a whole."""
-    a_bytes, b_bytes = aligner.a_bytes.to_pylist(), aligner.b_bytes.to_pylist()
+    a_bytes, b_bytes = vocabularies
     a, b = aligner.a.encode(f" {text}", add_special_tokens=False).ids, aligner.b.encode(text)
     kept = text and b"".join(a_bytes[i] for i in a) == b"".join(b_bytes[i] for i in b) == f" {text}".encode()
     return token_groups(a, b, a_bytes, b_bytes) if kept else []
 
 
-def test_alignment_equals_that_of_whole_texts(spark, tokenizers, aligner):
+def test_alignment_equals_that_of_whole_texts(spark, tokenizers, aligner, vocabularies):
     rnd = random.Random(5)
     texts = [None, "", " ", "\n", "a▁b", "<|endoftext|><s></s>", "it's ok.\r\n  Two,  three", "x\xa0 \xa0\n\ny", "🤖é", "a" * 3000, "\x00"]
     texts += ["".join(rnd.choices(["the", " ", "  ", "\n", "\r", "\t", ",", ".", "é", "日", "🤖", "\xa0", "　", "B", "1", "'s", "'", "%"], k=rnd.randrange(1, 30))) for _ in range(1500)]
@@ -99,7 +104,7 @@ def test_alignment_equals_that_of_whole_texts(spark, tokenizers, aligner):
     aligned = align_tokens(rows, *tokenizers)
     found = {r.doc_id: r for r in with_link_counts(aligned, *tokenizers).collect()}
 
-    groups = [plain_alignment(aligner, t or "") for t in texts]
+    groups = [plain_alignment(aligner, vocabularies, t or "") for t in texts]
     counts = Counter((a[-1], b[-1]) for g in groups for a, b in g)
     most = defaultdict(int)
     for (_, b), n in counts.items():
@@ -112,11 +117,11 @@ def test_alignment_equals_that_of_whole_texts(spark, tokenizers, aligner):
     assert align_tokens(rows.limit(0), *tokenizers).count() == 0
 
 
-def test_few_links_are_possible(aligner):
-    assert len(aligner.possible) <= sum(map(len, aligner.a_bytes.to_pylist())) + sum(map(len, aligner.b_bytes.to_pylist()))
+def test_few_links_are_possible(aligner, vocabularies):
+    assert len(aligner.possible) <= sum(map(len, vocabularies[0])) + sum(map(len, vocabularies[1]))
 
 
-def test_queries_over_stored_tables(spark, aligner, data_root):
+def test_queries_over_stored_tables(spark, aligner, vocabularies, data_root):
     """What the queries return, against plain versions over the smallest tables."""
     folder = os.path.join(data_root, "sf0.001")
     documents = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
@@ -126,7 +131,7 @@ def test_queries_over_stored_tables(spark, aligner, data_root):
     found = {r.doc_id: r for r in aligned_tokens(spark, folder).collect()}
     assert len(found) == len(documents)
     for doc_id, text in documents[:60]:
-        own = plain_alignment(aligner, text or "")
+        own = plain_alignment(aligner, vocabularies, text or "")
         written = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in own)
         assert found[doc_id].groups_sha256 == (hashlib.sha256(written.encode()).hexdigest() if own else "")
         assert found[doc_id].n_groups == found[doc_id].n_links == len(own)
