@@ -41,6 +41,14 @@ def lines_of(text: Column | str) -> Column:
     return F.split(as_col(text), "\n", -1)
 
 
+def cut_at_returns(line: Column | str) -> Column:
+    """Cut a stored line at every CR into ``array<string>``, as a line scan does.
+
+    A CR ends a line, so one at the end gives no further line.
+    """
+    return F.split(F.regexp_replace(as_col(line), r"\r\z", ""), "\r", -1)
+
+
 def day_of(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(as_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -31,6 +31,13 @@ SKETCH_BUCKETS = 512
 # 3.5 / (0.75 * ITEMS_TRACKED) of the total, well inside 0.1% of all tokens.
 ITEMS_TRACKED = 16384
 
+# Precision of sketches that are intersected and subtracted: 2^14 hashes, so each
+# estimate is off by about 0.8% of the distinct values that both sides hold together.
+SET_LG_K = 14
+
+# Size of quantile sketches: ranks are off by less than 0.2% with 99% confidence.
+LENGTH_K = 2048
+
 
 def approx_distinct(col: Column | str, lg_k: int = HLL_LG_K) -> Column:
     """Aggregate: estimated number of distinct non-NULL values, as DOUBLE."""
@@ -56,6 +63,21 @@ def approx_distinct_by(df: DataFrame, by: Sequence[str], col: str, out: str,
     )
 
 
+def set_sketches_by(df: DataFrame, by: Sequence[str], col: str, out: str) -> DataFrame:
+    """One sketch of the distinct non-NULL strings of ``col`` per ``by`` group, to intersect and subtract later."""
+    # The sketch leaves out empty strings, so none may be empty.
+    value = F.concat(F.lit("="), F.col(col))
+    level1 = df.groupBy(*by, _salt().alias("_salt")).agg(F.theta_sketch_agg(value, SET_LG_K).alias("_sketch"))
+    return level1.groupBy(*by).agg(F.theta_union_agg("_sketch", SET_LG_K).alias(out))
+
+
+def quantile_sketches_by(df: DataFrame, by: Sequence[str], col: str, out: str, count: str) -> DataFrame:
+    """One quantile sketch of the BIGINT column ``col`` per ``by`` group, and the exact number of rows as ``count``."""
+    level1 = df.groupBy(*by, _salt().alias("_salt")).agg(
+        F.kll_sketch_agg_bigint(col, LENGTH_K).alias("_sketch"), F.count(F.lit(1)).alias("_n"))
+    return level1.groupBy(*by).agg(F.kll_merge_agg_bigint("_sketch", LENGTH_K).alias(out), F.sum("_n").alias(count))
+
+
 def heavy_hitters(
     df: DataFrame,
     col: str,
