@@ -208,7 +208,8 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     own = F.pmod(F.xxhash64("doc"), "chunks")
     meeting = F.transform(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda k: F.struct(F.least(k, own).alias("one"), F.greatest(k, own).alias("other")))
     among = left.join(chunks, "band").join(sketches, "doc").select("band", F.explode(meeting).alias("chunk"), "doc", "sketch")
-    among.groupBy("band", "chunk").applyInArrow(_related_in_band, LINKS).write.parquet(f"{folder}/related")
+    # Joined rows lie by band alone; all keys share out a large one.
+    among.repartition("band", "chunk").groupBy("band", "chunk").applyInArrow(_related_in_band, LINKS).write.parquet(f"{folder}/related")
     related = tried.filter(F.col("similarity") >= GROUP_SIMILARITY).select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
     groups = components(related.unionByName(spark.read.schema(LINKS).parquet(f"{folder}/related")))
 
@@ -258,16 +259,19 @@ def _links_across(texts: DataFrame, links: DataFrame, path: str) -> DataFrame:
 
     answering = placed.select("group", "chunk", upto("blocks").alias("block"), "doc", "text", "part", F.lit(False).alias("asking"))
     asking = placed.filter("part != most").select("group", upto("chunks").alias("chunk"), "block", "doc", "text", "part", F.lit(True).alias("asking"))
-    answering.unionByName(asking).groupBy("group", "chunk", "block").applyInArrow(_link_group, LINKS).write.parquet(path)
+    # Joined rows lie by group alone; all keys share out a large one.
+    answering.unionByName(asking).repartition("group", "chunk", "block").groupBy("group", "chunk", "block").applyInArrow(_link_group, LINKS).write.parquet(path)
     return texts.sparkSession.read.schema(LINKS).parquet(path)
 
 
 def without_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with one document of each group of near duplicates, the one with the smallest ``doc_id``.
 
-    Of rows that share a ``doc_id`` one stays; rows without one all stay.
+    Of rows that share a ``doc_id`` the one with the smallest text stays; rows without one all stay.
     """
-    dropped = near_duplicates(documents, doc_id, text).filter(~F.col("kept")).select(F.col(doc_id).alias("_dropped")).distinct()
-    kept = documents.join(dropped, F.col(doc_id) == F.col("_dropped"), "left_anti")
-    unnamed = F.when(F.col(doc_id).isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("_unnamed", unnamed).dropDuplicates([doc_id, "_unnamed"]).drop("_unnamed")
+    dropped = near_duplicates(documents, doc_id, text).filter(~F.col("kept")).select(doc_id)
+    repeated = documents.groupBy(doc_id).agg(F.count("*").alias("rows")).filter(F.col("rows") > 1).select(doc_id)
+    single = documents.join(dropped.unionByName(repeated), doc_id, "left_anti").select(documents.columns)
+    again = documents.join(repeated, doc_id, "left_semi").join(dropped, doc_id, "left_anti")
+    chosen = again.groupBy(F.col(doc_id).alias("id")).agg(F.min_by(F.struct(*documents.columns), F.struct(text)).alias("row"))
+    return single.unionByName(chosen.select("row.*"))

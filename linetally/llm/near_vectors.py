@@ -213,5 +213,6 @@ def _links_in_leaves(routed: DataFrame, path: str) -> DataFrame:
         .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumns({"one": F.least("block", "with"), "other": F.greatest("block", "with")})
     )
-    pairs.groupBy("label", "leaf", "one", "other").applyInArrow(_compare, FOUND).write.parquet(f"{path}-links")
+    # Joined rows lie by label and leaf alone; all keys share out a large leaf.
+    pairs.repartition("label", "leaf", "one", "other").groupBy("label", "leaf", "one", "other").applyInArrow(_compare, FOUND).write.parquet(f"{path}-links")
     return spark.read.schema(FOUND).parquet(f"{path}-links")
