@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -63,6 +64,14 @@ def test_ingest_and_distinct_lines_streams(spark, scratch):
     assert sorted(r.line for r in spark.read.parquet(f"{scratch}/f").collect()) == ["x", "x ", "y"]
 
 
+def test_repeat_filter_remembers_a_bounded_number_of_keys():
+    keys = [["a", "b", "a"], ["b", "c", "d"], ["a", "e", None, None], ["e"]]
+    batches = (pa.RecordBatch.from_pydict({"key": k, "row": list(range(len(k)))}) for k in keys)
+    passed = [b.column("key").to_pylist() for b in sj._drop_repeats_in_partition("key", most=3)(batches)]
+    # After four keys it starts anew, so "a" passes a second time; no first occurrence is lost.
+    assert passed == [["a", "b"], ["c", "d"], ["a", "e", None], []]
+
+
 NUM_SCHEMA = StructType([
     StructField("line_id", LongType()), StructField("path", StringType()), StructField("line_no", LongType()),
     StructField("line", StringType()), StructField("ingested_at", TimestampType()),
