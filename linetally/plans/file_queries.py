@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions import cut_at_returns, day_of, parent_directory
@@ -20,25 +20,28 @@ BYTE_ORDER_MARK = "\ufeff"
 DIRECTORY_BLOCKS = 16
 
 
-def file_lines(spark: SparkSession, data_dir: str, tables: Sequence[str] = ("text_lines",)) -> DataFrame:
+def file_lines(spark: SparkSession, data_dir: str, tables: Sequence[str] = ("text_lines",), copies: bool = False) -> DataFrame:
     """``(path, line_no, line)``: the lines of each stored file as a line scan reads them.
 
     A CR ends a line too, and a byte-order mark at the start of a file is dropped.
     A path that several tables hold is one file, in the order of ``tables``.  NULL
-    lines are left out.
+    lines are left out.  With ``copies``, re-delivered lines stay, for callers that
+    drop equal lines themselves.
     """
-    parts = [
-        once_per(read_table(spark, data_dir, table).filter("line IS NOT NULL").select(
-            F.lit(number).alias("part"), "path", "line_no", "line_id", "line"), "line_id")
+    stored = reduce(DataFrame.unionByName, [
+        read_table(spark, data_dir, table).filter("line IS NOT NULL").select(
+            F.lit(number).alias("part"), "path", "line_no", "line_id", "line")
         for number, table in enumerate(tables)
-    ]
-    recs = reduce(DataFrame.unionByName, parts)
-    # Few files start with a mark, so this side of the join is small.
-    start = F.struct("part", "line_no", "line_id", F.startswith("line", F.lit(BYTE_ORDER_MARK)).alias("marked"))
-    marked = recs.groupBy("path").agg(F.min(start).alias("start")).filter("start.marked").select("path", "start.*")
-    placed = recs.join(marked, ["path", "part", "line_no", "line_id"], "left")
+    ])
+    recs = stored if copies else once_per(stored, ["part", "line_id"])
+    place, has_mark = ["part", "line_no", "line_id"], F.startswith("line", F.lit(BYTE_ORDER_MARK))
+    start = F.min(F.struct(*place, has_mark.alias("marked"))).alias("start")
+    marked = stored.groupBy("path").agg(start).filter("start.marked").select("path", "start.*")
+    # Few lines begin with a mark, and only these must know whether their file starts with them.
     text = F.when(F.col("marked"), F.expr("substring(line, 2)")).otherwise(F.col("line"))
-    return placed.select("path", "line_no", F.explode(cut_at_returns(text)).alias("line"))
+    unmarked = recs.filter(has_mark).join(marked, ["path", *place], "left").select("path", "line_no", text.alias("line"))
+    placed = recs.filter(~has_mark).select("path", "line_no", "line").unionByName(unmarked)
+    return placed.select("path", "line_no", F.explode(cut_at_returns("line")).alias("line"))
 
 
 def directory_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,40 +74,51 @@ def redundant_files(spark: SparkSession, data_dir: str, work: str | None = None)
     Files with equal sets of lines (compared by 128 bits of hashes) are first taken
     together, so copies are never compared with each other.  A larger set can only
     hold a file's lines if it holds the rarest of them; these sets alone are compared
-    line by line.  The distinct lines of each file are written to ``work`` once.
+    line by line.  Each distinct line gets a number, and ``(path, line, n_files)``
+    with these numbers is written to ``work`` once, so the text itself is compared only there.
     """
     work = work or shared_work_dir(spark, "lines_by_file")
-    file_lines(spark, data_dir, ("text_lines", "number_lines")).select("path", "line").distinct().write.parquet(work)
-    held = spark.read.schema("path STRING, line STRING").parquet(work)
+    write_numbered_lines(file_lines(spark, data_dir, ("text_lines", "number_lines"), copies=True), work)
+    held = spark.read.schema("path STRING, line BIGINT, n_files BIGINT").parquet(work)
 
     content = ["n_lines", "hash_a", "hash_b"]
     files = held.groupBy("path").agg(
         F.count("*").alias("n_lines"),
         F.bit_xor(F.xxhash64("line")).alias("hash_a"),
         F.bit_xor(F.xxhash64(F.lit("b"), "line")).alias("hash_b"),
+        F.count_if(F.col("n_files") == 1).alias("n_only_here"),
     )
-    sets = files.groupBy(*content).agg(F.min("path").alias("first"))
-    only_here = held.groupBy("line").agg(F.count("*").alias("n"), F.min("path").alias("path")).filter("n = 1")
-    only_here = only_here.groupBy("path").agg(F.count("*").alias("n_only_here"))
+    sets = files.groupBy(*content).agg(F.min("path").alias("first"), F.max("n_only_here").alias("n_own"))
 
-    members = held.join(sets.select(F.col("first").alias("path"), "n_lines"), "path")
+    # A line that one file alone holds says nothing about other files.
+    members = held.filter("n_files > 1").join(sets.select(F.col("first").alias("path"), "n_lines", "n_own"), "path")
     common = members.groupBy("line").agg(F.count("*").alias("n_sets")).filter("n_sets > 1")
     # A set with a line of its own has no larger set around it.
-    rarest = members.join(common, "line", "left").groupBy("path", "n_lines").agg(
+    inner = members.filter("n_own = 0")
+    rarest = inner.join(common, "line", "left").groupBy("path", "n_lines").agg(
         F.min(F.struct(F.coalesce("n_sets", F.lit(1)).alias("n_sets"), "line")).alias("rarest")
     ).filter("rarest.n_sets > 1").select("path", "n_lines", F.col("rarest.line").alias("line"))
     larger = members.select("line", F.col("path").alias("other"), F.col("n_lines").alias("n_other"))
     tried = rarest.join(larger, "line").filter("n_other > n_lines").select("path", "n_lines", "other")
-    shared = tried.join(held, "path").join(larger.select("other", "line"), ["other", "line"])
+    shared = tried.join(inner.select("path", "line"), "path").join(larger.select("other", "line"), ["other", "line"])
     around = shared.groupBy("path", "n_lines", "other").agg(F.count("*").alias("n")).filter("n = n_lines")
     around = around.groupBy(F.col("path").alias("first")).agg(F.min("other").alias("around"))
 
-    return files.join(sets, content).join(around, "first", "left").join(only_here, "path", "left").select(
-        "path", "n_lines", F.coalesce("n_only_here", F.lit(0)).cast("bigint").alias("n_only_here"),
+    return files.join(sets.drop("n_own"), content).join(around, "first", "left").select(
+        "path", "n_lines", "n_only_here",
         F.least(F.when(F.col("first") != F.col("path"), F.col("first")), F.col("around")).alias("covered_by"),
     )
 
 
+def write_numbered_lines(lines: DataFrame, out: str) -> None:
+    """Write ``(path, line, n_files)`` to ``out``: which files hold a line, by a number for each distinct line, and how many they are."""
+    # All rows of a line lie in one partition, where the first one's place becomes its number.
+    by_line = lines.select("path", "line").distinct().repartition("line").withColumn("_row", F.monotonically_increasing_id())
+    same = Window.partitionBy("line")
+    numbered = by_line.select("path", F.min("_row").over(same).alias("number"), F.count("*").over(same).alias("n_files"))
+    numbered.withColumnRenamed("number", "line").write.parquet(out)
+
+
 def write_word_index(lines: DataFrame, out: str, files: int | None = None) -> None:
     """Write ``(word, path, line_no, cnt)`` of ``lines (path, line_no, line)`` to ``out``, sorted by word over all its files.
 

@@ -92,3 +92,13 @@ def test_merging_runs_again_adds_nothing(spark, data_root, scratch):
     words = {r.word: r.total for r in count_queries.merged_word_totals(spark, table).collect()}
     assert words == {r.word: r.total for r in count_queries.merged_counts(spark, os.path.join(data_root, "odd")).collect()}
     assert sum(new for *_, new, _ in runs) == len(words)
+
+
+def test_redundant_files_compare_numbers_instead_of_text(spark, scratch):
+    write_files(spark, scratch, {"/a": ["x", "y"], "/b": ["x", "x"]})
+    write_files(spark, scratch, {"/c": [""]}, "number_lines")
+    found = file_queries.redundant_files(spark, scratch, f"{scratch}/work")
+    assert sorted(tuple(r) for r in found.collect()) == [("/a", 2, 1, None), ("/b", 1, 0, "/a"), ("/c", 1, 1, None)]
+    work = spark.read.parquet(f"{scratch}/work")
+    assert dict(work.dtypes) == {"path": "string", "line": "bigint", "n_files": "bigint"}
+    assert sorted((r.path, r.n_files) for r in work.collect()) == [("/a", 1), ("/a", 2), ("/b", 2), ("/c", 1)]
