@@ -19,6 +19,9 @@ BYTE_ORDER_MARK = "\ufeff"
 # Directories are dealt to this many blocks, and each pair of blocks is compared in its own group.
 DIRECTORY_BLOCKS = 16
 
+# Lines whose words make up one file of a word index, on average.
+LINES_PER_INDEX_FILE = 100_000
+
 
 def file_lines(spark: SparkSession, data_dir: str, tables: Sequence[str] = ("text_lines",), copies: bool = False) -> DataFrame:
     """``(path, line_no, line)``: the lines of each stored file as a line scan reads them.
@@ -124,12 +127,12 @@ def write_word_index(lines: DataFrame, out: str, files: int | None = None) -> No
 
     A word's rows lie side by side, so a reader that looks for one word skips all
     other files and pages by their smallest and largest word.  A very frequent word
-    is shared out between files by path and line number.
+    is shared out between files by path and line number.  Lines are dealt to as many
+    tasks as files before their words are counted, so a task's memory depends on the lines for each file.
     """
-    key = ["word", "path", "line_no"]
-    counts = word_count(lines, by=["path", "line_no"]).select(*key, "cnt")
-    ranges = counts.repartitionByRange(files, *key) if files else counts.repartitionByRange(*key)
-    ranges.sortWithinPartitions(*key).write.parquet(out)
+    key, tasks = ["word", "path", "line_no"], [files] if files else []
+    counts = word_count(lines.repartition(*tasks, "path", "line_no"), by=["path", "line_no"]).select(*key, "cnt")
+    counts.repartitionByRange(*tasks, *key).sortWithinPartitions(*key).write.parquet(out)
 
 
 def read_word_index(spark: SparkSession, index: str, word: str | None = None) -> DataFrame:
@@ -141,7 +144,8 @@ def read_word_index(spark: SparkSession, index: str, word: str | None = None) ->
 def word_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write an index of the words of all text files to ``out`` and return it read back as ``(word, path, line_no, cnt)``."""
     out = out or shared_work_dir(spark, "word_index")
-    write_word_index(file_lines(spark, data_dir), out)
+    n_lines = read_table(spark, data_dir, "text_lines").count()
+    write_word_index(file_lines(spark, data_dir), out, max(spark.sparkContext.defaultParallelism, n_lines // LINES_PER_INDEX_FILE))
     return read_word_index(spark, out)
 
 

@@ -102,3 +102,11 @@ def test_redundant_files_compare_numbers_instead_of_text(spark, scratch):
     work = spark.read.parquet(f"{scratch}/work")
     assert dict(work.dtypes) == {"path": "string", "line": "bigint", "n_files": "bigint"}
     assert sorted((r.path, r.n_files) for r in work.collect()) == [("/a", 1), ("/a", 2), ("/b", 2), ("/c", 1)]
+
+
+def test_word_index_has_more_files_for_more_lines(spark, scratch, monkeypatch):
+    write_files(spark, scratch, {"/a": [f"w{i} w{i} all" for i in range(400)]})
+    monkeypatch.setattr(file_queries, "LINES_PER_INDEX_FILE", 20)
+    index = file_queries.word_index(spark, scratch, f"{scratch}/index")
+    assert len(index.inputFiles()) > 15
+    assert index.count() == 800 and index.filter("cnt = 2").count() == 400
