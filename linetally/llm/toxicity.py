@@ -5,10 +5,10 @@ toxic examples from others weigh more, but every term counts, so that clean
 texts have near examples too.  The nearest examples vote with their cosine,
 against a fixed weight for the share of toxic examples overall.
 
-They are found exactly by a block-max inverted index.  Examples with the same
-frequent words stand next to each other, in groups.  A term's postings are cut into
-one block for each group, which knows its largest weight.  These give an upper bound
-for every group, so most are never looked into.
+They are found exactly, in two steps.  A matrix product gives the rough cosine of many
+texts with every example: the weights of frequent terms stand in a table, those of the
+others in postings by term.  Only examples that may be among the nearest by
+it are then compared in full.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,11 @@ MAX_EXAMPLES = 5_000
 # Examples asked for each text, and the weight of the overall share in the vote.
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 1.0
-# Examples in a group, the most frequent terms by which they are ordered, and the
-# share of groups that are looked into first.
-GROUP = 8
-ORDERING_TERMS = 24
-FIRST_SHARE = 0.05
+# Terms with a row in the table of weights, and texts that are compared with it at once.
+FREQUENT = 512
+TEXTS_AT_ONCE = 64
+# More than a rough cosine can be off, as a share of it.
+ROUGHNESS = 1e-3
 
 SCORED = "score DOUBLE, evidence ARRAY<STRUCT<example: BIGINT, similarity: DOUBLE>>"
 _TERMS = "ARRAY<STRUCT<term: BINARY, n: INT>>"
@@ -62,30 +63,23 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def index_arrays(examples: pa.Table) -> dict[str, np.ndarray]:
     """The index of ``examples (id, label, terms)``, with a list of ``(term, n)`` for each.
 
-    ``postings`` and ``weights`` are sorted by term, then example.  Block ``b`` starts
-    at ``block_starts[b]`` and lies in ``block_groups[b]``; the blocks of term ``t``
-    start at ``term_starts[t]``.
+    Terms are numbered from the most frequent on.  The terms of example ``e`` and their
+    ``weights`` start at ``starts[e]``.  ``table`` holds the weights of frequent terms by
+    term and example; the ``postings`` of another term ``t`` start at ``term_starts[t]``.
     """
+    examples = examples.take(np.argsort(examples["id"].to_numpy(), kind="stable"))
     ids, labels = examples["id"].to_numpy(), examples["label"].to_numpy().astype(np.int64)
     n, toxic = len(ids), int(labels.sum())
     lists = examples["terms"].combine_chunks()
     lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
-    example = np.repeat(np.arange(n), lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    example = np.repeat(np.arange(n), sizes)
     found = lists.flatten()
     names = found.field("term").dictionary_encode()
-    term = names.indices.to_numpy().astype(np.int64)
-    n_terms = len(names.dictionary)
-    df = np.bincount(term, minlength=n_terms)
-
-    # Texts in one language share their most frequent words, and so a place in this order.
-    place = np.full(n_terms, ORDERING_TERMS)
-    frequent = np.argsort(-df, kind="stable")[:ORDERING_TERMS]
-    place[frequent] = np.arange(len(frequent))
-    has = np.zeros((ORDERING_TERMS + 1, n), bool)
-    has[place[term], example] = True
-    order = np.lexsort([ids, *has[:ORDERING_TERMS][::-1]])
-    example = np.argsort(order)[example]
-    ids, labels = ids[order], labels[order]
+    code, n_terms = names.indices.to_numpy(), len(names.dictionary)
+    df = np.bincount(code, minlength=n_terms)
+    order = np.argsort(-df, kind="stable")
+    term, df = np.argsort(order)[code], df[order]
 
     # Chi-squared of "has the term" against "is toxic".
     both = np.bincount(term, labels[example], n_terms)
@@ -94,15 +88,16 @@ def index_arrays(examples: pa.Table) -> dict[str, np.ndarray]:
     weights = (1 + np.log(found.field("n").to_numpy())) * idf[term]
     weights /= np.sqrt(np.bincount(example, weights ** 2, n))[example]
 
-    by_term = np.lexsort([example, term])
-    term, example, weights = term[by_term], example[by_term], weights[by_term]
-    block = term * (n // GROUP + 1) + example // GROUP
-    starts = np.flatnonzero(np.diff(block, prepend=-1))
-    text = names.dictionary.cast(pa.large_binary())
+    table = np.zeros((min(FREQUENT, n_terms), n), np.float32)
+    frequent = term < FREQUENT
+    table[term[frequent], example[frequent]] = weights[frequent]
+    rare = np.flatnonzero(~frequent)
+    rare = rare[np.argsort(term[rare], kind="stable")]
+    text = names.dictionary.take(pa.array(order)).cast(pa.large_binary())
     offsets = np.frombuffer(text.buffers()[1], np.int64)[:n_terms + 1] if n_terms else np.zeros(1, np.int64)
     return {
-        "ids": ids, "labels": labels, "idf": idf, "postings": example, "weights": weights, "term_starts": np.searchsorted(term[starts], np.arange(n_terms + 1)),
-        "block_starts": np.append(starts, len(term)), "block_groups": example[starts] // GROUP, "block_most": np.maximum.reduceat(weights, starts) if len(starts) else weights,
+        "ids": ids, "labels": labels, "idf": idf, "starts": np.append(0, np.cumsum(sizes)), "terms": term, "weights": weights, "table": table,
+        "term_starts": np.searchsorted(term[rare], np.arange(n_terms + 1)), "postings": example[rare], "posting_weights": weights[rare],
         "names": np.frombuffer(text.buffers()[2], np.uint8)[:offsets[-1]] if n_terms else np.zeros(0, np.uint8), "name_offsets": offsets,
     }
 
@@ -117,62 +112,58 @@ class ExampleIndex:
     @classmethod
     def open(cls, uri: str) -> "ExampleIndex":
         """The index that ``learn`` stored at ``uri``."""
-        keys = ["ids", "labels", "idf", "postings", "weights", "term_starts", "block_starts", "block_groups", "block_most", "names", "name_offsets"]
-        arrays = {key: load_array(uri, key) for key in keys}
+        keys = ["ids", "labels", "idf", "starts", "terms", "weights", "table", "term_starts", "postings", "posting_weights", "names", "name_offsets"]
+        # Plain views of the mapped files, which are quicker to index.
+        arrays = {key: np.asarray(load_array(uri, key)) for key in keys}
         raw, at = arrays.pop("names").tobytes(), arrays.pop("name_offsets").tolist()
         return cls({raw[i:j]: t for t, (i, j) in enumerate(zip(at, at[1:]))}, arrays)
 
     def query(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The known terms of a text and their weights."""
-        known = self.vocabulary
-        found = np.array([(i, n) for t, n in terms(text).items() if (i := known.get(t)) is not None], np.int64).reshape(-1, 2)
-        rows = found[:, 0]
-        weights = (1 + np.log(found[:, 1])) * self.arrays["idf"][rows]
+        counts = terms(text)
+        rows = np.fromiter(map(self.vocabulary.get, counts, repeat(-1)), np.int64, len(counts))
+        known = rows >= 0
+        rows, times = rows[known], np.fromiter(counts.values(), np.int64, len(counts))[known]
+        weights = (1 + np.log(times)) * self.arrays["idf"][rows]
         return rows, weights / np.sqrt((weights ** 2).sum() or 1.0)
 
     def nearest(self, text: str) -> tuple[np.ndarray, np.ndarray, int]:
-        """Cosine and number of the ``NEIGHBOURS`` examples nearest to the text, and how many postings were read.
+        """What ``nearest_of_each`` finds for one text."""
+        return next(self.nearest_of_each([text]))
+
+    def nearest_of_each(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """For each text, cosine and number of the ``NEIGHBOURS`` nearest examples, and how many weights were read outside the table.
 
         Ties go to the lower number.  Examples without a common term are never near.
         """
-        a, (rows, weights) = self.arrays, self.query(text)
-        sizes = a["term_starts"][rows + 1] - a["term_starts"][rows]
-        blocks, weights = _ranges(a["term_starts"][rows], sizes), np.repeat(weights, sizes)
-        groups = a["block_groups"][blocks]
-        bound = np.bincount(groups, a["block_most"][blocks] * weights, len(a["ids"]) // GROUP + 1)
-        similarity = np.zeros(len(a["ids"]))
-
-        def look_into(chosen: np.ndarray) -> int:
-            inside = np.flatnonzero(chosen[groups])
-            starts = a["block_starts"][blocks[inside]]
-            lengths = a["block_starts"][blocks[inside] + 1] - starts
-            at = _ranges(starts, lengths)
-            similarity[:] += np.bincount(a["postings"][at], a["weights"][at] * np.repeat(weights[inside], lengths), len(similarity))
-            return len(at)
-
-        # Each of the nearest may be in a group of its own.
-        n_first = min(len(bound), NEIGHBOURS + int(FIRST_SHARE * len(bound)))
-        first = bound >= np.partition(bound, -n_first)[-n_first]
-        read = look_into(first)
-        # Only groups with this bound can hold an example that is as near.
-        rest = (bound >= _least(similarity) - 1e-9) & ~first
-        read += look_into(rest)
-        at = np.flatnonzero((similarity >= _least(similarity)) & (similarity > 0))
-        at = at[np.lexsort((at, -similarity[at]))[:NEIGHBOURS]]
-        return similarity[at], at, read
-
-    def score(self, text: str) -> dict:
-        """How likely the text is toxic, and the examples that say so."""
-        near, at, _ = self.nearest(text)
+        a, queries = self.arrays, [self.query(text) for text in texts]
+        asked = np.zeros((len(texts), len(a["table"])), np.float32)
+        for own, (rows, weights) in zip(asked, queries):
+            frequent = rows < len(own)
+            own[rows[frequent]] = weights[frequent]
+        by_term = np.zeros(len(a["idf"]))
+        for rough, (rows, weights) in zip(asked @ a["table"], queries):
+            sizes = a["term_starts"][rows + 1] - a["term_starts"][rows]
+            rare = _ranges(a["term_starts"][rows], sizes)
+            rough = rough + np.bincount(a["postings"][rare], a["posting_weights"][rare] * np.repeat(weights, sizes), len(rough))
+            least = np.partition(rough, -NEIGHBOURS)[-NEIGHBOURS] if len(rough) > NEIGHBOURS else 0.0
+            near = np.flatnonzero((rough >= least * (1 - ROUGHNESS)) & (rough > 0))
+
+            sizes = a["starts"][near + 1] - a["starts"][near]
+            at = _ranges(a["starts"][near], sizes)
+            by_term[rows] = weights
+            similarity = np.bincount(np.repeat(np.arange(len(near)), sizes), a["weights"][at] * by_term[a["terms"][at]], len(near))
+            by_term[rows] = 0
+            best = np.lexsort((near, -similarity))[:NEIGHBOURS]
+            yield similarity[best], near[best], len(rare) + len(at)
+
+    def scores(self, texts: list[str]) -> Iterator[dict]:
+        """How likely each text is toxic, and the examples that say so."""
         labels, ids = self.arrays["labels"], self.arrays["ids"]
         prior = labels.mean() if len(labels) else 0.0
-        votes = (near @ labels[at] + PRIOR_WEIGHT * prior) / (near.sum() + PRIOR_WEIGHT)
-        return {"score": float(votes), "evidence": [{"example": int(ids[i]), "similarity": float(s)} for s, i in zip(near[:3], at[:3])]}
-
-
-def _least(similarity: np.ndarray) -> float:
-    """The similarity of the last of the nearest examples."""
-    return np.partition(similarity, -NEIGHBOURS)[-NEIGHBOURS] if len(similarity) > NEIGHBOURS else 0.0
+        for near, at, _ in self.nearest_of_each(texts):
+            votes = (near @ labels[at] + PRIOR_WEIGHT * prior) / (near.sum() + PRIOR_WEIGHT)
+            yield {"score": float(votes), "evidence": [{"example": int(ids[i]), "similarity": float(s)} for s, i in zip(near[:3], at[:3])]}
 
 
 @lru_cache(maxsize=1)
@@ -220,6 +211,7 @@ def toxicity(text: str | Column, index_uri: str) -> Column:
     def scored(column: pa.Array) -> pa.Array:
         index = _index(index_uri)
         kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struct([("example", pa.int64()), ("similarity", pa.float64())])))])
-        return pa.array([index.score(t.as_py() or "") for t in column], kind)
+        parts = (column.slice(start, TEXTS_AT_ONCE).to_pylist() for start in range(0, len(column), TEXTS_AT_ONCE))
+        return pa.array([found for texts in parts for found in index.scores([t or "" for t in texts])], kind)
 
     return scored(text)
